@@ -161,3 +161,46 @@ def number_in_order(
     return out.select(
         *df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(out_col)
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Add the largest ``value_col`` among earlier rows of the group (by ``order_col``).
+
+    Within a chunk a running window gives the maximum of earlier rows; the maxima of
+    all earlier chunks of a split group (one row per chunk) are combined in.  NULL for
+    a group's first row.  Rows with equal ``order_col`` values count each other as
+    earlier in arbitrary order, so ``order_col`` should be unique within a group.
+    """
+    chunked = chunk_groups(df, group_cols, order_col, chunk_rows)
+    before = (
+        Window.partitionBy(*group_cols, CHUNK)
+        .orderBy(order_col)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    inner = chunked.withColumn("_within", F.max(value_col).over(before))
+    per_chunk = (
+        chunked.where(F.col(CHUNK) > 0)
+        .select(*group_cols)
+        .distinct()
+    )
+    chunk_max = (
+        chunked.join(broadcast_if_small(per_chunk), list(group_cols), "left_semi")
+        .groupBy(*group_cols, CHUNK)
+        .agg(F.max(value_col).alias("_chunk_max"))
+    )
+    earlier_chunks = chunk_max.select(
+        *group_cols,
+        CHUNK,
+        F.max("_chunk_max")
+        .over(Window.partitionBy(*group_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_earlier"),
+    )
+    joined = inner.join(broadcast_if_small(earlier_chunks), [*group_cols, CHUNK], "left")
+    return joined.select(*df.columns, F.greatest("_within", "_earlier").alias(out_col))
