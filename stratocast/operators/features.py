@@ -46,7 +46,7 @@ def category_vocabulary(imputed: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .distinct()
     )
-    numbered = number_in_order(values, ["feature"], ["value"], "idx")
+    numbered = number_in_order(values, ["feature"], "value", "idx")
     order = F.create_map(*[x for f, i in FEATURE_ORDER.items() for x in (F.lit(f), F.lit(i))])
     sizes = numbered.groupBy("feature").agg(F.count(F.lit(1)).alias("size"))
     offsets = sizes.select(

@@ -187,6 +187,19 @@ def json_documents(keys: DataFrame, serving: DataFrame, scope: str) -> DataFrame
     )
 
 
+def answer_requests(requests: DataFrame, serving: DataFrame) -> DataFrame:
+    """Validate every request, then attach month and day JSON documents to valid ones."""
+    checked = validate_requests(requests)
+    keys = valid_request_keys(requests)
+    month_docs = json_documents(keys, serving, "month").withColumnRenamed("doc", "month_json")
+    day_docs = json_documents(keys, serving, "day").withColumnRenamed("doc", "day_json")
+    return (
+        checked.join(month_docs, "request_id", "left")
+        .join(day_docs, "request_id", "left")
+        .select("request_id", "valid", "reason", "month_json", "day_json")
+    )
+
+
 def request_city_name(city: str | F.Column = "city") -> F.Column:
     """City as counted: trimmed, inner white space collapsed, upper-cased; empty is NULL."""
     name = F.upper(F.regexp_replace(strip_space(city), r"\s+", " "))

@@ -151,19 +151,6 @@ def request_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, serving: DataFrame) -> DataFrame:
-    """Validate every request, then attach month and day JSON documents to valid ones."""
-    checked = RQ.validate_requests(requests)
-    keys = RQ.valid_request_keys(requests)
-    month_docs = RQ.json_documents(keys, serving, "month").withColumnRenamed("doc", "month_json")
-    day_docs = RQ.json_documents(keys, serving, "day").withColumnRenamed("doc", "day_json")
-    return (
-        checked.join(month_docs, "request_id", "left")
-        .join(day_docs, "request_id", "left")
-        .select("request_id", "valid", "reason", "month_json", "day_json")
-    )
-
-
 def answer_forecast_requests(
     spark: SparkSession, data_dir: str, serving_path: str | None = None
 ) -> DataFrame:
@@ -176,7 +163,7 @@ def answer_forecast_requests(
         serving = load_serving_table(spark, data_dir)
     else:
         serving = read_serving_table(spark, serving_path)
-    return answer_requests(sources.forecast_requests(spark, data_dir), serving)
+    return RQ.answer_requests(sources.forecast_requests(spark, data_dir), serving)
 
 
 def request_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
