@@ -73,3 +73,116 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return R.temperature_quantile_estimate(
         sources.readings(spark, data_dir), sources.station_directory(spark, data_dir)
     )
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------------
+
+# Readings with UTC wall-clock time, UTC date and delay in hours.
+_READINGS_UTC = r"""
+WITH r AS (
+  SELECT *, timezone('UTC', obs_ts) AS obs_utc,
+         CAST(timezone('UTC', obs_ts) AS DATE) AS obs_date,
+         (epoch_us(received_at) - epoch_us(obs_ts)) / 3600000000.0 AS delay_hours
+  FROM readings
+)
+"""
+
+# Directory rows with derived location, and the chosen location per key.
+STATION_LOCATIONS_SQL = r"""
+WITH dir AS (
+  SELECT usaf || '-' || wban AS station_id,
+         CASE WHEN regexp_replace(station_name, '^\s+|\s+$', '', 'g') = '' THEN NULL
+              ELSE regexp_split_to_array(regexp_replace(station_name, '^\s+|\s+$', '', 'g'), '\s+')[1]
+                   || '-' ||
+                   coalesce(regexp_split_to_array(regexp_replace(station_name, '^\s+|\s+$', '', 'g'), '\s+')[2], '')
+         END AS location
+  FROM station_directory
+),
+chosen AS (
+  SELECT station_id, min(location) AS location FROM dir GROUP BY station_id HAVING min(location) IS NOT NULL
+)
+"""
+
+LATEST_READING_PER_STATION_AND_TIME_SQL = r"""
+SELECT station_id, obs_ts, sky, wind_dir, wind_speed, pressure, temp, dew_point, received_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, obs_ts ORDER BY received_at DESC) AS rn
+  FROM readings
+) WHERE rn = 1
+"""
+
+LATE_READINGS_PER_STATION_DAY_SQL = _READINGS_UTC + r"""
+SELECT station_id, obs_date, count(*) AS late_rows, max(delay_hours) AS max_delay_hours
+FROM r WHERE delay_hours > 6 GROUP BY station_id, obs_date
+"""
+
+READINGS_PER_STATION_YEAR_SQL = _READINGS_UTC + r"""
+SELECT station_id, CAST(year(obs_utc) AS INTEGER) AS year, count(*) AS n,
+       count(DISTINCT obs_ts) AS distinct_times, min(obs_ts) AS first_obs, max(obs_ts) AS last_obs,
+       count(temp) AS temp_rows
+FROM r GROUP BY 1, 2
+"""
+
+MISSING_FIELDS_PER_STATION_SQL = r"""
+WITH r AS (
+  SELECT *, (sky IS NULL OR regexp_replace(sky, '^\s+|\s+$', '', 'g') = '') AS sky_missing FROM readings
+)
+SELECT station_id, count(*) AS n,
+       count(*) FILTER (WHERE sky_missing) AS sky_missing,
+       count(*) FILTER (WHERE wind_dir IS NULL) AS wind_dir_missing,
+       count(*) FILTER (WHERE wind_speed IS NULL) AS wind_speed_missing,
+       count(*) FILTER (WHERE pressure IS NULL) AS pressure_missing,
+       count(*) FILTER (WHERE temp IS NULL) AS temp_missing,
+       count(*) FILTER (WHERE dew_point IS NULL) AS dew_point_missing,
+       count(*) FILTER (WHERE sky_missing AND wind_dir IS NULL AND wind_speed IS NULL AND pressure IS NULL
+                          AND temp IS NULL AND dew_point IS NULL) AS all_missing
+FROM r GROUP BY station_id
+"""
+
+SILENCES_OVER_SIX_HOURS_SQL = r"""
+WITH t AS (SELECT DISTINCT station_id, obs_ts FROM readings),
+p AS (SELECT station_id, obs_ts, lead(obs_ts) OVER (PARTITION BY station_id ORDER BY obs_ts) AS nxt FROM t)
+SELECT station_id, obs_ts AS gap_start, nxt AS gap_end,
+       (epoch_us(nxt) - epoch_us(obs_ts)) / 3600000000.0 AS gap_hours
+FROM p WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(obs_ts)) / 3600000000.0 > 6
+"""
+
+LATEST_READING_AT_EACH_HOUR_SQL = r"""
+WITH d AS (
+  SELECT station_id, obs_ts, temp, timezone('UTC', obs_ts) AS ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_id, obs_ts ORDER BY received_at DESC) AS rn
+        FROM readings) WHERE rn = 1
+),
+s AS (SELECT station_id, min(ts) AS lo, max(ts) AS hi FROM d GROUP BY station_id),
+h AS (
+  SELECT station_id, unnest(generate_series(
+           CASE WHEN date_trunc('hour', lo) = lo THEN lo ELSE date_trunc('hour', lo) + INTERVAL 1 HOUR END,
+           date_trunc('hour', hi), INTERVAL 1 HOUR)) AS hour
+  FROM s
+)
+SELECT h.station_id, timezone('UTC', h.hour) AS hour, d.obs_ts AS source_ts, d.temp
+FROM h ASOF JOIN d ON h.station_id = d.station_id AND d.ts <= h.hour
+"""
+
+DUPLICATE_STATION_KEYS_SQL = STATION_LOCATIONS_SQL + r"""
+SELECT station_id, count(*) AS listings,
+       coalesce(list_sort(list_distinct(list(location) FILTER (WHERE location IS NOT NULL))), []) AS locations,
+       min(location) AS chosen
+FROM dir GROUP BY station_id HAVING count(*) > 1
+"""
+
+LOCATED_READINGS_SQL = STATION_LOCATIONS_SQL + r"""
+SELECT r.station_id, r.obs_ts, r.sky, r.wind_dir, r.wind_speed, r.pressure, r.temp, r.dew_point,
+       r.received_at, c.location
+FROM readings r JOIN chosen c ON r.station_id = c.station_id
+"""
+
+READINGS_OF_UNKNOWN_STATIONS_SQL = STATION_LOCATIONS_SQL + r"""
+SELECT station_id, count(*) AS readings, min(obs_ts) AS first_obs, max(obs_ts) AS last_obs
+FROM readings WHERE station_id NOT IN (SELECT station_id FROM chosen) GROUP BY station_id
+"""
+
+STATIONS_PER_LOCATION_SQL = STATION_LOCATIONS_SQL + r"""
+SELECT location, list_sort(list_distinct(list(station_id))) AS stations, count(DISTINCT station_id) AS n_stations
+FROM chosen GROUP BY location
+"""
