@@ -476,3 +476,161 @@ def predict_unseen_days(spark: SparkSession, data_dir: str, first_unseen: str =
         "location", "obs_date", "actual", "predicted",
         F.col("unseen_location"), F.col("unseen_obs_date").alias("unseen_day"), F.col("unseen_sky"),
     )
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------------
+
+# Located readings, labels, normalized sky, kept rows, statistics, imputed and daily rows.
+_PREPARED_CHAIN = r"""
+WITH dir AS (
+  SELECT usaf || '-' || wban AS station_id,
+         CASE WHEN regexp_replace(station_name, '^\s+|\s+$', '', 'g') = '' THEN NULL
+              ELSE regexp_split_to_array(regexp_replace(station_name, '^\s+|\s+$', '', 'g'), '\s+')[1]
+                   || '-' ||
+                   coalesce(regexp_split_to_array(regexp_replace(station_name, '^\s+|\s+$', '', 'g'), '\s+')[2], '')
+         END AS location
+  FROM station_directory
+),
+chosen AS (
+  SELECT station_id, min(location) AS location FROM dir GROUP BY station_id HAVING min(location) IS NOT NULL
+),
+labelled AS (
+  SELECT r.*, c.location,
+         lead(r.temp) OVER (PARTITION BY r.station_id, year(timezone('UTC', r.obs_ts))
+                            ORDER BY r.obs_ts, r.received_at) AS label
+  FROM readings r JOIN chosen c ON r.station_id = c.station_id
+),
+prepared AS (
+  SELECT station_id, location, obs_ts, received_at, CAST(timezone('UTC', obs_ts) AS DATE) AS obs_date,
+         nullif(upper(regexp_replace(sky, '^\s+|\s+$', '', 'g')), '') AS sky,
+         wind_dir, wind_speed, pressure, temp, dew_point, label
+  FROM labelled
+),
+kept AS (
+  SELECT * FROM prepared
+  WHERE (location IS NOT NULL)::INT + (obs_date IS NOT NULL)::INT + (sky IS NOT NULL)::INT
+        + (wind_dir IS NOT NULL)::INT + (wind_speed IS NOT NULL)::INT + (pressure IS NOT NULL)::INT
+        + (temp IS NOT NULL)::INT + (dew_point IS NOT NULL)::INT + (label IS NOT NULL)::INT >= 4
+),
+sky_counts AS (SELECT sky, count(*) AS n FROM prepared GROUP BY sky),
+sky_mode AS (SELECT sky, n FROM sky_counts WHERE sky IS NOT NULL ORDER BY n DESC, sky ASC LIMIT 1),
+zero_means AS (
+  SELECT coalesce(sum(wind_dir), 0) / count(*) AS wind_dir, coalesce(sum(wind_speed), 0) / count(*) AS wind_speed,
+         coalesce(sum(pressure), 0) / count(*) AS pressure, coalesce(sum(temp), 0) / count(*) AS temp,
+         coalesce(sum(dew_point), 0) / count(*) AS dew_point
+  FROM kept
+),
+imputed AS (
+  SELECT k.station_id, k.location, k.obs_ts, k.received_at, k.obs_date,
+         coalesce(k.sky, (SELECT sky FROM sky_mode)) AS sky,
+         coalesce(k.wind_dir, m.wind_dir) AS wind_dir, coalesce(k.wind_speed, m.wind_speed) AS wind_speed,
+         coalesce(k.pressure, m.pressure) AS pressure, coalesce(k.temp, m.temp) AS temp,
+         coalesce(k.dew_point, m.dew_point) AS dew_point, k.label
+  FROM kept k CROSS JOIN zero_means m
+),
+daily AS (
+  SELECT location, obs_date, first(sky ORDER BY obs_ts, station_id, received_at) AS sky,
+         avg(wind_dir) AS wind_dir, avg(wind_speed) AS wind_speed, avg(pressure) AS pressure,
+         avg(temp) AS temp, avg(dew_point) AS dew_point, avg(coalesce(label, 0)) AS label, count(*) AS n_obs
+  FROM imputed GROUP BY location, obs_date
+),
+vals AS (
+  SELECT DISTINCT 'location' AS feature, location AS value FROM imputed
+  UNION SELECT DISTINCT 'obs_date', strftime(obs_date, '%Y-%m-%d') FROM imputed
+  UNION SELECT DISTINCT 'sky', sky FROM imputed WHERE sky IS NOT NULL
+),
+numbered AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS idx FROM vals),
+sizes AS (
+  SELECT count(*) FILTER (WHERE feature = 'location') AS n_loc, count(*) FILTER (WHERE feature = 'obs_date') AS n_day,
+         count(*) AS n_all
+  FROM numbered
+),
+vocab AS (
+  SELECT feature, value, idx,
+         idx + CASE feature WHEN 'location' THEN 0 WHEN 'obs_date' THEN s.n_loc ELSE s.n_loc + s.n_day END AS slot
+  FROM numbered CROSS JOIN sizes s
+)
+"""
+
+NEXT_OBSERVATION_TEMPERATURE_SQL = r"""
+SELECT station_id, obs_ts, received_at, temp,
+       lead(temp) OVER (PARTITION BY station_id, year(timezone('UTC', obs_ts)) ORDER BY obs_ts, received_at) AS label
+FROM readings
+"""
+
+SKY_COVER_COUNTS_SQL = _PREPARED_CHAIN + "SELECT sky, n FROM sky_counts"
+
+SKY_COVER_MODE_SQL = _PREPARED_CHAIN + "SELECT sky, n FROM sky_mode"
+
+KEPT_READINGS_SQL = _PREPARED_CHAIN + r"""
+SELECT station_id, location, obs_ts, received_at, obs_date, sky, wind_dir, wind_speed, pressure, temp,
+       dew_point, label
+FROM kept
+"""
+
+GLOBAL_FEATURE_MEANS_SQL = _PREPARED_CHAIN + r"""
+SELECT 'zero' AS method, * FROM zero_means
+UNION ALL
+SELECT 'skip', avg(wind_dir), avg(wind_speed), avg(pressure), avg(temp), avg(dew_point) FROM kept
+"""
+
+IMPUTED_READINGS_SQL = _PREPARED_CHAIN + "SELECT * FROM imputed"
+
+DAILY_TRAINING_ROWS_SQL = _PREPARED_CHAIN + "SELECT * FROM daily"
+
+CATEGORY_SLOTS_SQL = _PREPARED_CHAIN + "SELECT feature, value, idx, slot FROM vocab"
+
+FEATURE_VECTOR_ENTRIES_SQL = _PREPARED_CHAIN + r"""
+, ex AS (
+  SELECT *, sqrt(wind_dir * wind_dir + wind_speed * wind_speed + pressure * pressure + temp * temp
+                 + dew_point * dew_point) AS norm
+  FROM daily
+),
+entries AS (
+  SELECT e.location, e.obs_date, e.label, v.slot AS idx, 1.0 AS value
+  FROM ex e JOIN vocab v ON v.feature = 'location' AND v.value = e.location
+  UNION ALL
+  SELECT e.location, e.obs_date, e.label, v.slot, 1.0
+  FROM ex e JOIN vocab v ON v.feature = 'obs_date' AND v.value = strftime(e.obs_date, '%Y-%m-%d')
+  UNION ALL
+  SELECT e.location, e.obs_date, e.label, v.slot, 1.0
+  FROM ex e JOIN vocab v ON v.feature = 'sky' AND v.value = e.sky
+  UNION ALL
+  SELECT location, obs_date, label, s.n_all + k.k,
+         CASE WHEN norm > 0 THEN [wind_dir, wind_speed, pressure, temp, dew_point][k.k + 1] / norm
+              ELSE [wind_dir, wind_speed, pressure, temp, dew_point][k.k + 1] END
+  FROM ex CROSS JOIN sizes s CROSS JOIN (SELECT unnest(range(5)) AS k) k
+)
+SELECT location, obs_date, label, CAST(idx AS BIGINT) AS idx, value FROM entries WHERE value <> 0
+"""
+
+DAILY_EXTREMES_SQL = _PREPARED_CHAIN + r"""
+SELECT c.location, CAST(timezone('UTC', r.obs_ts) AS DATE) AS obs_date, count(r.temp) AS n_temp,
+       min(r.temp) AS min_temp, max(r.temp) AS max_temp, avg(r.temp) AS mean_temp
+FROM readings r JOIN chosen c ON r.station_id = c.station_id
+GROUP BY 1, 2
+"""
+
+MONTHLY_CLIMATOLOGY_SQL = _PREPARED_CHAIN + r"""
+SELECT location, CAST(month(obs_date) AS INTEGER) AS month_of_year, count(*) AS n_days,
+       avg(temp) AS mean_temp, avg(dew_point) AS mean_dew_point
+FROM daily GROUP BY 1, 2
+"""
+
+DAILY_ANOMALIES_SQL = _PREPARED_CHAIN + r"""
+, clim AS (SELECT location, month(obs_date) AS m, avg(temp) AS clim_temp FROM daily GROUP BY 1, 2)
+SELECT d.location, d.obs_date, d.temp, c.clim_temp, d.temp - c.clim_temp AS anomaly
+FROM daily d JOIN clim c ON d.location = c.location AND month(d.obs_date) = c.m
+"""
+
+TRAILING_WEEK_TEMPERATURE_SQL = _PREPARED_CHAIN + r"""
+SELECT location, obs_date,
+       CAST(count(*) OVER w AS INTEGER) AS days_present, avg(temp) OVER w AS week_temp
+FROM daily
+WINDOW w AS (PARTITION BY location ORDER BY obs_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+NEXT_DAY_TEMPERATURE_SQL = _PREPARED_CHAIN + r"""
+SELECT d.location, d.obs_date, d.temp, n.temp AS next_day_temp
+FROM daily d LEFT JOIN daily n ON n.location = d.location AND n.obs_date = d.obs_date + INTERVAL 1 DAY
+"""
