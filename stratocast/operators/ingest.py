@@ -96,7 +96,14 @@ def ingest_station_files(lines: DataFrame, directory: DataFrame) -> DataFrame:
     located = parsed_observations(lines).join(
         broadcast_if_small(chosen_locations(directory)), "station_id"
     )
-    labelled = next_in_order(located, ["file_name"], ["obs_ts", "line_no"], ["temp"], ["label"])
+    labelled = next_in_order(
+        located,
+        ["file_name"],
+        ["obs_ts", "line_no"],
+        ["temp"],
+        ["label"],
+        sizes_from=lines.select("file_name"),
+    )
     return labelled.select(*OBSERVATION_COLUMNS)
 
 
@@ -150,7 +157,9 @@ def station_file_inventory(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejected")
     )
     passing = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "obs_ts")
-    latest_before = running_max_before(passing, ["file_name"], "line_no", "obs_ts", "_latest")
+    latest_before = running_max_before(
+        passing, ["file_name"], "line_no", "obs_ts", "_latest", sizes_from=lines.select("file_name")
+    )
     late = latest_before.where(F.col("obs_ts") < F.col("_latest")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("out_of_order")
     )

@@ -6,9 +6,9 @@ the gradient is ``g = mean((w.x - y) x)`` over every example and
 ``|w - w_prev| < tol * max(|w|, 1)``.  No intercept, no regularisation.
 
 Each step is one Spark job: the weights are broadcast, every task folds its examples'
-gradient into a vector with NumPy, the partial vectors are summed by ``groupBy(idx)``
-and only the summed gradient (one value per slot) returns to the driver.  Several
-weight vectors (tuning candidates) advance together in the same pass.
+gradient into a vector with NumPy, and only the summed gradient (one value per slot
+and candidate) returns to the driver.  Several weight vectors (tuning candidates,
+possibly fitted on different subsets of the rows) advance together in one pass.
 """
 
 from __future__ import annotations
@@ -24,26 +24,53 @@ from pyspark.sql import functions as F
 from stratocast.functions import metric_columns
 
 
-def _flatten(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row number, slot and value of every entry of a batch of sparse vectors."""
-    lens = np.fromiter((len(a) for a in pdf["idx"]), dtype=np.int64, count=len(pdf))
-    if lens.sum() == 0:
-        empty = np.zeros(0)
-        return empty.astype(np.int64), empty.astype(np.int64), empty
-    idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"]])
-    val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["val"]])
-    rows = np.repeat(np.arange(len(pdf)), lens)
-    return rows, idx, val
+def _entry_flattener():
+    """A function flattening a batch of sparse vectors to (row, slot, value) arrays.
 
+    Built inside a factory so that the Pandas functions shipped to executors carry it
+    by value and need nothing but NumPy there.
+    """
+
+    def flatten(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lens = np.fromiter((len(a) for a in pdf["idx"]), dtype=np.int64, count=len(pdf))
+        if lens.sum() == 0:
+            empty = np.zeros(0)
+            return empty.astype(np.int64), empty.astype(np.int64), empty
+        idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"]])
+        val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["val"]])
+        rows = np.repeat(np.arange(len(pdf)), lens)
+        return rows, idx, val
+
+    return flatten
+
+
+# Largest total size of per-task gradient vectors sent straight to the driver; beyond
+# it partial gradients are summed by a shuffle on the slot index.
+DIRECT_GRADIENT_BYTES = 32 << 20
 
-def gradient_sums(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
+
+def gradient_sums(
+    examples: DataFrame,
+    weights: np.ndarray,
+    subsets: Sequence[Sequence[int]] | None = None,
+) -> np.ndarray:
     """``sum over examples of (w_k.x - y) x`` for every row ``w_k`` of ``weights``.
 
-    ``examples`` has ``label, idx, val``.  Returns an array shaped like ``weights``.
+    ``examples`` has ``label, idx, val`` and, when ``subsets`` is given, an integer
+    ``part``: candidate ``k`` then sums only over rows whose ``part`` is in
+    ``subsets[k]``.  Returns an array shaped like ``weights``.
+
+    Each task folds its rows into one vector per candidate.  When all task vectors
+    together are small they go straight to the driver; otherwise their non-zero
+    entries are summed by ``groupBy(k, idx)``.
     """
     spark = examples.sparkSession
     k_count, width = weights.shape
     bc = spark.sparkContext.broadcast(weights)
+    flatten = _entry_flattener()
+    masks = [np.asarray(sorted(set(s)), dtype=np.int64) for s in subsets] if subsets else None
+    tasks = examples.rdd.getNumPartitions()
+    direct = tasks * k_count * width * 8 <= DIRECT_GRADIENT_BYTES
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w = bc.value
@@ -51,23 +78,32 @@ def gradient_sums(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
         for pdf in batches:
             if pdf.empty:
                 continue
-            rows, idx, val = _flatten(pdf)
+            rows, idx, val = flatten(pdf)
             y = pdf["label"].to_numpy(dtype=np.float64)
+            part = pdf["part"].to_numpy() if masks is not None else None
             for k in range(w.shape[0]):
                 pred = np.bincount(rows, weights=w[k, idx] * val, minlength=len(pdf))
                 resid = pred - y
+                if part is not None:
+                    resid = np.where(np.isin(part, masks[k]), resid, 0.0)
                 acc[k] += np.bincount(idx, weights=resid[rows] * val, minlength=w.shape[1])
-        ks, js = np.nonzero(acc)
-        yield pd.DataFrame(
-            {"k": ks.astype(np.int32), "idx": js.astype(np.int64), "g": acc[ks, js]}
-        )
+        if direct:
+            yield pd.DataFrame({"g": [acc.tobytes()]})
+        else:
+            ks, js = np.nonzero(acc)
+            yield pd.DataFrame({"k": ks.astype(np.int32), "idx": js.astype(np.int64), "g": acc[ks, js]})
 
-    partial = examples.select("label", "idx", "val").mapInPandas(fold, "k int, idx bigint, g double")
-    summed = partial.groupBy("k", "idx").agg(F.sum("g").alias("g")).toPandas()
-    bc.unpersist()
+    cols = ["label", "idx", "val"] + (["part"] if masks is not None else [])
     out = np.zeros((k_count, width))
-    if len(summed):
-        out[summed["k"].to_numpy(), summed["idx"].to_numpy()] = summed["g"].to_numpy()
+    if direct:
+        for row in examples.select(*cols).mapInPandas(fold, "g binary").collect():
+            out += np.frombuffer(row["g"], dtype=np.float64).reshape(k_count, width)
+    else:
+        partial = examples.select(*cols).mapInPandas(fold, "k int, idx bigint, g double")
+        summed = partial.groupBy("k", "idx").agg(F.sum("g").alias("g")).toPandas()
+        if len(summed):
+            out[summed["k"].to_numpy(), summed["idx"].to_numpy()] = summed["g"].to_numpy()
+    bc.unpersist()
     return out
 
 
@@ -84,44 +120,47 @@ class Descent:
 
 def gradient_descent(
     examples: DataFrame,
-    n_examples: int,
+    n_examples: int | Sequence[int],
     width: int,
     steps: Sequence[float],
     iterations: int,
     snapshot_at: Sequence[int] = (),
     tol: float = 1e-3,
+    subsets: Sequence[Sequence[int]] | None = None,
 ) -> Descent:
     """Run the descent for every step size in ``steps`` for up to ``iterations`` steps.
 
     Each candidate stops on its own convergence test.  ``snapshot_at`` lists step
     counts whose weights are kept: the snapshot for ``s`` is what a run limited to
-    ``s`` iterations returns.
+    ``s`` iterations returns.  With ``subsets`` (see :func:`gradient_sums`) candidate
+    ``k`` fits only the rows of its subset and ``n_examples[k]`` is their number.
     """
     k_count = len(steps)
     step_arr = np.asarray(steps, dtype=np.float64)
+    counts = np.broadcast_to(np.asarray(n_examples, dtype=np.float64), (k_count,)).copy()
     w = np.zeros((k_count, width))
-    active = np.ones(k_count, dtype=bool)
+    active = counts > 0
     taken = [0] * k_count
     snaps: dict[tuple[int, int], np.ndarray] = {}
     snap_steps: dict[tuple[int, int], int] = {}
     wanted = sorted(set(int(s) for s in snapshot_at))
-    if n_examples > 0:
-        for t in range(1, iterations + 1):
-            if not active.any():
-                break
-            live = np.flatnonzero(active)
-            g = gradient_sums(examples, w[live]) / float(n_examples)
-            new = w[live] - (step_arr[live] / np.sqrt(t))[:, None] * g
-            for pos, k in enumerate(live):
-                diff = np.linalg.norm(new[pos] - w[k])
-                w[k] = new[pos]
-                taken[k] = t
-                if t >= 2 and diff < tol * max(np.linalg.norm(new[pos]), 1.0):
-                    active[k] = False
+    for t in range(1, iterations + 1):
+        if not active.any():
+            break
+        live = np.flatnonzero(active)
+        live_subsets = [subsets[k] for k in live] if subsets else None
+        g = gradient_sums(examples, w[live], live_subsets) / counts[live][:, None]
+        new = w[live] - (step_arr[live] / np.sqrt(t))[:, None] * g
+        for pos, k in enumerate(live):
+            diff = np.linalg.norm(new[pos] - w[k])
+            w[k] = new[pos]
+            taken[k] = t
+            if t >= 2 and diff < tol * max(np.linalg.norm(new[pos]), 1.0):
+                active[k] = False
+        if t in wanted:
             for k in range(k_count):
-                if t in wanted:
-                    snaps[(k, t)] = w[k].copy()
-                    snap_steps[(k, t)] = taken[k]
+                snaps[(k, t)] = w[k].copy()
+                snap_steps[(k, t)] = taken[k]
     for k in range(k_count):
         for s in wanted:
             if (k, s) not in snaps:
@@ -152,13 +191,14 @@ def score_many(examples: DataFrame, weights: np.ndarray, names: Sequence[str]) -
     spark = examples.sparkSession
     bc = spark.sparkContext.broadcast(weights)
     names = list(names)
+    flatten = _entry_flattener()
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w = bc.value
         for pdf in batches:
             if pdf.empty:
                 continue
-            rows, idx, val = _flatten(pdf)
+            rows, idx, val = flatten(pdf)
             for k in range(w.shape[0]):
                 pred = np.bincount(rows, weights=w[k, idx] * val, minlength=len(pdf))
                 yield pd.DataFrame(

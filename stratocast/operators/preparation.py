@@ -37,8 +37,14 @@ def next_observation_label(readings: DataFrame) -> DataFrame:
     columns = readings.columns
     distinct_rows = readings.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     with_year = distinct_rows.withColumn("_year", F.year("obs_ts"))
+    raw_groups = readings.select("station_id", F.year("obs_ts").alias("_year"))
     labelled = next_in_order(
-        with_year, ["station_id", "_year"], ["obs_ts", "received_at"], ["temp"], ["_next_temp"]
+        with_year,
+        ["station_id", "_year"],
+        ["obs_ts", "received_at"],
+        ["temp"],
+        ["_next_temp"],
+        sizes_from=raw_groups,
     )
     expanded = labelled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     label = F.when(F.col("_copy") < F.col("_copies"), F.col("temp")).otherwise(F.col("_next_temp"))

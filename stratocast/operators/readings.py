@@ -73,7 +73,9 @@ def missing_value_profile(readings: DataFrame) -> DataFrame:
 def observation_gaps(readings: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     """Intervals longer than ``gap_hours`` between consecutive distinct times of a station."""
     times = readings.select("station_id", "obs_ts").distinct()
-    paired = next_in_order(times, ["station_id"], ["obs_ts"], ["obs_ts"], ["gap_end"])
+    paired = next_in_order(
+        times, ["station_id"], ["obs_ts"], ["obs_ts"], ["gap_end"], sizes_from=readings.select("station_id")
+    )
     return (
         paired.select(
             "station_id",
@@ -85,12 +87,13 @@ def observation_gaps(readings: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     )
 
 
-def hourly_asof_grid(deduplicated: DataFrame) -> DataFrame:
+def hourly_asof_grid(deduplicated: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Whole UTC hours of each station's active period with the latest reading at or before.
 
     Each reading covers the hours from its own time up to, not including, the next
     reading's time; the last reading covers only its own time.  The hours are
-    generated per reading, so no station's rows are gathered into one task.
+    generated per reading, so no station's rows are gathered into one task.  ``raw``,
+    the readings before deduplication, is a cheaper frame to size stations from.
     """
     one_hour = F.expr("INTERVAL 1 HOUR")
     one_micro = F.expr("INTERVAL 1 MICROSECOND")
@@ -100,6 +103,7 @@ def hourly_asof_grid(deduplicated: DataFrame) -> DataFrame:
         ["obs_ts"],
         ["obs_ts"],
         ["next_ts"],
+        sizes_from=raw.select("station_id") if raw is not None else None,
     )
     floor_hour = F.date_trunc("hour", F.col("obs_ts"))
     first_hour = F.when(floor_hour == F.col("obs_ts"), floor_hour).otherwise(floor_hour + one_hour)

@@ -53,16 +53,25 @@ def _same(left: Sequence[Column], right: Sequence[Column]) -> Column:
 
 
 def chunk_groups(
-    df: DataFrame, group_cols: Sequence[str], order_col: str, chunk_rows: int = CHUNK_ROWS
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    chunk_rows: int = CHUNK_ROWS,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_chunk``: 0 for groups of at most ``chunk_rows`` rows, else the number
     of quantile cut points of ``order_col`` at or below the row's value.
 
     Rows with equal ``order_col`` values always share a chunk, and chunk numbers grow
     with ``order_col``, so (group, chunk, order) sorts like (group, order).
+
+    ``sizes_from`` may give a cheaper frame with the group columns whose group sizes
+    bound those of ``df`` (for example the raw rows before copies are collapsed); it
+    is scanned instead of ``df`` to decide whether any group needs splitting.
     """
     positioned = df.withColumn(POS, _position(df, order_col))
-    sizes = positioned.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    counted = sizes_from if sizes_from is not None else df
+    sizes = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     if largest <= chunk_rows:
         return positioned.drop(POS).withColumn(CHUNK, F.lit(0))
@@ -86,6 +95,7 @@ def next_in_order(
     value_cols: Sequence[str],
     out_cols: Sequence[str],
     chunk_rows: int = CHUNK_ROWS,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each row, the values of the next row of its group.
 
@@ -94,7 +104,7 @@ def next_in_order(
     gets NULLs.  Rows with equal group and ordering values are ordered arbitrarily
     among themselves.  Output: every input column plus ``out_cols``.
     """
-    chunked = chunk_groups(df, group_cols, order_cols[0], chunk_rows)
+    chunked = chunk_groups(df, group_cols, order_cols[0], chunk_rows, sizes_from)
     w = Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
     inner = chunked.select(
         "*",
@@ -170,6 +180,7 @@ def running_max_before(
     value_col: str,
     out_col: str,
     chunk_rows: int = CHUNK_ROWS,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the largest ``value_col`` among earlier rows of the group (by ``order_col``).
 
@@ -178,7 +189,7 @@ def running_max_before(
     a group's first row.  Rows with equal ``order_col`` values count each other as
     earlier in arbitrary order, so ``order_col`` should be unique within a group.
     """
-    chunked = chunk_groups(df, group_cols, order_col, chunk_rows)
+    chunked = chunk_groups(df, group_cols, order_col, chunk_rows, sizes_from)
     before = (
         Window.partitionBy(*group_cols, CHUNK)
         .orderBy(order_col)

@@ -36,7 +36,8 @@ def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_asof_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station resampled to whole hours with the latest reading at or before."""
-    return R.hourly_asof_grid(R.deduplicate_readings(sources.readings(spark, data_dir)))
+    raw = sources.readings(spark, data_dir)
+    return R.hourly_asof_grid(R.deduplicate_readings(raw), raw)
 
 
 def station_directory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ STEP_GRID = [0.01, 0.025, 0.05, 0.1, 0.25, 0.5]
 STEP_SWEEP_ITERATIONS = 100
 HOLDOUT_FRACTION = 0.2
 HOLDOUT_SEED = 42
+TRAIN_PART, TEST_PART = 0, 1
 # Widest vector whose normal equations are solved on the driver.
 MAX_DENSE_WIDTH = 4096
 
@@ -116,11 +117,45 @@ class TrainingData:
     def n_examples(self) -> int:
         return self.examples.count()
 
-    def split_examples(self) -> tuple[DataFrame, DataFrame]:
+    @cached_property
+    def split_examples(self) -> DataFrame:
+        """Examples with ``part``: 0 for the training split, 1 for the test split."""
         split = M.holdout_split(self.examples, HOLDOUT_FRACTION, HOLDOUT_SEED)
-        train = cut_lineage(split.where(F.col("split") == "train").drop("split"))
-        test = cut_lineage(split.where(F.col("split") == "test").drop("split"))
-        return train, test
+        part = F.when(F.col("split") == "test", F.lit(TEST_PART)).otherwise(F.lit(TRAIN_PART))
+        return cut_lineage(split.withColumn("part", part).drop("split"))
+
+    @cached_property
+    def split_counts(self) -> dict[int, int]:
+        rows = self.split_examples.groupBy("part").count().collect()
+        counts = {TRAIN_PART: 0, TEST_PART: 0}
+        counts.update({r["part"]: r["count"] for r in rows})
+        return counts
+
+    @cached_property
+    def test_examples(self) -> DataFrame:
+        return self.split_examples.where(F.col("part") == TEST_PART)
+
+    @cached_property
+    def shared_descent(self) -> tuple[M.Descent, list[float]]:
+        """Every tuning step size on the training split and on all rows, in one descent.
+
+        Candidates ``0 .. S-1`` fit the training split, ``S .. 2S-1`` all rows, for the
+        same S step sizes; snapshots cover every iteration count the jobs need.
+        """
+        steps = sorted(set(STEP_GRID) | {ITERATION_SWEEP_STEP, BASELINE_STEP})
+        snapshots = sorted(set(ITERATION_GRID) | {STEP_SWEEP_ITERATIONS, BASELINE_ITERATIONS})
+        n_train = self.split_counts[TRAIN_PART]
+        n_all = n_train + self.split_counts[TEST_PART]
+        descent = M.gradient_descent(
+            self.split_examples,
+            [n_train] * len(steps) + [n_all] * len(steps),
+            self.width,
+            steps + steps,
+            max(snapshots),
+            snapshots,
+            subsets=[[TRAIN_PART]] * len(steps) + [[TRAIN_PART, TEST_PART]] * len(steps),
+        )
+        return descent, steps
 
     def fit(self, examples: DataFrame, n: int, iterations: int, step: float) -> M.Descent:
         return M.gradient_descent(examples, n, self.width, [step], iterations)
@@ -256,24 +291,16 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_split(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _candidate_metrics(
-    test: DataFrame, descent: M.Descent, keys: list[tuple[int, int]], names: list[str]
-) -> DataFrame:
-    weights = np.stack([descent.snapshots[k] for k in keys])
-    scored = M.score_many(test, weights, names)
-    return M.regression_metrics(scored, by=["candidate"])
-
-
 def _metrics_table(
     spark: SparkSession,
     test: DataFrame,
     descent: M.Descent,
     cells: list[tuple[int, int, float, int]],
 ) -> DataFrame:
-    """Holdout metrics for (position, step index, step, iterations) cells."""
-    keys = [(k, it) for _, k, _, it in cells]
+    """Holdout metrics for (position, candidate, step, iterations) cells."""
+    weights = np.stack([descent.snapshots[(k, it)] for _, k, _, it in cells])
     names = [str(pos) for pos, _, _, _ in cells]
-    metrics = _candidate_metrics(test, descent, keys, names)
+    metrics = M.regression_metrics(M.score_many(test, weights, names), by=["candidate"])
     meta = spark.createDataFrame(
         [
             (str(pos), pos, it, float(step), descent.snapshot_steps[(k, it)])
@@ -286,40 +313,44 @@ def _metrics_table(
 
 @dataclass
 class Tuning:
-    """Both sweeps and the winners, from one shared descent on the training split."""
+    """Both sweeps, the winners, their holdout check and the refitted weights."""
 
     iteration_sweep: DataFrame
     step_sweep: DataFrame
     best_iterations: int
     best_step: float
     check: DataFrame
+    refit: np.ndarray
+    baseline: np.ndarray
 
 
 def tune(spark: SparkSession, data: TrainingData) -> Tuning:
-    """Advance every step candidate together for 100 iterations on the training split.
+    """Sweeps, winners and refit from the one shared descent of at most 100 passes.
 
-    The iteration sweep (step 0.01) is the prefix of the step-0.01 candidate, and the
-    final check is a prefix of the winning step's candidate, so one descent of at most
-    100 passes serves all 13 fits.
+    The iteration sweep is the prefix of the step-0.01 candidate on the training
+    split, the step sweep is every training candidate at 100 iterations, the check
+    is the winning step's training candidate at the winning count, and the refit is
+    the all-rows candidate of the winning step at the winning count.
     """
-    train, test = data.split_examples()
-    snapshots = sorted(set(ITERATION_GRID) | {STEP_SWEEP_ITERATIONS})
-    steps = sorted(set(STEP_GRID) | {ITERATION_SWEEP_STEP})
-    descent = M.gradient_descent(train, train.count(), data.width, steps, max(snapshots), snapshots)
-    k_iter = steps.index(ITERATION_SWEEP_STEP)
-    cells_iter = [(pos, k_iter, ITERATION_SWEEP_STEP, it) for pos, it in enumerate(ITERATION_GRID)]
-    cells_step = [(pos, steps.index(s), s, STEP_SWEEP_ITERATIONS) for pos, s in enumerate(STEP_GRID)]
+    descent, steps = data.shared_descent
+    test = data.test_examples
+    train_k = {s: i for i, s in enumerate(steps)}
+    all_k = {s: len(steps) + i for i, s in enumerate(steps)}
+    cells_iter = [(pos, train_k[ITERATION_SWEEP_STEP], ITERATION_SWEEP_STEP, it) for pos, it in enumerate(ITERATION_GRID)]
+    cells_step = [(pos, train_k[s], s, STEP_SWEEP_ITERATIONS) for pos, s in enumerate(STEP_GRID)]
     it_table = cut_lineage(_metrics_table(spark, test, descent, cells_iter))
     st_table = cut_lineage(_metrics_table(spark, test, descent, cells_step))
-    best_it = M.best_candidate(it_table).first()["iterations"]
-    best_step = M.best_candidate(st_table).first()["step"]
-    check = _metrics_table(spark, test, descent, [(0, steps.index(best_step), best_step, best_it)])
+    best_it = int(M.best_candidate(it_table).first()["iterations"])
+    best_step = float(M.best_candidate(st_table).first()["step"])
+    check = _metrics_table(spark, test, descent, [(0, train_k[best_step], best_step, best_it)])
     return Tuning(
         iteration_sweep=_mark_best(it_table),
         step_sweep=_mark_best(st_table),
-        best_iterations=int(best_it),
-        best_step=float(best_step),
+        best_iterations=best_it,
+        best_step=best_step,
         check=check,
+        refit=descent.snapshots[(all_k[best_step], best_it)],
+        baseline=descent.snapshots[(all_k[BASELINE_STEP], BASELINE_ITERATIONS)],
     )
 
 
@@ -341,10 +372,11 @@ def evaluate_holdout(
 ) -> DataFrame:
     """Fit on the training split, then rmse, mae and rmsle on the test split."""
     data = TrainingData(spark, data_dir)
-    train, test = data.split_examples()
-    n_train = train.count()
-    descent = M.gradient_descent(train, n_train, data.width, [step], iterations, [iterations])
-    table = _metrics_table(spark, test, descent, [(0, 0, step, iterations)])
+    n_train = data.split_counts[TRAIN_PART]
+    descent = M.gradient_descent(
+        data.split_examples, [n_train], data.width, [step], iterations, [iterations], subsets=[[TRAIN_PART]]
+    )
+    table = _metrics_table(spark, data.test_examples, descent, [(0, 0, step, iterations)])
     return table.select(
         "iterations", "step", "steps_taken", "rmse", "mae", "rmsle", "n", "n_log",
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -365,9 +397,8 @@ def tune_and_refit_model(spark: SparkSession, data_dir: str, out_dir: str | None
     """Pick iterations and step on the holdout, refit on all rows, save tuned predictions."""
     data = TrainingData(spark, data_dir)
     tuning = tune(spark, data)
-    refit = data.fit(data.examples, data.n_examples, tuning.best_iterations, tuning.best_step)
     out = output_folder(spark, "tuned-model", out_dir)
-    predictions = M.score(data.examples, refit.weights[0]).select(
+    predictions = M.score(data.examples, tuning.refit).select(
         "location",
         "obs_date",
         "actual",
@@ -376,21 +407,21 @@ def tune_and_refit_model(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(tuning.best_step).alias("step"),
     )
     predictions.write.mode("overwrite").parquet(f"{out}/predictions")
-    M.weights_frame(spark, refit.weights[0]).write.mode("overwrite").parquet(f"{out}/weights")
+    M.weights_frame(spark, tuning.refit).write.mode("overwrite").parquet(f"{out}/weights")
     return spark.read.parquet(f"{out}/predictions")
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics before tuning (in sample) and after tuning (on the holdout)."""
     data = TrainingData(spark, data_dir)
-    before = M.regression_metrics(M.score(data.examples, data.baseline.weights[0])).select(
+    tuning = tune(spark, data)
+    before = M.regression_metrics(M.score(data.examples, tuning.baseline)).select(
         F.lit("baseline").alias("model"),
         F.lit("all daily rows, in sample").alias("evaluated_on"),
         F.lit(BASELINE_ITERATIONS).alias("iterations"),
         F.lit(BASELINE_STEP).alias("step"),
         "rmse", "mae", "rmsle", "n", "n_log",
     )
-    tuning = tune(spark, data)
     after = tuning.check.select(
         F.lit("tuned").alias("model"),
         F.lit("holdout test split").alias("evaluated_on"),

@@ -124,8 +124,9 @@ def test_holdout_split_laws(spark, small_dir):
 
 
 def test_sweeps_share_one_descent(spark, small_dir):
-    its = T.sweep_iterations(spark, small_dir).toPandas()
-    steps = T.sweep_step(spark, small_dir).toPandas()
+    tuning = T.tune(spark, T.TrainingData(spark, small_dir))
+    its = tuning.iteration_sweep.toPandas()
+    steps = tuning.step_sweep.toPandas()
     assert list(its["iterations"]) == T.ITERATION_GRID
     assert list(steps["step"]) == T.STEP_GRID
     assert its["best"].sum() == 1 and steps["best"].sum() == 1
@@ -134,3 +135,28 @@ def test_sweeps_share_one_descent(spark, small_dir):
     assert a["rmse"] == pytest.approx(b["rmse"], rel=1e-12)
     best = its.sort_values(["rmse", "mae", "rmsle", "position"]).iloc[0]
     assert bool(its.loc[best.name, "best"])
+
+
+def _metrics(pred, y):
+    ok = (pred > -1) & (y > -1)
+    rmsle = np.sqrt(np.mean((np.log1p(pred[ok]) - np.log1p(y[ok])) ** 2)) if ok.any() else np.inf
+    return (np.sqrt(np.mean((pred - y) ** 2)), np.mean(np.abs(pred - y)), rmsle)
+
+
+def test_tune_and_refit_matches_brute_force(spark, small_dir, small_design):
+    _, keys, x, y = small_design
+    split = T.holdout_split(spark, small_dir).toPandas()
+    test_mask = keys.merge(split, on=["location", "obs_date"], how="left")["split"].eq("test").to_numpy()
+    xt, yt, xs, ys = x[~test_mask], y[~test_mask], x[test_mask], y[test_mask]
+    by_iter = [(_metrics(xs @ _descend(xt, yt, it, 0.01)[0], ys), pos, it) for pos, it in enumerate(T.ITERATION_GRID)]
+    best_it = min(by_iter)[2]
+    by_step = [(_metrics(xs @ _descend(xt, yt, 100, st)[0], ys), pos, st) for pos, st in enumerate(T.STEP_GRID)]
+    best_step = min(by_step)[2]
+    w, _ = _descend(x, y, best_it, best_step)
+    tuned = T.tune_and_refit_model(spark, small_dir).toPandas()
+    assert set(tuned["iterations"]) == {best_it} and set(tuned["step"]) == {best_step}
+    merged = keys.assign(p=x @ w).merge(tuned, on=["location", "obs_date"])
+    assert len(merged) == len(keys)
+    np.testing.assert_allclose(merged["predicted"], merged["p"], rtol=1e-8, atol=1e-8)
+    sweep = T.sweep_step(spark, small_dir).toPandas().sort_values("position")
+    np.testing.assert_allclose(sweep["rmse"], [m[0][0] for m in by_step], rtol=1e-8)
