@@ -58,7 +58,7 @@ def chunk_groups(
     order_col: str,
     chunk_rows: int = CHUNK_ROWS,
     sizes_from: DataFrame | None = None,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame | None]:
     """Add ``_chunk``: 0 for groups of at most ``chunk_rows`` rows, else the number
     of quantile cut points of ``order_col`` at or below the row's value.
 
@@ -68,24 +68,36 @@ def chunk_groups(
     ``sizes_from`` may give a cheaper frame with the group columns whose group sizes
     bound those of ``df`` (for example the raw rows before copies are collapsed); it
     is scanned instead of ``df`` to decide whether any group needs splitting.
+
+    Returns the chunked frame and the materialised cut points (one row per split
+    group), or ``None`` when no group needed splitting.
     """
     positioned = df.withColumn(POS, _position(df, order_col))
     counted = sizes_from if sizes_from is not None else df
     sizes = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     if largest <= chunk_rows:
-        return positioned.drop(POS).withColumn(CHUNK, F.lit(0))
+        return df.withColumn(CHUNK, F.lit(0)), None
     pieces = min(MAX_CHUNKS, math.ceil(largest / chunk_rows))
     fractions = [i / pieces for i in range(1, pieces)]
-    hot = sizes.where(F.col("_n") > chunk_rows).select(*group_cols)
-    cuts = cut_lineage(
-        positioned.join(broadcast_if_small(hot), list(group_cols), "left_semi")
+    hot = cut_lineage(sizes.where(F.col("_n") > chunk_rows))
+    # A group of n rows keeps about n / chunk_rows of the cut points, so all cut points
+    # together number at most one per chunk_rows input rows plus one per hot group:
+    # small enough to broadcast at any input size.
+    stride = F.greatest(
+        F.lit(1), F.floor(F.lit(pieces) / F.ceil(F.col("_n") / F.lit(chunk_rows)))
+    ).cast("int")
+    quantiles = (
+        positioned.join(F.broadcast(hot.select(*group_cols)), list(group_cols), "left_semi")
         .groupBy(*group_cols)
-        .agg(F.array_distinct(F.percentile_approx(POS, fractions, 10_000)).alias(SPLITS))
+        .agg(F.percentile_approx(POS, fractions, 10_000).alias("_q"))
+        .join(F.broadcast(hot), list(group_cols))
     )
-    chunked = positioned.join(broadcast_if_small(cuts), list(group_cols), "left")
+    thinned = F.filter(F.col("_q"), lambda q, i: (i + 1) % stride == 0)
+    cuts = cut_lineage(quantiles.select(*group_cols, F.array_distinct(thinned).alias(SPLITS)))
+    chunked = positioned.join(F.broadcast(cuts), list(group_cols), "left")
     chunk = F.coalesce(F.size(F.filter(F.col(SPLITS), lambda s: s <= F.col(POS))), F.lit(0))
-    return chunked.withColumn(CHUNK, chunk).drop(SPLITS, POS)
+    return chunked.withColumn(CHUNK, chunk).drop(SPLITS, POS), hot.select(*group_cols)
 
 
 def next_in_order(
@@ -104,17 +116,15 @@ def next_in_order(
     gets NULLs.  Rows with equal group and ordering values are ordered arbitrarily
     among themselves.  Output: every input column plus ``out_cols``.
     """
-    chunked = chunk_groups(df, group_cols, order_cols[0], chunk_rows, sizes_from)
+    chunked, split_groups = chunk_groups(df, group_cols, order_cols[0], chunk_rows, sizes_from)
     w = Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
-    inner = chunked.select(
-        "*",
-        *[F.lead(v).over(w).alias(o) for v, o in zip(value_cols, out_cols)],
-        F.lead(F.lit(1)).over(w).isNull().alias(LAST),
-    )
+    leads = [F.lead(v).over(w).alias(o) for v, o in zip(value_cols, out_cols)]
+    if split_groups is None:
+        return chunked.select(*df.columns, *leads)
+    inner = chunked.select("*", *leads, F.lead(F.lit(1)).over(w).isNull().alias(LAST))
     # Only split groups have chunk edges to fix: one row per chunk of such a group.
-    split_rows = chunked.where(F.col(CHUNK) > 0).select(*group_cols).distinct()
     firsts = (
-        chunked.join(broadcast_if_small(split_rows), list(group_cols), "left_semi")
+        chunked.join(F.broadcast(split_groups), list(group_cols), "left_semi")
         .groupBy(*group_cols, CHUNK)
         .agg(F.min_by(F.struct(*value_cols), F.struct(*order_cols)).alias(FIRST))
     )
@@ -123,7 +133,7 @@ def next_in_order(
         CHUNK,
         F.lead(FIRST).over(Window.partitionBy(*group_cols).orderBy(CHUNK)).alias(NEXT_FIRST),
     ).where(F.col(NEXT_FIRST).isNotNull())
-    joined = inner.join(broadcast_if_small(edges), [*group_cols, CHUNK], "left")
+    joined = inner.join(F.broadcast(edges), [*group_cols, CHUNK], "left")
     fixed = [
         F.when(F.col(LAST) & F.col(NEXT_FIRST).isNotNull(), F.col(NEXT_FIRST)[v])
         .otherwise(F.col(o))
@@ -189,20 +199,18 @@ def running_max_before(
     a group's first row.  Rows with equal ``order_col`` values count each other as
     earlier in arbitrary order, so ``order_col`` should be unique within a group.
     """
-    chunked = chunk_groups(df, group_cols, order_col, chunk_rows, sizes_from)
+    chunked, split_groups = chunk_groups(df, group_cols, order_col, chunk_rows, sizes_from)
     before = (
         Window.partitionBy(*group_cols, CHUNK)
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    inner = chunked.withColumn("_within", F.max(value_col).over(before))
-    per_chunk = (
-        chunked.where(F.col(CHUNK) > 0)
-        .select(*group_cols)
-        .distinct()
-    )
+    within = F.max(value_col).over(before)
+    if split_groups is None:
+        return chunked.select(*df.columns, within.alias(out_col))
+    inner = chunked.withColumn("_within", within)
     chunk_max = (
-        chunked.join(broadcast_if_small(per_chunk), list(group_cols), "left_semi")
+        chunked.join(F.broadcast(split_groups), list(group_cols), "left_semi")
         .groupBy(*group_cols, CHUNK)
         .agg(F.max(value_col).alias("_chunk_max"))
     )
@@ -213,5 +221,5 @@ def running_max_before(
         .over(Window.partitionBy(*group_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_earlier"),
     )
-    joined = inner.join(broadcast_if_small(earlier_chunks), [*group_cols, CHUNK], "left")
+    joined = inner.join(F.broadcast(earlier_chunks), [*group_cols, CHUNK], "left")
     return joined.select(*df.columns, F.greatest("_within", "_earlier").alias(out_col))

@@ -7,6 +7,8 @@ or split skewed partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,14 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used by iterative jobs so that each step starts from stored data instead of
-    replaying the plan that built it; a lost executor re-reads the files.
+    replaying the plan that built it; a lost executor re-reads the files.  The plan is
+    computed once, and the stored table gives later plans column pruning and exact
+    size statistics.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/stratocast-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
