@@ -54,8 +54,15 @@ def _field_time(field: F.Column) -> F.Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (``line_no > 1``) with their fields, parsed time and first failing check."""
-    data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line", tokens().alias("f"))
+    """Data lines (``line_no > 1``) with their fields, parsed time and first failing check.
+
+    The fields are produced through a one-row generator, so the tokenising regular
+    expression runs once per line: filters on the checks cannot be pushed below a
+    generator, and every later check reads the stored fields.
+    """
+    data = lines.where(F.col("line_no") > 1).select(
+        "file_name", "line_no", "line", F.inline(F.array(F.struct(tokens().alias("f"))))
+    )
     obs_ts = _field_time(F.get(F.col("f"), TIME_FIELD))
     numbers_ok = F.lit(True)
     for pos in NUMERIC_FIELDS.values():
