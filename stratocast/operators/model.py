@@ -13,7 +13,7 @@ possibly fitted on different subsets of the rows) advance together in one pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,25 +25,32 @@ from stratocast.functions import metric_columns
 
 
 def _entry_flattener():
-    """A function flattening a batch of sparse vectors to (row, slot, value) arrays.
+    """A function flattening an Arrow batch of sparse vectors to (row, slot, value).
 
-    Built inside a factory so that the Pandas functions shipped to executors carry it
-    by value and need nothing but NumPy there.
+    List columns are flattened through their Arrow offsets without copying row by
+    row.  Built inside a factory so that the functions shipped to executors carry it
+    by value and need nothing but NumPy and PyArrow there.
     """
 
-    def flatten(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        lens = np.fromiter((len(a) for a in pdf["idx"]), dtype=np.int64, count=len(pdf))
-        if lens.sum() == 0:
-            empty = np.zeros(0)
-            return empty.astype(np.int64), empty.astype(np.int64), empty
-        idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf["idx"]])
-        val = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf["val"]])
-        rows = np.repeat(np.arange(len(pdf)), lens)
-        return rows, idx, val
+    def flatten(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        idx_col = batch.column(batch.schema.get_field_index("idx"))
+        val_col = batch.column(batch.schema.get_field_index("val"))
+        offsets = idx_col.offsets.to_numpy()
+        lens = np.diff(offsets)
+        start, stop = int(offsets[0]), int(offsets[-1])
+        idx = idx_col.values.to_numpy(zero_copy_only=False)[start:stop].astype(np.int64, copy=False)
+        val_offsets = val_col.offsets.to_numpy()
+        val = val_col.values.to_numpy(zero_copy_only=False)[int(val_offsets[0]) : int(val_offsets[-1])]
+        rows = np.repeat(np.arange(batch.num_rows), lens)
+        return rows, idx, val.astype(np.float64, copy=False)
 
     return flatten
 
 
+def _column(batch, name: str) -> np.ndarray:
+    return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)
+
+
 # Largest total size of per-task gradient vectors sent straight to the driver; beyond
 # it partial gradients are summed by a shuffle on the slot index.
 DIRECT_GRADIENT_BYTES = 32 << 20
@@ -64,42 +71,57 @@ def gradient_sums(
     together are small they go straight to the driver; otherwise their non-zero
     entries are summed by ``groupBy(k, idx)``.
     """
+    import pyarrow as pa
+
     spark = examples.sparkSession
     k_count, width = weights.shape
     bc = spark.sparkContext.broadcast(weights)
     flatten = _entry_flattener()
+    column = _column
     masks = [np.asarray(sorted(set(s)), dtype=np.int64) for s in subsets] if subsets else None
     tasks = examples.rdd.getNumPartitions()
     direct = tasks * k_count * width * 8 <= DIRECT_GRADIENT_BYTES
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches):
         w = bc.value
-        acc = np.zeros_like(w)
-        for pdf in batches:
-            if pdf.empty:
+        kk, dd = w.shape
+        acc = np.zeros(kk * dd)
+        lanes = np.arange(kk)
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            rows, idx, val = flatten(pdf)
-            y = pdf["label"].to_numpy(dtype=np.float64)
-            part = pdf["part"].to_numpy() if masks is not None else None
-            for k in range(w.shape[0]):
-                pred = np.bincount(rows, weights=w[k, idx] * val, minlength=len(pdf))
-                resid = pred - y
-                if part is not None:
-                    resid = np.where(np.isin(part, masks[k]), resid, 0.0)
-                acc[k] += np.bincount(idx, weights=resid[rows] * val, minlength=w.shape[1])
+            rows, idx, val = flatten(batch)
+            y = column(batch, "label").astype(np.float64)
+            # pred[r, k] = sum of w[k, idx] * val over the entries of row r
+            contrib = (w[:, idx] * val).T
+            pred = np.bincount(
+                (rows[:, None] * kk + lanes).ravel(), weights=contrib.ravel(), minlength=n * kk
+            ).reshape(n, kk)
+            resid = pred - y[:, None]
+            if masks is not None:
+                part = column(batch, "part")
+                resid = resid * np.stack([np.isin(part, m) for m in masks], axis=1)
+            acc += np.bincount(
+                (lanes * dd + idx[:, None]).ravel(),
+                weights=(resid[rows] * val[:, None]).ravel(),
+                minlength=kk * dd,
+            )
         if direct:
-            yield pd.DataFrame({"g": [acc.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"g": [acc.tobytes()]})
         else:
-            ks, js = np.nonzero(acc)
-            yield pd.DataFrame({"k": ks.astype(np.int32), "idx": js.astype(np.int64), "g": acc[ks, js]})
+            nz = np.flatnonzero(acc)
+            yield pa.RecordBatch.from_pydict(
+                {"k": (nz // dd).astype(np.int32), "idx": (nz % dd).astype(np.int64), "g": acc[nz]}
+            )
 
     cols = ["label", "idx", "val"] + (["part"] if masks is not None else [])
     out = np.zeros((k_count, width))
     if direct:
-        for row in examples.select(*cols).mapInPandas(fold, "g binary").collect():
+        for row in examples.select(*cols).mapInArrow(fold, "g binary").collect():
             out += np.frombuffer(row["g"], dtype=np.float64).reshape(k_count, width)
     else:
-        partial = examples.select(*cols).mapInPandas(fold, "k int, idx bigint, g double")
+        partial = examples.select(*cols).mapInArrow(fold, "k int, idx bigint, g double")
         summed = partial.groupBy("k", "idx").agg(F.sum("g").alias("g")).toPandas()
         if len(summed):
             out[summed["k"].to_numpy(), summed["idx"].to_numpy()] = summed["g"].to_numpy()
@@ -188,31 +210,37 @@ def score(examples: DataFrame, weights: np.ndarray) -> DataFrame:
 
 def score_many(examples: DataFrame, weights: np.ndarray, names: Sequence[str]) -> DataFrame:
     """Score every example with every row of ``weights``; ``candidate`` names the row."""
+    import pyarrow as pa
+
     spark = examples.sparkSession
     bc = spark.sparkContext.broadcast(weights)
     names = list(names)
     flatten = _entry_flattener()
+    column = _column
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches):
         w = bc.value
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            rows, idx, val = flatten(pdf)
+            rows, idx, val = flatten(batch)
+            actual = column(batch, "label").astype(np.float64)
             for k in range(w.shape[0]):
-                pred = np.bincount(rows, weights=w[k, idx] * val, minlength=len(pdf))
-                yield pd.DataFrame(
-                    {
-                        "candidate": names[k],
-                        "location": pdf["location"],
-                        "obs_date": pdf["obs_date"],
-                        "actual": pdf["label"].astype(np.float64),
-                        "predicted": pred,
-                    }
+                pred = np.bincount(rows, weights=w[k, idx] * val, minlength=n)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([names[k]] * n, pa.string()),
+                        batch.column(batch.schema.get_field_index("location")),
+                        batch.column(batch.schema.get_field_index("obs_date")),
+                        pa.array(actual, pa.float64()),
+                        pa.array(pred, pa.float64()),
+                    ],
+                    names=["candidate", "location", "obs_date", "actual", "predicted"],
                 )
 
     schema = "candidate string, location string, obs_date date, actual double, predicted double"
-    return examples.select("location", "obs_date", "label", "idx", "val").mapInPandas(apply, schema)
+    return examples.select("location", "obs_date", "label", "idx", "val").mapInArrow(apply, schema)
 
 
 def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

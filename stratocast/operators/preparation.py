@@ -139,17 +139,30 @@ def daily_partials(kept: DataFrame) -> DataFrame:
     ``(sum of present values + m * missing) / rows``, so the daily table, the global
     means and the vocabulary can all be derived from this small table without reading
     the readings again.
+
+    The readings are first reduced per location, day and sky value with declarative
+    aggregates only (hash aggregation with map-side combining); the result, a few rows
+    per daily row, is then rolled up per location and day.
     """
     per_measure = []
     for c in MEASUREMENTS:
         per_measure += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"nn_{c}")]
-    return kept.groupBy("location", "obs_date").agg(
+    per_sky = kept.groupBy("location", "obs_date", "sky").agg(
         F.count(F.lit(1)).alias("n_obs"),
         *per_measure,
-        F.avg(F.coalesce(F.col("label"), F.lit(0.0))).alias("label"),
-        F.min_by("sky", F.struct("obs_ts", "station_id", "received_at")).alias("first_sky"),
+        F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("label_sum"),
+        F.min(F.struct("obs_ts", "station_id", "received_at")).alias("first_key"),
+    )
+    rolled = []
+    for c in MEASUREMENTS:
+        rolled += [F.sum(f"sum_{c}").alias(f"sum_{c}"), F.sum(f"nn_{c}").alias(f"nn_{c}")]
+    return per_sky.groupBy("location", "obs_date").agg(
+        F.sum("n_obs").alias("n_obs"),
+        *rolled,
+        (F.sum("label_sum") / F.sum("n_obs")).alias("label"),
+        F.min_by("sky", F.col("first_key")).alias("first_sky"),
         F.array_sort(F.collect_set("sky")).alias("skies"),
-        F.count_if(F.col("sky").isNull()).alias("null_sky"),
+        F.sum(F.when(F.col("sky").isNull(), F.col("n_obs")).otherwise(0)).alias("null_sky"),
     )
 
 

@@ -72,8 +72,11 @@ def chunk_groups(
     Returns the chunked frame and the materialised cut points (one row per split
     group), or ``None`` when no group needed splitting.
     """
-    positioned = df.withColumn(POS, _position(df, order_col))
     counted = sizes_from if sizes_from is not None else df
+    if sizes_from is not None and counted.count() <= chunk_rows:
+        # No group can be larger than the whole (cheaply counted) input.
+        return df.withColumn(CHUNK, F.lit(0)), None
+    positioned = df.withColumn(POS, _position(df, order_col))
     sizes = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
     if largest <= chunk_rows:
