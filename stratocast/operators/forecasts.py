@@ -17,8 +17,13 @@ from stratocast.functions import absolute_error, squared_error, squared_log_erro
 # A number as printed: optional sign, digits with optional fraction, optional exponent.
 _NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 # (u'LOCATION', u'yyyyMMdd', actual, predicted); the location may be quoted u"...".
+# Groups: 1 or 2 the location, 3 the day, 4 actual, 5 predicted.
 PREDICTION_LINE = (
-    r"^\s*\(\s*u(['\"])(.*)\1\s*,\s*u'([0-9]{8})'\s*,\s*(" + _NUMBER + r")\s*,\s*(" + _NUMBER + r")\s*\)\s*$"
+    r"^\s*\(\s*u(?:'(.*)'|\"(.*)\")\s*,\s*u'([0-9]{8})'\s*,\s*("
+    + _NUMBER
+    + r")\s*,\s*("
+    + _NUMBER
+    + r")\s*\)\s*$"
 )
 # Characters removed from a printed location; '-' becomes a space.
 LOCATION_DROP = "'\"()"
@@ -54,7 +59,12 @@ def parse_prediction_lines(parts: DataFrame) -> DataFrame:
     parsed = ok & day.isNotNull()
     return parts.select(
         F.substring_index("file_name", "/", 1).alias("run"),
-        F.when(parsed, clean_location(F.regexp_extract(line, PREDICTION_LINE, 2))).alias("location"),
+        F.when(
+            parsed,
+            clean_location(
+                F.concat(F.regexp_extract(line, PREDICTION_LINE, 1), F.regexp_extract(line, PREDICTION_LINE, 2))
+            ),
+        ).alias("location"),
         F.when(parsed, day).alias("temp_date"),
         F.when(parsed, F.regexp_extract(line, PREDICTION_LINE, 4).cast("double")).alias("act_temp"),
         F.when(parsed, F.regexp_extract(line, PREDICTION_LINE, 5).cast("double")).alias("pred_temp"),

@@ -187,3 +187,20 @@ STATIONS_PER_LOCATION_SQL = STATION_LOCATIONS_SQL + r"""
 SELECT location, list_sort(list_distinct(list(station_id))) AS stations, count(DISTINCT station_id) AS n_stations
 FROM chosen GROUP BY location
 """
+
+LATE_OVER_TWO_DAYS_SQL = _READINGS_UTC + r"""
+SELECT station_id, obs_ts, sky, wind_dir, wind_speed, pressure, temp, dew_point, received_at, delay_hours
+FROM r WHERE delay_hours > 48
+"""
+
+ON_TIME_HOURLY_WINDOWS_SQL = _READINGS_UTC + r"""
+SELECT station_id, timezone('UTC', date_trunc('hour', obs_utc)) AS window_start, count(*) AS n,
+       count(temp) AS n_temp, avg(temp) AS mean_temp, max(temp) AS max_temp
+FROM r WHERE delay_hours <= 48 GROUP BY 1, 2
+"""
+
+LOCATED_DAILY_COUNTS_SQL = STATION_LOCATIONS_SQL + r"""
+SELECT c.location, CAST(timezone('UTC', r.obs_ts) AS DATE) AS obs_date, count(*) AS n, count(r.temp) AS n_temp,
+       avg(r.temp) AS mean_temp
+FROM readings r JOIN chosen c ON r.station_id = c.station_id GROUP BY 1, 2
+"""

@@ -186,3 +186,200 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_requested_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most requested city names with their counts."""
     return RQ.top_requested_cities(sources.forecast_requests(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------------
+
+_LINE = FC.PREDICTION_LINE.replace("'", "''")
+
+# Parsed prediction rows, the served (tuned) rows, and accepted requests with keys.
+_SERVING_CHAIN = (
+    """
+WITH parsed AS (
+  SELECT split_part(file_name, '/', 1) AS run,
+         translate(translate(regexp_extract(line, '"""
+    + _LINE
+    + """', 1) || regexp_extract(line, '"""
+    + _LINE
+    + """', 2),
+                             '''"()', ''), '-', ' ') AS location,
+         CAST(try_strptime(regexp_extract(line, '"""
+    + _LINE
+    + """', 3), '%Y%m%d') AS DATE) AS temp_date,
+         CAST(regexp_extract(line, '"""
+    + _LINE
+    + """', 4) AS DOUBLE) AS act_temp,
+         CAST(regexp_extract(line, '"""
+    + _LINE
+    + """', 5) AS DOUBLE) AS pred_temp,
+         regexp_matches(line, '"""
+    + _LINE
+    + r"""') AS ok
+  FROM prediction_parts
+),
+cleaned AS (SELECT run, location, temp_date, act_temp, pred_temp FROM parsed WHERE ok AND temp_date IS NOT NULL),
+serving AS (
+  SELECT DISTINCT location, temp_date, act_temp, pred_temp, strftime(temp_date, '%Y%m') AS month
+  FROM cleaned WHERE run = 'tuned'
+),
+checked AS (
+  SELECT request_id, city, date_text,
+         CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS parsed_date
+  FROM forecast_requests
+),
+validated AS (
+  SELECT request_id, city, date_text,
+         CASE WHEN city IS NULL OR city = '' THEN 'empty_city'
+              WHEN date_text IS NULL OR date_text = '' THEN 'empty_date'
+              WHEN parsed_date IS NULL THEN 'bad_date'
+              WHEN year(parsed_date) < 2013 OR year(parsed_date) > 2016 THEN 'year_out_of_range'
+              WHEN parsed_date > DATE '2016-03-30' THEN 'after_cutoff'
+         END AS reason,
+         parsed_date
+  FROM checked
+),
+accepted AS (
+  SELECT request_id, upper(city) AS city_key, parsed_date AS req_date, strftime(parsed_date, '%Y%m') AS month
+  FROM validated WHERE reason IS NULL
+),
+month_rows AS (
+  SELECT a.request_id, s.location, s.temp_date, s.act_temp, s.pred_temp
+  FROM accepted a JOIN serving s ON s.month = a.month AND contains(s.location, a.city_key)
+),
+day_rows AS (
+  SELECT a.request_id, s.location, s.temp_date, s.act_temp, s.pred_temp
+  FROM accepted a JOIN serving s ON s.temp_date = a.req_date AND contains(s.location, a.city_key)
+),
+month_docs AS (
+  SELECT request_id, to_json(list({'index': i, 'location': location, 'temp_date': strftime(temp_date, '%Y-%m-%d'),
+                                   'act_temp': act_temp, 'pred_temp': pred_temp} ORDER BY i)) AS doc
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY temp_date, location) - 1 AS i FROM month_rows)
+  GROUP BY request_id
+),
+day_docs AS (
+  SELECT request_id, to_json(list({'index': i, 'location': location, 'temp_date': strftime(temp_date, '%Y-%m-%d'),
+                                   'act_temp': act_temp, 'pred_temp': pred_temp} ORDER BY i)) AS doc
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY temp_date, location) - 1 AS i FROM day_rows)
+  GROUP BY request_id
+)
+"""
+)
+
+PARSED_PREDICTIONS_SQL = _SERVING_CHAIN + "SELECT * FROM cleaned"
+
+SERVED_PREDICTIONS_SQL = _SERVING_CHAIN + "SELECT * FROM serving"
+
+MERGED_FORECASTS_SQL = _SERVING_CHAIN + """
+SELECT location, temp_date, arg_max(act_temp, prio) AS act_temp, arg_max(pred_temp, prio) AS pred_temp,
+       arg_max(run, prio) AS source
+FROM (SELECT DISTINCT *, CASE run WHEN 'tuned' THEN 1 ELSE 0 END AS prio FROM cleaned)
+GROUP BY location, temp_date
+"""
+
+SERVED_PREDICTION_ERRORS_SQL = _SERVING_CHAIN + """
+SELECT location, temp_date, pow(pred_temp - act_temp, 2) AS se, abs(pred_temp - act_temp) AS ae,
+       CASE WHEN act_temp > -1 AND pred_temp > -1 THEN pow(ln(pred_temp + 1) - ln(act_temp + 1), 2) END AS sle
+FROM serving
+"""
+
+_RUN_METRICS = """
+, run_metrics AS (
+  SELECT run, sqrt(avg(pow(pred_temp - act_temp, 2))) AS rmse, avg(abs(pred_temp - act_temp)) AS mae,
+         sqrt(avg(pow(ln(pred_temp + 1) - ln(act_temp + 1), 2)) FILTER (WHERE act_temp > -1 AND pred_temp > -1)) AS rmsle,
+         count(*) AS n, count(*) FILTER (WHERE act_temp > -1 AND pred_temp > -1) AS n_log
+  FROM (SELECT DISTINCT * FROM cleaned) GROUP BY run
+)
+"""
+
+RUN_METRICS_SQL = _SERVING_CHAIN + _RUN_METRICS + "SELECT * FROM run_metrics"
+
+BETTER_RUN_SQL = _SERVING_CHAIN + _RUN_METRICS + """
+SELECT run, rmse, mae, rmsle FROM run_metrics
+ORDER BY rmse ASC NULLS LAST, mae ASC NULLS LAST, rmsle ASC NULLS LAST,
+         CASE run WHEN 'baseline' THEN 0 WHEN 'tuned' THEN 1 ELSE 2 END, run
+LIMIT 1
+"""
+
+ERROR_BY_LOCATION_SQL = _SERVING_CHAIN + """
+SELECT location, count(*) AS n, sqrt(avg(pow(pred_temp - act_temp, 2))) AS rmse,
+       avg(abs(pred_temp - act_temp)) AS mae, avg(pred_temp - act_temp) AS bias
+FROM serving GROUP BY location
+"""
+
+ERROR_BY_RUN_AND_MONTH_SQL = _SERVING_CHAIN + """
+SELECT run, strftime(temp_date, '%Y%m') AS month, count(*) AS n,
+       sqrt(avg(pow(pred_temp - act_temp, 2))) AS rmse, avg(abs(pred_temp - act_temp)) AS mae
+FROM (SELECT DISTINCT * FROM cleaned) GROUP BY 1, 2
+"""
+
+FIVE_WORST_DAYS_SQL = _SERVING_CHAIN + """
+SELECT location, temp_date, act_temp, pred_temp, abs_error, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, abs(pred_temp - act_temp) AS abs_error,
+         row_number() OVER (PARTITION BY location ORDER BY abs(pred_temp - act_temp) DESC, temp_date) AS rnk
+  FROM serving
+) WHERE rnk <= 5
+"""
+
+RUNS_SIDE_BY_SIDE_SQL = _SERVING_CHAIN + """
+SELECT t.location, t.temp_date, t.act_temp, b.pred_temp AS baseline_pred, t.pred_temp AS tuned_pred,
+       abs(t.pred_temp - t.act_temp) < abs(b.pred_temp - t.act_temp) AS tuned_better
+FROM (SELECT DISTINCT * FROM cleaned WHERE run = 'tuned') t
+JOIN (SELECT DISTINCT * FROM cleaned WHERE run = 'baseline') b
+  ON t.location = b.location AND t.temp_date = b.temp_date
+"""
+
+DAY_NUMBERED_SERIES_SQL = _SERVING_CHAIN + """
+SELECT location, temp_date, month,
+       CAST(row_number() OVER (PARTITION BY location, month ORDER BY temp_date) AS INTEGER) AS pos,
+       act_temp, pred_temp
+FROM serving
+"""
+
+CHART_TITLES_SQL = _SERVING_CHAIN + """
+SELECT location, temp_date, location || ' ' || strftime(temp_date, '%B') || ',' || strftime(temp_date, '%Y') AS title,
+       CAST(temp_date + INTERVAL 1 DAY AS DATE) AS forecast_date
+FROM serving
+"""
+
+REQUEST_KEYS_SQL = """
+SELECT request_id, upper(city) AS city_key, replace(date_text, '-', '') AS day_key,
+       left(replace(date_text, '-', ''), 6) AS month_key
+FROM forecast_requests
+"""
+
+REQUEST_VALIDATION_SQL = _SERVING_CHAIN + """
+SELECT request_id, reason IS NULL AS valid, reason, CASE WHEN reason IS NULL THEN parsed_date END AS req_date
+FROM validated
+"""
+
+MONTH_LOOKUP_SQL = _SERVING_CHAIN + "SELECT * FROM month_rows"
+
+DAY_LOOKUP_SQL = _SERVING_CHAIN + "SELECT * FROM day_rows"
+
+MONTH_JSON_SQL = _SERVING_CHAIN + """
+SELECT a.request_id, coalesce(m.doc, '[]') AS month_json FROM accepted a LEFT JOIN month_docs m USING (request_id)
+"""
+
+ANSWERS_SQL = _SERVING_CHAIN + """
+SELECT v.request_id, v.reason IS NULL AS valid, v.reason,
+       CASE WHEN v.reason IS NULL THEN coalesce(m.doc, '[]') END AS month_json,
+       CASE WHEN v.reason IS NULL THEN coalesce(d.doc, '[]') END AS day_json
+FROM validated v LEFT JOIN month_docs m USING (request_id) LEFT JOIN day_docs d USING (request_id)
+"""
+
+CITY_REQUESTS_PER_MONTH_SQL = r"""
+SELECT city, sub_month, count(*) AS n FROM (
+  SELECT nullif(upper(regexp_replace(regexp_replace(city, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '') AS city,
+         strftime(timezone('UTC', submitted_at), '%Y-%m') AS sub_month
+  FROM forecast_requests
+) WHERE city IS NOT NULL GROUP BY 1, 2
+"""
+
+REJECTIONS_BY_REASON_SQL = _SERVING_CHAIN + """
+SELECT reason, count(*) AS n FROM validated WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+REQUESTS_WITHOUT_DAY_SQL = _SERVING_CHAIN + """
+SELECT request_id, city_key, req_date FROM accepted WHERE request_id NOT IN (SELECT request_id FROM day_rows)
+"""

@@ -49,18 +49,3 @@ def read_prediction_text(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_name"),
         F.col("value").alias("line"),
     )
-
-
-def write_station_text(lines: DataFrame, path: str) -> None:
-    """Write ``file_name, line_no, line`` rows back as one text file per ``file_name``.
-
-    Used to land decoded files; lines are written in ``line_no`` order.
-    """
-    (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .text(path)
-    )
