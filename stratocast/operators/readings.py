@@ -45,13 +45,21 @@ def late_arrival_report(readings: DataFrame, late_hours: float = 6.0) -> DataFra
 
 
 def station_year_coverage(readings: DataFrame) -> DataFrame:
-    """Per station and year: rows, distinct times, first and last time, rows with temp."""
-    return readings.groupBy("station_id", F.year("obs_ts").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("obs_ts").alias("distinct_times"),
+    """Per station and year: rows, distinct times, first and last time, rows with temp.
+
+    Counted in two levels of ordinary aggregation (per station and time, then per
+    station and year) instead of a distinct aggregate, which Spark would plan by
+    duplicating every row before the shuffle.
+    """
+    per_time = readings.groupBy("station_id", "obs_ts").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("temp").alias("_temps")
+    )
+    return per_time.groupBy("station_id", F.year("obs_ts").alias("year")).agg(
+        F.sum("_rows").alias("n"),
+        F.count(F.lit(1)).alias("distinct_times"),
         F.min("obs_ts").alias("first_obs"),
         F.max("obs_ts").alias("last_obs"),
-        F.count("temp").alias("temp_rows"),
+        F.sum("_temps").alias("temp_rows"),
     )
 
 

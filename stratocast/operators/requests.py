@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratocast.functions import strip_space
-from stratocast.operators.sizing import broadcast_if_small
 
 FIRST_DAY = dt.date(2013, 1, 1)
 LAST_DAY = dt.date(2016, 3, 30)
@@ -38,14 +37,15 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(
+def request_checks(
     requests: DataFrame, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
 ) -> DataFrame:
-    """``valid``, the first failing ``reason`` and the parsed ``req_date`` of each request.
+    """Every request in one projection: ``request_id, valid, reason, req_date, city_key, month``.
 
     Checks in order: empty city, empty date, not a real ``yyyy-MM-dd`` date, year
     outside the served years, date after the last served day.  Both bounds are
-    accepted.
+    accepted.  ``city_key`` is the upper-cased city and ``month`` (``yyyyMM``) the
+    month of an accepted date.
     """
     city, text = F.col("city"), F.col("date_text")
     parsed = F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
@@ -60,21 +60,25 @@ def validate_requests(
         .when(parsed > F.lit(last_day), F.lit("after_cutoff"))
         .when(parsed < F.lit(first_day), F.lit("before_start"))
     )
+    req_date = F.when(reason.isNull(), parsed)
     return requests.select(
         "request_id",
         reason.isNull().alias("valid"),
         reason.alias("reason"),
-        F.when(reason.isNull(), parsed).alias("req_date"),
+        req_date.alias("req_date"),
+        F.upper(city).alias("city_key"),
+        F.date_format(req_date, "yyyyMM").alias("month"),
     )
 
 
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """``valid``, the first failing ``reason`` and the parsed ``req_date`` of each request."""
+    return request_checks(requests).select("request_id", "valid", "reason", "req_date")
+
+
 def valid_request_keys(requests: DataFrame) -> DataFrame:
     """Accepted requests with ``city_key``, ``req_date`` and ``month`` (``yyyyMM``)."""
-    checked = validate_requests(requests).where("valid")
-    keys = normalize_requests(requests).select("request_id", "city_key")
-    return checked.join(keys, "request_id").select(
-        "request_id", "city_key", "req_date", F.date_format("req_date", "yyyyMM").alias("month")
-    )
+    return request_checks(requests).where("valid").select("request_id", "city_key", "req_date", "month")
 
 
 def location_substrings(locations: DataFrame, max_length: int | None = None) -> DataFrame:
@@ -105,9 +109,15 @@ def matching_locations(keys: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
-def _served_months(serving: DataFrame, months: DataFrame) -> DataFrame:
-    """Serving rows of the requested months only (a semi join on the partition column)."""
-    return serving.join(broadcast_if_small(months.select("month").distinct()), "month", "left_semi")
+def _served_months(serving: DataFrame, keys: DataFrame) -> DataFrame:
+    """Serving rows of the requested months only.
+
+    Accepted dates lie in the served years, so there are at most a few dozen
+    distinct months; they are filtered on the partition column, which prunes the
+    table's files to those months.
+    """
+    months = sorted(r["month"] for r in keys.select("month").distinct().collect())
+    return serving.where(F.col("month").isin(months))
 
 
 def month_answers(keys: DataFrame, serving: DataFrame) -> DataFrame:
@@ -169,6 +179,11 @@ def _records_json(rows: F.Column) -> F.Column:
     return F.to_json(indexed)
 
 
+def _documents(answers: DataFrame, doc_key: list[str]) -> DataFrame:
+    record = F.struct("temp_date", "location", "act_temp", "pred_temp")
+    return answers.groupBy(*doc_key).agg(_records_json(F.collect_list(record)).alias("doc"))
+
+
 def json_documents(keys: DataFrame, serving: DataFrame, scope: str) -> DataFrame:
     """``request_id, doc``: a JSON document of each accepted request's month or day lookup.
 
@@ -180,23 +195,33 @@ def json_documents(keys: DataFrame, serving: DataFrame, scope: str) -> DataFrame
         doc_key, answers = ["city_key", "month"], month_answers(keys, serving)
     else:
         doc_key, answers = ["city_key", "req_date"], day_answers(keys, serving)
-    record = F.struct("temp_date", "location", "act_temp", "pred_temp")
-    built = answers.groupBy(*doc_key).agg(_records_json(F.collect_list(record)).alias("doc"))
+    built = _documents(answers, doc_key)
     return keys.select("request_id", *doc_key).join(built, doc_key, "left").select(
         "request_id", F.coalesce(F.col("doc"), F.lit("[]")).alias("doc")
     )
 
 
 def answer_requests(requests: DataFrame, serving: DataFrame) -> DataFrame:
-    """Validate every request, then attach month and day JSON documents to valid ones."""
-    checked = validate_requests(requests)
-    keys = valid_request_keys(requests)
-    month_docs = json_documents(keys, serving, "month").withColumnRenamed("doc", "month_json")
-    day_docs = json_documents(keys, serving, "day").withColumnRenamed("doc", "day_json")
-    return (
-        checked.join(month_docs, "request_id", "left")
-        .join(day_docs, "request_id", "left")
-        .select("request_id", "valid", "reason", "month_json", "day_json")
+    """Validate every request, then attach month and day JSON documents to valid ones.
+
+    Requests are checked in one projection; documents are built per distinct
+    (city, month) and (city, day) of the accepted requests and joined back on those
+    keys, so the requests are read once and never joined with themselves.
+    """
+    checked = request_checks(requests)
+    accepted = checked.where("valid")
+    month_docs = _documents(month_answers(accepted, serving), ["city_key", "month"])
+    day_docs = _documents(day_answers(accepted, serving), ["city_key", "req_date"])
+    answered = (
+        checked.join(month_docs.withColumnRenamed("doc", "_month_doc"), ["city_key", "month"], "left")
+        .join(day_docs.withColumnRenamed("doc", "_day_doc"), ["city_key", "req_date"], "left")
+    )
+    return answered.select(
+        "request_id",
+        "valid",
+        "reason",
+        F.when(F.col("valid"), F.coalesce(F.col("_month_doc"), F.lit("[]"))).alias("month_json"),
+        F.when(F.col("valid"), F.coalesce(F.col("_day_doc"), F.lit("[]"))).alias("day_json"),
     )
 
 
