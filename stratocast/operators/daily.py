@@ -110,3 +110,21 @@ def next_day_label(daily: DataFrame) -> DataFrame:
     return daily.select("location", "obs_date", "temp").join(
         nxt, ["location", "obs_date"], "left"
     )
+
+
+def daily_station_contributions(readings: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per location and UTC day: the stations that reported and how many readings each day had.
+
+    Audits merged daily series: ``n_stations`` and the sorted ``stations`` show which
+    station keys fed a location's day, ``n_readings`` counts their readings (repeats
+    included).  Readings are reduced per station and day before the directory join.
+    """
+    per_station = readings.groupBy("station_id", utc_date("obs_ts").alias("obs_date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    located = per_station.join(broadcast_if_small(chosen_locations(directory)), "station_id")
+    return located.groupBy("location", "obs_date").agg(
+        F.count(F.lit(1)).alias("n_stations"),
+        F.sum("n").alias("n_readings"),
+        F.array_sort(F.collect_list("station_id")).alias("stations"),
+    )

@@ -81,32 +81,35 @@ def valid_request_keys(requests: DataFrame) -> DataFrame:
     return request_checks(requests).where("valid").select("request_id", "city_key", "req_date", "month")
 
 
-def location_substrings(locations: DataFrame, max_length: int | None = None) -> DataFrame:
-    """Every distinct (substring, location) of the distinct locations.
+def location_substrings(locations: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every distinct (substring, location) of the distinct locations, for the given lengths.
 
-    A location of ``L`` characters has ``L (L + 1) / 2`` substrings; ``max_length``
-    keeps only substrings up to that length (the longest key looked up).
+    A location of ``L`` characters gives ``L - k + 1`` substrings of length ``k``;
+    only the lengths of the keys actually looked up are generated.
     """
     loc = locations.select("location").distinct().where(F.col("location").isNotNull())
     n = F.length("location")
-    starts = loc.select("location", F.explode(F.sequence(F.lit(1), n)).alias("s"))
-    top = n - F.col("s") + 1
-    if max_length is not None:
-        top = F.least(top, F.lit(max_length))
-    lens = starts.where(top >= 1).select(
-        "location", "s", F.explode(F.sequence(F.lit(1), top)).alias("k")
+    sized = loc.select("location", F.explode(F.array(*[F.lit(k) for k in lengths])).alias("k")).where(
+        F.col("k") <= n
     )
-    return lens.select(F.substring("location", F.col("s"), F.col("k")).alias("key"), "location").distinct()
+    starts = sized.select("location", "k", F.explode(F.sequence(F.lit(1), n - F.col("k") + 1)).alias("s"))
+    return starts.select(F.substring("location", F.col("s"), F.col("k")).alias("key"), "location").distinct()
 
 
 def matching_locations(keys: DataFrame, serving: DataFrame) -> DataFrame:
-    """``city_key, location`` for every distinct key and served location containing it."""
-    distinct_keys = keys.select("city_key").distinct()
-    longest = distinct_keys.agg(F.max(F.length("city_key"))).first()[0] or 0
-    subs = location_substrings(serving, max_length=max(int(longest), 1))
-    return distinct_keys.join(subs, distinct_keys["city_key"] == subs["key"]).select(
-        "city_key", "location"
+    """``city_key, location`` for every distinct key and served location containing it.
+
+    The distinct key lengths (at most the longest key) are collected; locations are
+    expanded into their substrings of those lengths and matched by equality.
+    """
+    distinct_keys = keys.select("city_key").distinct().where(F.col("city_key").isNotNull())
+    lengths = sorted(
+        r["k"] for r in distinct_keys.select(F.length("city_key").alias("k")).distinct().collect() if r["k"]
     )
+    if not lengths:
+        return distinct_keys.select("city_key", F.lit(None).cast("string").alias("location")).where(F.lit(False))
+    subs = location_substrings(serving, lengths)
+    return distinct_keys.join(subs, distinct_keys["city_key"] == subs["key"]).select("city_key", "location")
 
 
 def _served_months(serving: DataFrame, keys: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from stratocast import sources
 from stratocast.operators import model as M
 from stratocast.operators.daily import (
     daily_temperature_anomalies as _anomalies,
+    daily_station_contributions as _contributions,
     daily_temperature_extremes as _extremes,
     monthly_climatology as _climatology,
     next_day_label as _next_day_label,
@@ -223,6 +224,11 @@ def daily_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extremes(sources.readings(spark, data_dir), sources.station_directory(spark, data_dir))
 
 
+def daily_station_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations and readings behind each location's day."""
+    return _contributions(sources.readings(spark, data_dir), sources.station_directory(spark, data_dir))
+
+
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and dew point per location and calendar month."""
     return _climatology(TrainingData(spark, data_dir).daily)
@@ -665,3 +671,11 @@ NEXT_DAY_TEMPERATURE_SQL = _PREPARED_CHAIN + r"""
 SELECT d.location, d.obs_date, d.temp, n.temp AS next_day_temp
 FROM daily d LEFT JOIN daily n ON n.location = d.location AND n.obs_date = d.obs_date + INTERVAL 1 DAY
 """
+
+STATIONS_PER_LOCATION_DAY_SQL = _PREPARED_CHAIN + r"""
+SELECT location, obs_date, count(*) AS n_stations, sum(n) AS n_readings, list_sort(list(station_id)) AS stations
+FROM (
+  SELECT c.location, CAST(timezone('UTC', r.obs_ts) AS DATE) AS obs_date, r.station_id, count(*) AS n
+  FROM readings r JOIN chosen c ON r.station_id = c.station_id GROUP BY 1, 2, 3
+) GROUP BY 1, 2
+"""

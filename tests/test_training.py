@@ -21,6 +21,7 @@ CASES = [
     (T.category_vocabulary, T.CATEGORY_SLOTS_SQL),
     (T.assemble_examples, T.FEATURE_VECTOR_ENTRIES_SQL),
     (T.daily_temperature_extremes, T.DAILY_EXTREMES_SQL),
+    (T.daily_station_contributions, T.STATIONS_PER_LOCATION_DAY_SQL),
     (T.monthly_climatology, T.MONTHLY_CLIMATOLOGY_SQL),
     (T.daily_temperature_anomalies, T.DAILY_ANOMALIES_SQL),
     (T.rolling_week_temperature, T.TRAILING_WEEK_TEMPERATURE_SQL),
