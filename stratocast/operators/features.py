@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratocast.operators.readings import MEASUREMENTS
 from stratocast.operators.sequence import number_in_order
-from stratocast.operators.sizing import broadcast_if_small
+from stratocast.operators.sizing import BROADCAST_ROW_LIMIT
 
 CATEGORICAL = ["location", "obs_date", "sky"]
 FEATURE_ORDER = {"location": 0, "obs_date": 1, "sky": 2}
@@ -68,15 +68,18 @@ def example_vectors(daily: DataFrame, vocabulary: DataFrame, width: int) -> Data
 
     ``width`` is the number of vocabulary rows; the measurement slots are
     ``width .. width + 4``.  Categories missing from the vocabulary get no entry (an
-    all-zero block), and entries equal to 0 are left out.
+    all-zero block), and entries equal to 0 are left out.  The vocabulary is
+    broadcast for the slot lookups when ``width`` (its counted size) is within the
+    broadcast limit.
     """
+    small = width <= BROADCAST_ROW_LIMIT
     lookups = daily
     for f in CATEGORICAL:
         slots = vocabulary.where(F.col("feature") == f).select(
             F.col("value").alias(f"_v_{f}"), F.col("slot").alias(f"_slot_{f}")
         )
         lookups = lookups.join(
-            broadcast_if_small(slots), _category_value(f) == F.col(f"_v_{f}"), "left"
+            F.broadcast(slots) if small else slots, _category_value(f) == F.col(f"_v_{f}"), "left"
         )
     norm = F.sqrt(sum(F.pow(F.col(c), 2) for c in MEASUREMENTS))
     scaled = [

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratocast.operators.sizing import broadcast_if_small, cut_lineage
+from stratocast.operators.sizing import cut_lineage
 
 # Rows of one group handled by one window task before the group is split.
 CHUNK_ROWS = 2_000_000
@@ -163,8 +163,9 @@ def number_in_order(
 
     Rows are numbered within (group, prefix of the text) buckets, which sort like the
     text itself, then shifted by the row counts of the earlier buckets of the same
-    group (a table of one row per bucket).  Ties get distinct numbers in arbitrary
-    order.
+    group.  The offsets table has one row per bucket: at most the number of distinct
+    ``prefix_length``-character prefixes per group, so it is broadcast.  Ties get
+    distinct numbers in arbitrary order.
     """
     bucketed = df.withColumn("_bucket", order_prefix(order_col, prefix_length))
     local = bucketed.withColumn(
@@ -180,7 +181,7 @@ def number_in_order(
     offsets = counts.select(
         *group_cols, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    out = local.join(broadcast_if_small(offsets), [*group_cols, "_bucket"], "inner")
+    out = local.join(F.broadcast(offsets), [*group_cols, "_bucket"], "inner")
     return out.select(
         *df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(out_col)
     )
