@@ -24,14 +24,18 @@ from pyspark.sql import functions as F
 from stratocast.functions import metric_columns
 
 
-def _entry_flattener():
-    """A function flattening an Arrow batch of sparse vectors to (row, slot, value).
+def _batch_readers():
+    """Functions reading Arrow batches of sparse vectors: ``flatten`` and ``column``.
 
-    List columns are flattened through their Arrow offsets without copying row by
-    row.  Built inside a factory so that the functions shipped to executors carry it
-    by value and need nothing but NumPy and PyArrow there.
+    ``flatten`` turns the list columns into (row, slot, value) arrays through their
+    Arrow offsets, without copying row by row; ``column`` reads a plain column as a
+    NumPy array.  Built inside a factory so that the functions shipped to executors
+    carry them by value and need nothing but NumPy and PyArrow there.
     """
 
+    def column(batch, name: str) -> np.ndarray:
+        return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)
+
     def flatten(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         idx_col = batch.column(batch.schema.get_field_index("idx"))
         val_col = batch.column(batch.schema.get_field_index("val"))
@@ -44,11 +48,7 @@ def _entry_flattener():
         rows = np.repeat(np.arange(batch.num_rows), lens)
         return rows, idx, val.astype(np.float64, copy=False)
 
-    return flatten
-
-
-def _column(batch, name: str) -> np.ndarray:
-    return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)
+    return flatten, column
 
 
 # Largest total size of per-task gradient vectors sent straight to the driver; beyond
@@ -76,8 +76,7 @@ def gradient_sums(
     spark = examples.sparkSession
     k_count, width = weights.shape
     bc = spark.sparkContext.broadcast(weights)
-    flatten = _entry_flattener()
-    column = _column
+    flatten, column = _batch_readers()
     masks = [np.asarray(sorted(set(s)), dtype=np.int64) for s in subsets] if subsets else None
     tasks = examples.rdd.getNumPartitions()
     direct = tasks * k_count * width * 8 <= DIRECT_GRADIENT_BYTES
@@ -215,8 +214,7 @@ def score_many(examples: DataFrame, weights: np.ndarray, names: Sequence[str]) -
     spark = examples.sparkSession
     bc = spark.sparkContext.broadcast(weights)
     names = list(names)
-    flatten = _entry_flattener()
-    column = _column
+    flatten, column = _batch_readers()
 
     def apply(batches):
         w = bc.value
