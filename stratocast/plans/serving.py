@@ -9,6 +9,7 @@ from stratocast import sources
 from stratocast.operators import forecasts as FC
 from stratocast.operators import requests as RQ
 from stratocast.plans.common import output_folder
+from stratocast.sources.text_files import read_prediction_text
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,21 @@ def load_serving_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def load_serving_table_from_parts(spark: SparkSession, parts_path: str, out_dir: str) -> DataFrame:
+    """Load the serving table from landed prediction part files (``<run>/part-*``).
+
+    The same load as :func:`load_serving_table`, reading text files instead of the
+    ``prediction_parts`` table.
+    """
+    parts = read_prediction_text(spark, parts_path)
+    serving = FC.serving_rows(FC.clean_prediction_text(parts), "tuned")
+    write_serving_table(serving, f"{out_dir}/serving")
+    stored = read_serving_table(spark, f"{out_dir}/serving")
+    FC.export_lines(stored).write.mode("overwrite").text(f"{out_dir}/export")
+    FC.unparsed_prediction_lines(parts).write.mode("overwrite").parquet(f"{out_dir}/unparsed")
+    return stored
+
+
 def upsert_serving_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge baseline, then tuned rows, on location and day; tuned values win."""
     cleaned = _cleaned(spark, data_dir).distinct()

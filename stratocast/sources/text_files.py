@@ -49,3 +49,22 @@ def read_prediction_text(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_name"),
         F.col("value").alias("line"),
     )
+
+
+# Columns of the exported serving text: location, yyyyMMdd, actual, predicted.
+SERVING_EXPORT_SCHEMA = "location string, day_text string, act_temp double, pred_temp double"
+
+
+def read_serving_export(spark: SparkSession, path: str) -> DataFrame:
+    """The exported serving text as a typed table: ``location, temp_date, act_temp, pred_temp``.
+
+    Lines are ``location, yyyyMMdd, actual, predicted`` separated by a comma and a
+    space, without a header.
+    """
+    raw = spark.read.schema(SERVING_EXPORT_SCHEMA).option("sep", ", ").option("header", "false").csv(path)
+    return raw.select(
+        "location",
+        F.to_date("day_text", "yyyyMMdd").alias("temp_date"),
+        "act_temp",
+        "pred_temp",
+    )

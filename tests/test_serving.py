@@ -136,3 +136,33 @@ def test_calendar_rolls_over_months(spark):
     serving = FC.serving_rows(FC.clean_prediction_text(_parts(spark, [("tuned/p", "(u'A-B', u'20160229', 1.0, 2.0)")])))
     row = FC.forecast_calendar(serving).collect()[0]
     assert row["forecast_date"] == dt.date(2016, 3, 1) and row["title"] == "A B February,2016"
+
+
+def test_part_files_load_and_export_round_trip(spark, mid_dir, tmp_path):
+    from stratocast import sources
+    from stratocast.sources.text_files import read_serving_export
+
+    parts = sources.prediction_parts(spark, mid_dir).toPandas()
+    for name, rows in parts.groupby("file_name"):
+        target = tmp_path / "parts" / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(rows["line"]) + "\n")
+    out = str(tmp_path / "out")
+    stored = S.load_serving_table_from_parts(spark, str(tmp_path / "parts") + "/*/part-*", out)
+    expected = S.load_serving_table(spark, mid_dir, str(tmp_path / "table"))
+    cols = ["location", "temp_date", "act_temp", "pred_temp", "month"]
+    assert stored.select(cols).exceptAll(expected.select(cols)).count() == 0
+    assert stored.count() == expected.count()
+    back = read_serving_export(spark, out + "/export")
+    four = ["location", "temp_date", "act_temp", "pred_temp"]
+    assert back.exceptAll(stored.select(four)).count() == 0 and back.count() == stored.count()
+
+
+def test_export_keeps_negative_and_tiny_values(spark, tmp_path):
+    from stratocast.sources.text_files import read_serving_export
+
+    rows = [("tuned/p", "(u'A-B', u'20160101', -4.0, 2.5e-05)"), ("tuned/p", "(u'A-B', u'20160102', 0.0, -1e+16)")]
+    serving = FC.serving_rows(FC.clean_prediction_text(_parts(spark, rows)))
+    FC.export_lines(serving).write.text(str(tmp_path / "export"))
+    back = sorted((r["temp_date"], r["act_temp"], r["pred_temp"]) for r in read_serving_export(spark, str(tmp_path / "export")).collect())
+    assert back == [(dt.date(2016, 1, 1), -4.0, 2.5e-05), (dt.date(2016, 1, 2), 0.0, -1e16)]
