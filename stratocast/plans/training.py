@@ -624,18 +624,18 @@ FEATURE_VECTOR_ENTRIES_SQL = _PREPARED_CHAIN + r"""
   FROM daily
 ),
 entries AS (
-  SELECT e.location, e.obs_date, e.label, v.slot AS idx, 1.0 AS value
+  SELECT e.location, e.obs_date, e.label, v.slot AS idx, CAST(1.0 AS DOUBLE) AS value
   FROM ex e JOIN vocab v ON v.feature = 'location' AND v.value = e.location
   UNION ALL
-  SELECT e.location, e.obs_date, e.label, v.slot, 1.0
+  SELECT e.location, e.obs_date, e.label, v.slot, CAST(1.0 AS DOUBLE)
   FROM ex e JOIN vocab v ON v.feature = 'obs_date' AND v.value = strftime(e.obs_date, '%Y-%m-%d')
   UNION ALL
-  SELECT e.location, e.obs_date, e.label, v.slot, 1.0
+  SELECT e.location, e.obs_date, e.label, v.slot, CAST(1.0 AS DOUBLE)
   FROM ex e JOIN vocab v ON v.feature = 'sky' AND v.value = e.sky
   UNION ALL
   SELECT location, obs_date, label, s.n_all + k.k,
-         CASE WHEN norm > 0 THEN [wind_dir, wind_speed, pressure, temp, dew_point][k.k + 1] / norm
-              ELSE [wind_dir, wind_speed, pressure, temp, dew_point][k.k + 1] END
+         CAST(CASE WHEN norm > 0 THEN [wind_dir, wind_speed, pressure, temp, dew_point][k.k + 1] / norm
+              ELSE [wind_dir, wind_speed, pressure, temp, dew_point][k.k + 1] END AS DOUBLE)
   FROM ex CROSS JOIN sizes s CROSS JOIN (SELECT unnest(range(5)) AS k) k
 )
 SELECT location, obs_date, label, CAST(idx AS BIGINT) AS idx, value FROM entries WHERE value <> 0
@@ -679,3 +679,64 @@ FROM (
   FROM readings r JOIN chosen c ON r.station_id = c.station_id GROUP BY 1, 2, 3
 ) GROUP BY 1, 2
 """
+
+# Ten full-batch gradient steps of size 0.1 from zero weights, carried as a list
+# through a recursive query, with the same early stop; then the final weights.
+_BASELINE_DESCENT = (
+    FEATURE_VECTOR_ENTRIES_SQL.rsplit("SELECT location, obs_date, label, CAST(idx AS BIGINT)", 1)[0].replace(
+        "WITH dir AS (", "WITH RECURSIVE dir AS (", 1
+    )
+    + r"""
+, ent AS (SELECT location, obs_date, label, CAST(idx AS BIGINT) AS idx, value FROM entries WHERE value <> 0),
+vecs AS (
+  SELECT location, obs_date, any_value(label) AS label, list(idx ORDER BY idx) AS idxs,
+         list(value ORDER BY idx) AS vals
+  FROM ent GROUP BY location, obs_date
+),
+dims AS (SELECT n_all + 5 AS d, (SELECT count(*) FROM daily) AS n FROM sizes),
+gd(t, w, stop) AS (
+  SELECT 0, list_transform(range((SELECT d FROM dims)), lambda x: 0.0::DOUBLE), false
+  UNION ALL
+  SELECT s.t + 1, s.nw,
+         s.t + 1 >= 2
+         AND sqrt(list_sum(list_transform(range(len(s.nw)), lambda i: (s.nw[i + 1] - s.w[i + 1]) ** 2)))
+             < 0.001 * greatest(sqrt(list_sum(list_transform(s.nw, lambda x: x * x))), 1.0)
+  FROM (
+    SELECT cur.t, cur.w,
+           list(cur.w[k.j + 1] - 0.1 / sqrt(cur.t + 1) * coalesce(g.gs, 0.0) / (SELECT n FROM dims) ORDER BY k.j) AS nw
+    FROM gd cur
+    CROSS JOIN range((SELECT d FROM dims)) k(j)
+    LEFT JOIN (
+      SELECT e.idx, sum(e.value * r.res) AS gs
+      FROM ent e JOIN (
+        SELECT x.location, x.obs_date, sum(x.value * prev.w[x.idx + 1]) - any_value(x.label) AS res
+        FROM ent x CROSS JOIN gd prev
+        GROUP BY x.location, x.obs_date
+      ) r ON e.location = r.location AND e.obs_date = r.obs_date
+      GROUP BY e.idx
+    ) g ON g.idx = k.j
+    WHERE cur.t < 10 AND NOT cur.stop
+    GROUP BY cur.t, cur.w
+  ) s
+),
+final AS (SELECT w FROM gd ORDER BY t DESC LIMIT 1),
+scored AS (
+  SELECT v.location, v.obs_date, v.label AS actual,
+         list_sum(list_transform(range(len(v.idxs)), lambda i: v.vals[i + 1] * f.w[v.idxs[i + 1] + 1])) AS predicted
+  FROM vecs v CROSS JOIN final f
+)
+"""
+)
+
+BASELINE_WEIGHTS_SQL = _BASELINE_DESCENT + """
+SELECT CAST(r.i AS BIGINT) AS idx, f.w[r.i + 1] AS weight FROM range((SELECT d FROM dims)) r(i) CROSS JOIN final f
+"""
+
+BASELINE_PREDICTIONS_SQL = _BASELINE_DESCENT + "SELECT location, obs_date, actual, predicted FROM scored"
+
+BASELINE_METRICS_SQL = _BASELINE_DESCENT + """
+SELECT sqrt(avg(pow(predicted - actual, 2))) AS rmse, avg(abs(predicted - actual)) AS mae,
+       sqrt(avg(pow(ln(predicted + 1) - ln(actual + 1), 2)) FILTER (WHERE predicted > -1 AND actual > -1)) AS rmsle,
+       count(*) AS n, count(*) FILTER (WHERE predicted > -1 AND actual > -1) AS n_log
+FROM scored
+"""

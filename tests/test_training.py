@@ -26,6 +26,9 @@ CASES = [
     (T.daily_temperature_anomalies, T.DAILY_ANOMALIES_SQL),
     (T.rolling_week_temperature, T.TRAILING_WEEK_TEMPERATURE_SQL),
     (T.next_day_label, T.NEXT_DAY_TEMPERATURE_SQL),
+    (T.train_linear_gd, T.BASELINE_WEIGHTS_SQL),
+    (T.score_predictions, T.BASELINE_PREDICTIONS_SQL),
+    (T.baseline_metrics, T.BASELINE_METRICS_SQL),
 ]
 
 
