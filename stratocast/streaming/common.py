@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stratocast.session import use_utc
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -39,7 +41,11 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
-    """A parquet file stream over a landing folder; ``files_per_batch`` bounds a batch."""
+    """A parquet file stream over a landing folder; ``files_per_batch`` bounds a batch.
+
+    The session is pinned to UTC, as for batch reads, so days and hours are UTC ones.
+    """
+    use_utc(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
