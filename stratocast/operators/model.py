@@ -54,6 +54,19 @@ def _batch_readers():
 # Largest total size of per-task gradient vectors sent straight to the driver; beyond
 # it partial gradients are summed by a shuffle on the slot index.
 DIRECT_GRADIENT_BYTES = 32 << 20
+# Largest weight matrix broadcast in one pass; more candidates are split into groups.
+WEIGHT_BROADCAST_BYTES = 256 << 20
+
+
+def candidate_groups(k_count: int, width: int, limit: int = WEIGHT_BROADCAST_BYTES) -> list[list[int]]:
+    """Split candidates so that each group's weights (``group x width`` doubles) fit the limit."""
+    per_candidate = width * 8
+    if per_candidate > limit:
+        raise ValueError(
+            f"one weight vector of {width} slots exceeds the broadcast limit of {limit} bytes"
+        )
+    size = max(1, limit // per_candidate)
+    return [list(range(i, min(i + size, k_count))) for i in range(0, k_count, size)]
 
 
 def gradient_sums(
@@ -155,6 +168,8 @@ def gradient_descent(
     counts whose weights are kept: the snapshot for ``s`` is what a run limited to
     ``s`` iterations returns.  With ``subsets`` (see :func:`gradient_sums`) candidate
     ``k`` fits only the rows of its subset and ``n_examples[k]`` is their number.
+    The weights broadcast in one pass are checked against
+    :data:`WEIGHT_BROADCAST_BYTES`; wider models advance their candidates in groups.
     """
     k_count = len(steps)
     step_arr = np.asarray(steps, dtype=np.float64)
@@ -169,8 +184,12 @@ def gradient_descent(
         if not active.any():
             break
         live = np.flatnonzero(active)
-        live_subsets = [subsets[k] for k in live] if subsets else None
-        g = gradient_sums(examples, w[live], live_subsets) / counts[live][:, None]
+        g = np.zeros((len(live), width))
+        for group in candidate_groups(len(live), width):
+            ks = live[group]
+            group_subsets = [subsets[k] for k in ks] if subsets else None
+            g[group] = gradient_sums(examples, w[ks], group_subsets)
+        g /= counts[live][:, None]
         new = w[live] - (step_arr[live] / np.sqrt(t))[:, None] * g
         for pos, k in enumerate(live):
             diff = np.linalg.norm(new[pos] - w[k])

@@ -164,3 +164,19 @@ def test_tune_and_refit_matches_brute_force(spark, small_dir, small_design):
     np.testing.assert_allclose(merged["predicted"], merged["p"], rtol=1e-8, atol=1e-8)
     sweep = T.sweep_step(spark, small_dir).toPandas().sort_values("position")
     np.testing.assert_allclose(sweep["rmse"], [m[0][0] for m in by_step], rtol=1e-8)
+
+
+def test_candidate_groups_respect_the_broadcast_limit():
+    assert M.candidate_groups(12, 1000, limit=8000 * 5) == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10, 11]]
+    assert M.candidate_groups(3, 10) == [[0, 1, 2]]
+    with pytest.raises(ValueError):
+        M.candidate_groups(1, 100, limit=10)
+
+
+def test_grouped_candidates_match_one_pass(spark, small_design, monkeypatch):
+    data, _, _, _ = small_design
+    together = M.gradient_descent(data.examples, data.n_examples, data.width, [0.01, 0.1, 0.5], 3)
+    monkeypatch.setattr(M, "WEIGHT_BROADCAST_BYTES", data.width * 8)
+    monkeypatch.setattr(M.candidate_groups, "__defaults__", (data.width * 8,))
+    apart = M.gradient_descent(data.examples, data.n_examples, data.width, [0.01, 0.1, 0.5], 3)
+    np.testing.assert_allclose(together.weights, apart.weights, rtol=1e-12, atol=1e-12)
