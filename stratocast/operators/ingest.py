@@ -80,40 +80,56 @@ def ingest_rejects(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
-def parsed_observations(lines: DataFrame) -> DataFrame:
-    """Typed rows of the data lines that pass every check (no location, no label)."""
-    ok = check_lines(lines).where(F.col("reason").isNull())
+def checked_observations(lines: DataFrame) -> DataFrame:
+    """Every data line once, typed: ``file_name, line_no, station_id, obs_ts, sky,
+    measurements, reason``.
+
+    ``reason`` is NULL for lines that pass every check; typed values of failing lines
+    are whatever could be read and are not used.  One pass over the text serves both
+    the observations and the quarantine.
+    """
+    checked = check_lines(lines)
     sky = without_stars(F.get(F.col("f"), SKY_FIELD))
-    return ok.select(
+    return checked.select(
         "file_name",
         "line_no",
         key_from_file_name("file_name").alias("station_id"),
         "obs_ts",
         F.when(sky != "", sky).alias("sky"),
         *[star_field_to_double(F.get(F.col("f"), pos)).alias(name) for name, pos in NUMERIC_FIELDS.items()],
+        "reason",
     )
 
 
-def ingest_station_files(lines: DataFrame, directory: DataFrame) -> DataFrame:
-    """Labelled observations of stations with a location, one row per kept data line.
+def parsed_observations(lines: DataFrame) -> DataFrame:
+    """Typed rows of the data lines that pass every check (no location, no label)."""
+    return checked_observations(lines).where(F.col("reason").isNull()).drop("reason")
+
+
+def label_observations(parsed: DataFrame, directory: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Attach locations and label each kept line with the next kept line's temperature.
 
     The location comes from a broadcast station map; the label is the temperature of
-    the next kept line of the same file by time, then line number.
+    the next kept line of the same file by time, then line number.  ``files`` (one
+    row per line, with ``file_name``) is a cheaper frame to size files from.
     """
-    located = parsed_observations(lines).join(
-        broadcast_if_small(chosen_locations(directory)), "station_id"
-    )
+    located = parsed.join(broadcast_if_small(chosen_locations(directory)), "station_id")
     labelled = next_in_order(
         located,
         ["file_name"],
         ["obs_ts", "line_no"],
         ["temp"],
         ["label"],
-        sizes_from=lines.select("file_name"),
+        sizes_from=files,
     )
     return labelled.select(*OBSERVATION_COLUMNS)
 
 
+def ingest_station_files(lines: DataFrame, directory: DataFrame) -> DataFrame:
+    """Labelled observations of stations with a location, one row per kept data line."""
+    return label_observations(parsed_observations(lines), directory, lines.select("file_name"))
+
+
 def unmatched_station_files(lines: DataFrame, directory: DataFrame) -> DataFrame:
     """Files whose station key has no usable location, with their data line count."""
     per_file = lines.groupBy("file_name").agg(

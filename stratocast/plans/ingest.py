@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratocast import sources
 from stratocast.operators import ingest as IG
+from stratocast.operators.sizing import cut_lineage
 from stratocast.plans.common import output_folder
 
 
@@ -17,8 +19,15 @@ def run_ingest(lines: DataFrame, directory: DataFrame, out: str) -> DataFrame:
     ``<out>/unmatched_files``.
     """
     spark = lines.sparkSession
-    IG.ingest_station_files(lines, directory).write.mode("overwrite").parquet(f"{out}/observations")
-    IG.ingest_rejects(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # The text is tokenised and checked once; observations and quarantine read the result.
+    checked = cut_lineage(IG.checked_observations(lines))
+    kept = checked.where(F.col("reason").isNull()).drop("reason")
+    IG.label_observations(kept, directory, lines.select("file_name")).write.mode("overwrite").parquet(
+        f"{out}/observations"
+    )
+    checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine")
     IG.unmatched_station_files(lines, directory).write.mode("overwrite").parquet(f"{out}/unmatched_files")
     return spark.read.parquet(f"{out}/observations")
 

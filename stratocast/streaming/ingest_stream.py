@@ -8,6 +8,7 @@ complete within the batch.  Observations and rejected lines are written per batc
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,10 +52,12 @@ def run_ingest_stream(
     """Ingest every landed batch: observations and quarantined lines, per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
-        write_batch(IG.ingest_station_files(lines, directory), observations, batch_id)
-        write_batch(IG.ingest_rejects(lines), quarantine, batch_id)
-        lines.unpersist()
+        checked = IG.checked_observations(batch).persist()
+        kept = checked.where(F.col("reason").isNull()).drop("reason")
+        write_batch(IG.label_observations(kept, directory, batch.select("file_name")), observations, batch_id)
+        rejected = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+        write_batch(rejected, quarantine, batch_id)
+        checked.unpersist()
 
     return run_until_drained(stream, handle, checkpoint)
 
