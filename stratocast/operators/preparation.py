@@ -37,7 +37,7 @@ def next_observation_label(readings: DataFrame) -> DataFrame:
     columns = readings.columns
     distinct_rows = readings.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     with_year = distinct_rows.withColumn("_year", F.year("obs_ts"))
-    raw_groups = readings.select("station_id", F.year("obs_ts").alias("_year"))
+    raw_groups = readings.select("station_id", F.year("obs_ts").alias("_year"), "obs_ts")
     labelled = next_in_order(
         with_year,
         ["station_id", "_year"],

@@ -82,7 +82,7 @@ def observation_gaps(readings: DataFrame, gap_hours: float = 6.0) -> DataFrame:
     """Intervals longer than ``gap_hours`` between consecutive distinct times of a station."""
     times = readings.select("station_id", "obs_ts").distinct()
     paired = next_in_order(
-        times, ["station_id"], ["obs_ts"], ["obs_ts"], ["gap_end"], sizes_from=readings.select("station_id")
+        times, ["station_id"], ["obs_ts"], ["obs_ts"], ["gap_end"], sizes_from=readings.select("station_id", "obs_ts")
     )
     return (
         paired.select(
@@ -111,7 +111,7 @@ def hourly_asof_grid(deduplicated: DataFrame, raw: DataFrame | None = None) -> D
         ["obs_ts"],
         ["obs_ts"],
         ["next_ts"],
-        sizes_from=raw.select("station_id") if raw is not None else None,
+        sizes_from=raw.select("station_id", "obs_ts") if raw is not None else None,
     )
     floor_hour = F.date_trunc("hour", F.col("obs_ts"))
     first_hour = F.when(floor_hour == F.col("obs_ts"), floor_hour).otherwise(floor_hour + one_hour)

@@ -67,7 +67,8 @@ def chunk_groups(
 
     ``sizes_from`` may give a cheaper frame with the group columns whose group sizes
     bound those of ``df`` (for example the raw rows before copies are collapsed); it
-    is scanned instead of ``df`` to decide whether any group needs splitting.
+    is scanned instead of ``df`` to decide whether any group needs splitting, and,
+    when it also has ``order_col``, to place the cut points.
 
     Returns the chunked frame and the materialised cut points (one row per split
     group), or ``None`` when no group needed splitting.
@@ -90,8 +91,10 @@ def chunk_groups(
     stride = F.greatest(
         F.lit(1), F.floor(F.lit(pieces) / F.ceil(F.col("_n") / F.lit(chunk_rows)))
     ).cast("int")
+    source = counted if order_col in counted.columns else df
     quantiles = (
-        positioned.join(F.broadcast(hot.select(*group_cols)), list(group_cols), "left_semi")
+        source.withColumn(POS, _position(source, order_col))
+        .join(F.broadcast(hot.select(*group_cols)), list(group_cols), "left_semi")
         .groupBy(*group_cols)
         .agg(F.percentile_approx(POS, fractions, 10_000).alias("_q"))
         .join(F.broadcast(hot), list(group_cols))

@@ -50,3 +50,16 @@ def test_number_in_order_matches_row_number(spark):
     got = number_in_order(df, ["f"], "w", "i")
     exp = df.withColumn("i", (F.row_number().over(Window.partitionBy("f").orderBy("w")) - 1).cast("bigint"))
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_labels_stay_exact_when_stations_are_split(spark, small_dir, monkeypatch):
+    from stratocast import sources
+    from stratocast.operators import sequence
+    from stratocast.operators.preparation import next_observation_label
+
+    readings = sources.readings(spark, small_dir)
+    monkeypatch.setattr(sequence.next_in_order, "__defaults__", (300, None))
+    got = next_observation_label(readings).select("station_id", "obs_ts", "received_at", "temp", "label")
+    w = Window.partitionBy("station_id", F.year("obs_ts")).orderBy("obs_ts", "received_at")
+    exp = readings.select("station_id", "obs_ts", "received_at", "temp", F.lead("temp").over(w).alias("label"))
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
