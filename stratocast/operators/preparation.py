@@ -51,16 +51,21 @@ def next_observation_label(readings: DataFrame) -> DataFrame:
     return expanded.select(*columns, label.alias("label"))
 
 
-def sky_cover_counts(readings: DataFrame, directory: DataFrame) -> DataFrame:
+def sky_cover_counts(
+    readings: DataFrame, directory: DataFrame, locations: DataFrame | None = None
+) -> DataFrame:
     """Rows of located readings per normalized sky value, NULL included.
 
     Counts are taken per station first and only then joined to the directory, so
-    the join sees one row per station and sky value.
+    the join sees one row per station and sky value.  ``locations`` may pass a
+    station map already built by :func:`stratocast.operators.stations.station_map`.
     """
     per_station = readings.groupBy("station_id", normalized_sky("sky").alias("sky")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    located = per_station.join(broadcast_if_small(chosen_locations(directory)), "station_id")
+    if locations is None:
+        locations = broadcast_if_small(chosen_locations(directory))
+    located = per_station.join(locations, "station_id")
     return located.groupBy("sky").agg(F.sum("n").alias("n"))
 
 

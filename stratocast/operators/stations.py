@@ -48,24 +48,36 @@ def directory_conflicts(directory: DataFrame) -> DataFrame:
 
 
 def location_station_map(directory: DataFrame) -> DataFrame:
-    """Which station keys merge into each derived location."""
+    """Which station keys merge into each derived location.
+
+    The chosen map has one row per key, so plain counts and lists are distinct.
+    """
     return (
         chosen_locations(directory)
         .groupBy("location")
         .agg(
-            F.array_sort(F.collect_set("station_id")).alias("stations"),
-            F.count_distinct("station_id").alias("n_stations"),
+            F.array_sort(F.collect_list("station_id")).alias("stations"),
+            F.count(F.lit(1)).alias("n_stations"),
         )
     )
 
 
-def attach_location(readings: DataFrame, directory: DataFrame) -> DataFrame:
+def station_map(directory: DataFrame) -> DataFrame:
+    """``station_id, location`` of usable keys, broadcast-hinted when proven small."""
+    return broadcast_if_small(chosen_locations(directory))
+
+
+def attach_location(
+    readings: DataFrame, directory: DataFrame, locations: DataFrame | None = None
+) -> DataFrame:
     """Readings of stations with a usable location, plus that ``location``.
 
     The key-to-location map has one row per station, so it is broadcast when its size
-    is proven small and the readings are never shuffled for this join.
+    is proven small and the readings are never shuffled for this join.  ``locations``
+    may pass a map already built by :func:`station_map`.
     """
-    locations = broadcast_if_small(chosen_locations(directory))
+    if locations is None:
+        locations = station_map(directory)
     return readings.join(locations, on="station_id", how="inner").select(
         *readings.columns, "location"
     )

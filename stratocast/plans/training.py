@@ -42,7 +42,7 @@ from stratocast.operators.preparation import (
     sky_cover_mode as _sky_mode,
 )
 from stratocast.operators.sizing import broadcast_if_small, cut_lineage
-from stratocast.operators.stations import attach_location
+from stratocast.operators.stations import attach_location, station_map
 from stratocast.plans.common import output_folder
 
 BASELINE_ITERATIONS = 10
@@ -74,9 +74,13 @@ class TrainingData:
     def directory(self) -> DataFrame:
         return sources.station_directory(self.spark, self.data_dir)
 
+    @cached_property
+    def stations(self) -> DataFrame:
+        return station_map(self.directory)
+
     @cached_property
     def located(self) -> DataFrame:
-        return attach_location(self.readings, self.directory)
+        return attach_location(self.readings, self.directory, self.stations)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -84,7 +88,7 @@ class TrainingData:
 
     @cached_property
     def sky_counts(self) -> DataFrame:
-        return _sky_counts(self.readings, self.directory)
+        return _sky_counts(self.readings, self.directory, self.stations)
 
     @cached_property
     def sky_mode(self) -> DataFrame:
