@@ -24,12 +24,14 @@ def test_matches_reference_sql(spark, small_dir, duck_small, query, sql):
 
 
 def _line(ts="201601010000", temp="50", extra=""):
+    # A made-up decoded station line for the test: 33 fields, most of them missing.
     fields = ["111111", "00001", ts, "100", "10", "*", "*", "CLR"] + ["*"] * 13 + [temp, "40", "*", "*", "1000"]
     fields += ["*"] * (33 - len(fields))
     return " ".join(fields) + extra
 
 
 def test_line_checks_and_repairs(spark):
+    # Made-up station file lines for the test, with a header and deliberately broken lines.
     rows = [
         ("111111-00001-2016.out", 1, "STN WBN TIMESTAMP"),
         ("111111-00001-2016.out", 2, _line()),

@@ -52,6 +52,7 @@ def test_load_serving_table_matches_reference(spark, mid_dir, duck_mid):
 
 
 def _parts(spark, rows):
+    # Prediction lines passed in by the tests below are made up for the tests.
     return spark.createDataFrame(rows, "file_name string, line string")
 
 
