@@ -79,11 +79,11 @@ def sky_cover_mode(counts: DataFrame) -> DataFrame:
     )
 
 
-def drop_sparse_readings(labelled_located: DataFrame, min_present: int = 4) -> DataFrame:
-    """Keep rows with at least ``min_present`` of the nine model fields present.
+def prepare_readings(labelled_located: DataFrame, min_present: int = 4) -> DataFrame:
+    """Located, labelled readings with normalized sky and ``_kept``: whether the row
+    has at least ``min_present`` of the nine model fields present.
 
-    Input: located readings with ``label``.  Output columns: :data:`PREPARED_COLUMNS`
-    with the normalized sky.
+    Columns: :data:`PREPARED_COLUMNS` plus ``_kept``.
     """
     prepared = labelled_located.select(
         "station_id",
@@ -96,7 +96,16 @@ def drop_sparse_readings(labelled_located: DataFrame, min_present: int = 4) -> D
         "label",
     )
     present = sum(F.col(c).isNotNull().cast("int") for c in MODEL_FIELDS)
-    return prepared.where(present >= min_present)
+    return prepared.withColumn("_kept", present >= min_present)
+
+
+def drop_sparse_readings(labelled_located: DataFrame, min_present: int = 4) -> DataFrame:
+    """Keep rows with at least ``min_present`` of the nine model fields present.
+
+    Input: located readings with ``label``.  Output columns: :data:`PREPARED_COLUMNS`
+    with the normalized sky.
+    """
+    return prepare_readings(labelled_located, min_present).where("_kept").drop("_kept")
 
 
 def feature_means(kept: DataFrame) -> DataFrame:
@@ -137,31 +146,40 @@ def impute_missing_features(kept: DataFrame, fill: FillValues) -> DataFrame:
     return kept.select(*[filled.get(c, F.col(c)).alias(c) for c in PREPARED_COLUMNS])
 
 
-def daily_partials(kept: DataFrame) -> DataFrame:
-    """One pass over kept readings: per location and day, the sums that imputation needs.
+def sky_partials(prepared: DataFrame) -> DataFrame:
+    """One pass over prepared readings: sums per location, day, sky and ``_kept``.
 
     Imputing a NULL with a global mean ``m`` and averaging gives
     ``(sum of present values + m * missing) / rows``, so the daily table, the global
-    means and the vocabulary can all be derived from this small table without reading
-    the readings again.
-
-    The readings are first reduced per location, day and sky value with declarative
-    aggregates only (hash aggregation with map-side combining); the result, a few rows
-    per daily row, is then rolled up per location and day.
+    means and the vocabulary can all be derived from this small table, and so can
+    the sky-cover counts, which include the rows that are later dropped.  Only
+    declarative aggregates are used (hash aggregation with map-side combining).
     """
     per_measure = []
     for c in MEASUREMENTS:
         per_measure += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"nn_{c}")]
-    per_sky = kept.groupBy("location", "obs_date", "sky").agg(
+    return prepared.groupBy("location", "obs_date", "sky", "_kept").agg(
         F.count(F.lit(1)).alias("n_obs"),
         *per_measure,
         F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("label_sum"),
         F.min(F.struct("obs_ts", "station_id", "received_at")).alias("first_key"),
     )
+
+
+def sky_counts_from_partials(per_sky: DataFrame) -> DataFrame:
+    """Rows per normalized sky value, NULL included, before sparse rows are dropped."""
+    return per_sky.groupBy("sky").agg(F.sum("n_obs").alias("n"))
+
+
+def daily_partials(per_sky: DataFrame) -> DataFrame:
+    """Per location and day, the sums of kept rows that imputation needs.
+
+    Rolls :func:`sky_partials` (a few rows per daily row) up per location and day.
+    """
     rolled = []
     for c in MEASUREMENTS:
         rolled += [F.sum(f"sum_{c}").alias(f"sum_{c}"), F.sum(f"nn_{c}").alias(f"nn_{c}")]
-    return per_sky.groupBy("location", "obs_date").agg(
+    return per_sky.where("_kept").groupBy("location", "obs_date").agg(
         F.sum("n_obs").alias("n_obs"),
         *rolled,
         (F.sum("label_sum") / F.sum("n_obs")).alias("label"),

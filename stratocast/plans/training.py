@@ -32,14 +32,16 @@ from stratocast.operators.preparation import (
     FillValues,
     daily_from_partials,
     daily_partials,
-    drop_sparse_readings as _drop_sparse,
     feature_means as _feature_means,
     fill_values_from_partials,
     impute_missing_features as _impute,
     imputed_categories,
     next_observation_label as _label,
+    prepare_readings,
+    sky_counts_from_partials,
     sky_cover_counts as _sky_counts,
     sky_cover_mode as _sky_mode,
+    sky_partials,
 )
 from stratocast.operators.sizing import broadcast_if_small, cut_lineage
 from stratocast.operators.stations import attach_location, station_map
@@ -82,13 +84,22 @@ class TrainingData:
     def located(self) -> DataFrame:
         return attach_location(self.readings, self.directory, self.stations)
 
+    @cached_property
+    def prepared(self) -> DataFrame:
+        return prepare_readings(_label(self.located))
+
     @cached_property
     def kept(self) -> DataFrame:
-        return _drop_sparse(_label(self.located))
+        return self.prepared.where("_kept").drop("_kept")
+
+    @cached_property
+    def per_sky(self) -> DataFrame:
+        """The one pass over readings: sums per location, day, sky and kept flag."""
+        return cut_lineage(sky_partials(self.prepared))
 
     @cached_property
     def sky_counts(self) -> DataFrame:
-        return _sky_counts(self.readings, self.directory, self.stations)
+        return sky_counts_from_partials(self.per_sky)
 
     @cached_property
     def sky_mode(self) -> DataFrame:
@@ -96,7 +107,7 @@ class TrainingData:
 
     @cached_property
     def partials(self) -> DataFrame:
-        return cut_lineage(daily_partials(self.kept))
+        return cut_lineage(daily_partials(self.per_sky))
 
     @cached_property
     def fill(self) -> FillValues:
@@ -181,12 +192,12 @@ def next_observation_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sky_cover_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located readings per normalized sky value, missing included."""
-    return TrainingData(spark, data_dir).sky_counts
+    return _sky_counts(sources.readings(spark, data_dir), sources.station_directory(spark, data_dir))
 
 
 def sky_cover_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent sky value among located readings."""
-    return TrainingData(spark, data_dir).sky_mode
+    return _sky_mode(sky_cover_counts(spark, data_dir))
 
 
 def drop_sparse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
