@@ -3,8 +3,8 @@
 Readings are read once: located, labelled with the next observation, filtered for
 sparse rows and reduced to per-location-day partial sums.  Everything after that -
 global means, imputed daily rows, vocabulary, example vectors, the descent - works on
-the daily table, which is checkpointed so the many descent passes never replay the
-readings plan.
+small tables derived from one stored per-location-day-sky table; the example
+vectors are stored too, so the many descent passes never replay the readings plan.
 """
 
 from __future__ import annotations
@@ -107,7 +107,8 @@ class TrainingData:
 
     @cached_property
     def partials(self) -> DataFrame:
-        return cut_lineage(daily_partials(self.per_sky))
+        # A cheap roll-up of the stored per-sky table; not stored again.
+        return daily_partials(self.per_sky)
 
     @cached_property
     def fill(self) -> FillValues:
@@ -115,7 +116,7 @@ class TrainingData:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return cut_lineage(daily_from_partials(self.partials, self.fill))
+        return daily_from_partials(self.partials, self.fill)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
