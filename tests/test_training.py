@@ -180,3 +180,16 @@ def test_grouped_candidates_match_one_pass(spark, small_design, monkeypatch):
     monkeypatch.setattr(M.candidate_groups, "__defaults__", (data.width * 8,))
     apart = M.gradient_descent(data.examples, data.n_examples, data.width, [0.01, 0.1, 0.5], 3)
     np.testing.assert_allclose(together.weights, apart.weights, rtol=1e-12, atol=1e-12)
+
+
+def test_partial_sums_equal_rolling_up_imputed_rows(spark, small_dir):
+    from stratocast.operators.daily import daily_rollup as rollup_imputed_rows
+
+    direct = rollup_imputed_rows(T.impute_missing_features(spark, small_dir))
+    via_partials = T.daily_rollup(spark, small_dir)
+    cols = ["location", "obs_date", "sky", "n_obs"]
+    assert direct.select(cols).exceptAll(via_partials.select(cols)).count() == 0
+    pa = direct.toPandas().sort_values(["location", "obs_date"]).reset_index(drop=True)
+    pb = via_partials.toPandas().sort_values(["location", "obs_date"]).reset_index(drop=True)
+    for c in ("wind_dir", "wind_speed", "pressure", "temp", "dew_point", "label"):
+        np.testing.assert_allclose(pa[c], pb[c], rtol=1e-9, atol=1e-9)
