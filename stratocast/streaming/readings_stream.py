@@ -101,7 +101,11 @@ def hourly_aggregates(stream: DataFrame, late_hours: float = LATE_HOURS) -> Data
 
 
 def run_station_hourly(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep the hourly table current: each batch writes the windows it changed."""
+    """Keep the hourly table current: each batch writes the windows it changed.
+
+    The window state is partitioned by ``spark.sql.shuffle.partitions`` as set when
+    the query first starts; the checkpoint keeps that number across restarts.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
