@@ -270,12 +270,14 @@ def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFr
 def holdout_split(daily: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """``split`` = 'test' for a seeded ``fraction`` of rows, else 'train'.
 
-    The draw hashes the seed with the row's location and day, so it is the same for
-    every partitioning and every rerun.
+    The draw takes the first 32 bits of the MD5 of ``seed|location|yyyy-MM-dd`` as a
+    uniform number, so it depends only on the seed and the row's location and day:
+    the same for every partitioning and every rerun, and reproducible in SQL.
     """
-    scale = float(1 << 53)
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("location"), F.col("obs_date")), F.lit(1 << 53)) / scale
-    return daily.withColumn("split", F.when(u < fraction, F.lit("test")).otherwise(F.lit("train")))
+    text = F.concat_ws("|", F.lit(str(seed)), F.col("location"), F.date_format("obs_date", "yyyy-MM-dd"))
+    draw = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    test = draw.cast("double") < F.lit(fraction * 2.0**32)
+    return daily.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def best_candidate(metrics: DataFrame, position: str = "position") -> DataFrame:

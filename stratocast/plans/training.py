@@ -756,3 +756,14 @@ SELECT sqrt(avg(pow(predicted - actual, 2))) AS rmse, avg(abs(predicted - actual
        count(*) AS n, count(*) FILTER (WHERE predicted > -1 AND actual > -1) AS n_log
 FROM scored
 """
+
+HOLDOUT_SPLIT_SQL = _PREPARED_CHAIN + r"""
+, drawn AS (
+  SELECT location, obs_date,
+         ('0x' || substr(md5('42|' || location || '|' || strftime(obs_date, '%Y-%m-%d')), 1, 8))::UBIGINT AS draw
+  FROM daily
+)
+SELECT location, obs_date, CASE WHEN draw < 0.2 * 4294967296 THEN 'test' ELSE 'train' END AS split FROM drawn
+"""
+
+SPLIT_SIZES_SQL = "SELECT split, count(*) AS n FROM (" + HOLDOUT_SPLIT_SQL + ") GROUP BY split"

@@ -26,6 +26,8 @@ CASES = [
     (T.daily_temperature_anomalies, T.DAILY_ANOMALIES_SQL),
     (T.rolling_week_temperature, T.TRAILING_WEEK_TEMPERATURE_SQL),
     (T.next_day_label, T.NEXT_DAY_TEMPERATURE_SQL),
+    (T.holdout_split, T.HOLDOUT_SPLIT_SQL),
+    (T.split_sizes, T.SPLIT_SIZES_SQL),
     (T.train_linear_gd, T.BASELINE_WEIGHTS_SQL),
     (T.score_predictions, T.BASELINE_PREDICTIONS_SQL),
     (T.baseline_metrics, T.BASELINE_METRICS_SQL),
