@@ -696,20 +696,38 @@ FROM (
 ) GROUP BY 1, 2
 """
 
-# Ten full-batch gradient steps of size 0.1 from zero weights, carried as a list
-# through a recursive query, with the same early stop; then the final weights.
-_BASELINE_DESCENT = (
-    FEATURE_VECTOR_ENTRIES_SQL.rsplit("SELECT location, obs_date, label, CAST(idx AS BIGINT)", 1)[0].replace(
-        "WITH dir AS (", "WITH RECURSIVE dir AS (", 1
-    )
-    + r"""
-, ent AS (SELECT location, obs_date, label, CAST(idx AS BIGINT) AS idx, value FROM entries WHERE value <> 0),
+
+def _descent_sql(iterations: int, step: float, fit_rows: str) -> str:
+    """Recursive DuckDB SQL of the descent on the example rows satisfying ``fit_rows``.
+
+    Full-batch steps from zero weights, carried as a list, with the same early stop;
+    ``final`` holds the last weights, ``steps`` the number of steps taken and
+    ``scored`` every example's actual label and prediction with its ``split``.
+    """
+    entries = FEATURE_VECTOR_ENTRIES_SQL.rsplit("SELECT location, obs_date, label, CAST(idx AS BIGINT)", 1)[0]
+    return (
+        entries.replace("WITH dir AS (", "WITH RECURSIVE dir AS (", 1)
+        + r"""
+, drawn AS (
+  SELECT location, obs_date,
+         CASE WHEN ('0x' || substr(md5('42|' || location || '|' || strftime(obs_date, '%Y-%m-%d')), 1, 8))::UBIGINT
+                   < 0.2 * 4294967296 THEN 'test' ELSE 'train' END AS split
+  FROM daily
+),
+ent AS (
+  SELECT e.location, e.obs_date, e.label, CAST(e.idx AS BIGINT) AS idx, e.value, d.split
+  FROM entries e JOIN drawn d ON d.location = e.location AND d.obs_date = e.obs_date
+  WHERE e.value <> 0
+),
+fit AS (SELECT * FROM ent WHERE """
+        + fit_rows
+        + r"""),
 vecs AS (
-  SELECT location, obs_date, any_value(label) AS label, list(idx ORDER BY idx) AS idxs,
-         list(value ORDER BY idx) AS vals
+  SELECT location, obs_date, any_value(split) AS split, any_value(label) AS label,
+         list(idx ORDER BY idx) AS idxs, list(value ORDER BY idx) AS vals
   FROM ent GROUP BY location, obs_date
 ),
-dims AS (SELECT n_all + 5 AS d, (SELECT count(*) FROM daily) AS n FROM sizes),
+dims AS (SELECT n_all + 5 AS d, (SELECT count(DISTINCT (location, obs_date)) FROM fit) AS n FROM sizes),
 gd(t, w, stop) AS (
   SELECT 0, list_transform(range((SELECT d FROM dims)), lambda x: 0.0::DOUBLE), false
   UNION ALL
@@ -719,30 +737,38 @@ gd(t, w, stop) AS (
              < 0.001 * greatest(sqrt(list_sum(list_transform(s.nw, lambda x: x * x))), 1.0)
   FROM (
     SELECT cur.t, cur.w,
-           list(cur.w[k.j + 1] - 0.1 / sqrt(cur.t + 1) * coalesce(g.gs, 0.0) / (SELECT n FROM dims) ORDER BY k.j) AS nw
+           list(cur.w[k.j + 1] - """
+        + repr(float(step))
+        + r""" / sqrt(cur.t + 1) * coalesce(g.gs, 0.0) / (SELECT n FROM dims) ORDER BY k.j) AS nw
     FROM gd cur
     CROSS JOIN range((SELECT d FROM dims)) k(j)
     LEFT JOIN (
       SELECT e.idx, sum(e.value * r.res) AS gs
-      FROM ent e JOIN (
+      FROM fit e JOIN (
         SELECT x.location, x.obs_date, sum(x.value * prev.w[x.idx + 1]) - any_value(x.label) AS res
-        FROM ent x CROSS JOIN gd prev
+        FROM fit x CROSS JOIN gd prev
         GROUP BY x.location, x.obs_date
       ) r ON e.location = r.location AND e.obs_date = r.obs_date
       GROUP BY e.idx
     ) g ON g.idx = k.j
-    WHERE cur.t < 10 AND NOT cur.stop
+    WHERE cur.t < """
+        + str(int(iterations))
+        + r""" AND NOT cur.stop
     GROUP BY cur.t, cur.w
   ) s
 ),
 final AS (SELECT w FROM gd ORDER BY t DESC LIMIT 1),
+steps AS (SELECT max(t) AS taken FROM gd),
 scored AS (
-  SELECT v.location, v.obs_date, v.label AS actual,
+  SELECT v.location, v.obs_date, v.split, v.label AS actual,
          list_sum(list_transform(range(len(v.idxs)), lambda i: v.vals[i + 1] * f.w[v.idxs[i + 1] + 1])) AS predicted
   FROM vecs v CROSS JOIN final f
 )
 """
-)
+    )
+
+
+_BASELINE_DESCENT = _descent_sql(10, 0.1, "TRUE")
 
 BASELINE_WEIGHTS_SQL = _BASELINE_DESCENT + """
 SELECT CAST(r.i AS BIGINT) AS idx, f.w[r.i + 1] AS weight FROM range((SELECT d FROM dims)) r(i) CROSS JOIN final f
@@ -750,13 +776,25 @@ SELECT CAST(r.i AS BIGINT) AS idx, f.w[r.i + 1] AS weight FROM range((SELECT d F
 
 BASELINE_PREDICTIONS_SQL = _BASELINE_DESCENT + "SELECT location, obs_date, actual, predicted FROM scored"
 
-BASELINE_METRICS_SQL = _BASELINE_DESCENT + """
+_METRICS = """
 SELECT sqrt(avg(pow(predicted - actual, 2))) AS rmse, avg(abs(predicted - actual)) AS mae,
        sqrt(avg(pow(ln(predicted + 1) - ln(actual + 1), 2)) FILTER (WHERE predicted > -1 AND actual > -1)) AS rmsle,
        count(*) AS n, count(*) FILTER (WHERE predicted > -1 AND actual > -1) AS n_log
-FROM scored
 """
 
+BASELINE_METRICS_SQL = _BASELINE_DESCENT + _METRICS + "FROM scored"
+
+HOLDOUT_EVALUATION_SQL = (
+    _descent_sql(10, 0.1, "split = 'train'")
+    + """
+SELECT 10 AS iterations, 0.1 AS step, CAST((SELECT taken FROM steps) AS INTEGER) AS steps_taken, m.*,
+       (SELECT count(*) FROM vecs WHERE split = 'train') AS n_train
+FROM ("""
+    + _METRICS
+    + """ FROM scored WHERE split = 'test') m
+"""
+)
+
 HOLDOUT_SPLIT_SQL = _PREPARED_CHAIN + r"""
 , drawn AS (
   SELECT location, obs_date,

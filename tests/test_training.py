@@ -28,6 +28,7 @@ CASES = [
     (T.next_day_label, T.NEXT_DAY_TEMPERATURE_SQL),
     (T.holdout_split, T.HOLDOUT_SPLIT_SQL),
     (T.split_sizes, T.SPLIT_SIZES_SQL),
+    (T.evaluate_holdout, T.HOLDOUT_EVALUATION_SQL),
     (T.train_linear_gd, T.BASELINE_WEIGHTS_SQL),
     (T.score_predictions, T.BASELINE_PREDICTIONS_SQL),
     (T.baseline_metrics, T.BASELINE_METRICS_SQL),
