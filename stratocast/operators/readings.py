@@ -63,6 +63,25 @@ def station_year_coverage(readings: DataFrame) -> DataFrame:
     )
 
 
+def station_year_observation_rate(readings: DataFrame) -> DataFrame:
+    """Per station and year: distinct observation times per hour of the active period.
+
+    ``active_hours`` spans the first to the last observation of the year;
+    ``per_hour`` is NULL when the station reported at a single instant.  A change
+    of ``per_hour`` between years shows a station whose reporting rate changed.
+    Built on :func:`station_year_coverage`'s two-level counts.
+    """
+    coverage = station_year_coverage(readings)
+    hours = hours_between("first_obs", "last_obs")
+    return coverage.select(
+        "station_id",
+        "year",
+        "distinct_times",
+        hours.alias("active_hours"),
+        F.when(hours > 0, F.col("distinct_times") / hours).alias("per_hour"),
+    )
+
+
 def missing_value_profile(readings: DataFrame) -> DataFrame:
     """Per station: rows, missing count of each field, rows missing everything."""
     sky_missing = F.coalesce(strip_space("sky") == "", F.lit(True))

@@ -24,6 +24,11 @@ def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.station_year_coverage(sources.readings(spark, data_dir))
 
 
+def station_year_observation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct observation times per active hour, per station and year."""
+    return R.station_year_observation_rate(sources.readings(spark, data_dir))
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-field counts per station."""
     return R.missing_value_profile(sources.readings(spark, data_dir))
@@ -204,3 +209,13 @@ SELECT c.location, CAST(timezone('UTC', r.obs_ts) AS DATE) AS obs_date, count(*)
        avg(r.temp) AS mean_temp
 FROM readings r JOIN chosen c ON r.station_id = c.station_id GROUP BY 1, 2
 """
+
+OBSERVATION_RATE_SQL = _READINGS_UTC + r"""
+SELECT station_id, year, distinct_times, active_hours,
+       CASE WHEN active_hours > 0 THEN distinct_times / active_hours END AS per_hour
+FROM (
+  SELECT station_id, CAST(year(obs_utc) AS INTEGER) AS year, count(DISTINCT obs_ts) AS distinct_times,
+         (epoch_us(max(obs_ts)) - epoch_us(min(obs_ts))) / 3600000000.0 AS active_hours
+  FROM r GROUP BY 1, 2
+)
+"""

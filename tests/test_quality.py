@@ -11,6 +11,7 @@ CASES = [
     (Q.deduplicate_readings, Q.LATEST_READING_PER_STATION_AND_TIME_SQL),
     (Q.late_arrival_report, Q.LATE_READINGS_PER_STATION_DAY_SQL),
     (Q.station_year_coverage, Q.READINGS_PER_STATION_YEAR_SQL),
+    (Q.station_year_observation_rate, Q.OBSERVATION_RATE_SQL),
     (Q.missing_value_profile, Q.MISSING_FIELDS_PER_STATION_SQL),
     (Q.observation_gaps, Q.SILENCES_OVER_SIX_HOURS_SQL),
     (Q.hourly_asof_grid, Q.LATEST_READING_AT_EACH_HOUR_SQL),
