@@ -32,7 +32,7 @@ CALIBRATION_TEXTS = 4_000
 UNKNOWN = "und"
 
 _BOUNDARY = 1
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 21
 
 
 class CharacterModel(NamedTuple):

@@ -90,7 +90,7 @@ class WordReader:
     def __init__(self, table: np.ndarray, seed: int = 0):
         self.table = table
         self.values = _byte_values(_SEEDS[seed])
-        self.word_base, self.window_base = _WORD_BASES[seed], _WINDOW_BASES[seed]
+        self.word_base = _WORD_BASES[seed]
         self.powers: dict[int, np.ndarray] = {}
 
     def _powers(self, base: int, n: int) -> np.ndarray:
@@ -123,8 +123,11 @@ class WordReader:
         hashes = self._range_hashes(self.values[mapped], start, stop, self.word_base)
         return Words(start, stop, hashes, np.searchsorted(start, offsets))
 
-    def windows(self, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """(index of the first word, hash) of every window of ``length`` words of one text."""
+    def windows(self, words: Words, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """(index of the first word, hash) of every window of ``length`` words of one text.
+
+        ``seed`` picks one of two independent hashes of the words' hashes.
+        """
         at = np.arange(len(words.hash))
         at = at[np.repeat(words.first[1:], np.diff(words.first)) - at >= length]
-        return at, self._range_hashes(words.hash, at, at + length, self.window_base)
+        return at, self._range_hashes(words.hash, at, at + length, _WINDOW_BASES[seed])
