@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratocast.llm.copies import later_copies, without_ids
 from stratocast.llm.key_filter import key_bitmap, maybe_among, split_by_keys
 from stratocast.llm.words import WordReader, chunks, white_space_separated
 from stratocast.operators.sizing import cut_lineage
@@ -35,13 +36,6 @@ def cover_for(length: int) -> tuple[np.ndarray, int]:
     return mask, length - period + 1
 
 
-def later_copies(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Ids of the documents whose whole text another document with a smaller id has."""
-    whole = documents.select(F.col(key).alias("id"), F.sha2(text, 256).alias("digest")).where("id is not null and digest is not null")
-    first = whole.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return whole.join(cut_lineage(first), "digest").where("id > first").select("id").distinct()
-
-
 def shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     """Hashes of the anchors that several documents hold; ``texts`` has id and text."""
 
@@ -108,9 +102,8 @@ def repeated_windows(documents: DataFrame, length: int = PASSAGE_WORDS, key: str
     earlier; rows that share an id count as one document, and rows without id take no part.
     """
     texts = documents.select(documents[key].alias("id"), documents[text].alias("text")).where("id is not null and text is not null")
-    later = cut_lineage(later_copies(texts, "id", "text"))
-    surely_first, others = split_by_keys(texts, later, "id")
-    distinct = surely_first.unionByName(others.join(later, "id", "left_anti").select("id", "text"))
+    later = cut_lineage(later_copies(texts))
+    distinct = without_ids(texts, later)
     anchors = key_bitmap(shared_anchors(distinct, length), "anchor")
     windows = cut_lineage(windows_around(distinct, anchors, length))
     first = windows.groupBy("key", "more").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")

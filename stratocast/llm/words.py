@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled alone and whole.
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 
 _SEEDS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _WORD_BASES = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1D)
