@@ -12,22 +12,24 @@ import heapq
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-SAMPLES = 2
+from stratocast.llm.words import mix
 
-#: Lattice edges that a task keeps for words it has seen, 24 bytes each.
-KEPT_EDGES = 3_000_000
+SAMPLES = 2
 
 _WORD = re.compile("▁*[^▁]+|▁+")
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 1_024
+_SLOTS = 1 << 20
 
 
 class Pieces:
@@ -58,11 +60,37 @@ class Pieces:
                     raise ValueError(f"pieces must not reach over a word's start: {piece!r}")
                 self.log_probability[piece] = i, float(score[i])
                 written.append(piece.replace("▁", " ").encode())
-        self.longest = max(map(len, self.log_probability))
+        self._grow_tree()
         self.size = np.array([len(x) for x in written])
         self.offset = np.cumsum(self.size) - self.size
         self.data = np.frombuffer(b"".join(written), np.uint8)
 
+    def _grow_tree(self) -> None:
+        """The pieces' beginnings as nodes; a step is looked up by node and next character."""
+        node = {"": 0}
+        for piece in self.log_probability:
+            for n in range(1, len(piece) + 1):
+                node.setdefault(piece[:n], len(node))
+        steps = sorted((node[x[:-1]] << 21 | ord(x[-1]), i) for x, i in node.items() if x)
+        self.step, self.next = (np.array(x, np.int64) for x in zip(*steps))
+        self.slot = np.full(_SLOTS, -1, np.int64)
+        self.slot[self._slots(self.step)] = np.arange(len(self.step))
+        found = [self.log_probability.get(x, (-1, 0.0)) for x in node]
+        self.node_piece, self.node_score = np.array([i for i, _ in found]), np.array([p for _, p in found])
+
+    @staticmethod
+    def _slots(key: np.ndarray) -> np.ndarray:
+        return ((key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+
+    def follow(self, key: np.ndarray) -> np.ndarray:
+        """Nodes that steps lead to, or -1; a slot taken by another step asks for a search."""
+        place = self.slot[self._slots(key)]
+        right = (place >= 0) & (self.step[place] == key)
+        other = np.flatnonzero((place >= 0) & ~right)
+        searched = np.minimum(np.searchsorted(self.step, key[other]), len(self.step) - 1)
+        place[other], right[other] = searched, self.step[searched] == key[other]
+        return np.where(right, self.next[place], -1)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids spell, without the space that encoding puts in front."""
         size = self.size[ids]
@@ -70,107 +98,164 @@ class Pieces:
         return self.data[at].tobytes().decode(errors="replace").removeprefix(" ")
 
 
-class WordLattices:
-    """Lattices of distinct words as one table of edges, sorted by state and probability.
+class Lattices(NamedTuple):
+    """Lattices of distinct words. Each character is a state; the last state is every word's end.
 
-    The state of a character is a number; drawing an edge is one binary search for the
-    state plus a uniform number. ``target`` is -1 at a word's end.
+    The edges of state ``s`` are ``first[s]`` up to ``first[s + 1]``, longest piece first,
+    with their probabilities from there to the word's end. ``word`` is each word's state.
     """
 
-    def __init__(self, pieces: Pieces):
-        self.pieces = pieces
-        self.clear()
-
-    def clear(self) -> None:
-        self.start: dict[str, int] = {}
-        self.states = 0
-        self.bound, self.log_share, self.target, self.piece = array("d"), array("d"), array("q"), array("q")
-
-    def add(self, word: str) -> int:
-        """The first state of a word's lattice, which is built if it is new."""
-        known, first, n = self.pieces.log_probability, self.states, len(word)
-        rest = [0.0] * (n + 1)
-        edges: list[list[tuple[int, int, float]]] = [[] for _ in range(n)]
-        for i in range(n - 1, -1, -1):
-            own = edges[i]
-            for j in range(i + 1, min(n, i + self.pieces.longest) + 1):
-                if found := known.get(word[i:j]):
-                    own.append((j, found[0], found[1] + rest[j]))
-            if word[i] not in known:
-                own.append((i + 1, -ord(word[i]) - 1, self.pieces.lowest + rest[i + 1]))
-            most = max(e[2] for e in own)
-            rest[i] = most + math.log(sum(math.exp(e[2] - most) for e in own))
-        for i, own in enumerate(edges):
-            total = 0.0
-            for k, (j, piece, mass) in enumerate(own, 1):
-                total += math.exp(mass - rest[i])
-                self.bound.append(first + i + (min(total, 1.0) if k < len(own) else 1.0))
-                self.log_share.append(mass - rest[i])
-                self.target.append(first + j if j < n else -1)
-                self.piece.append(piece)
-        self.states += n
-        self.start[word] = first
-        return first
-
-    def of(self, text: str) -> np.ndarray:
-        """First states of the words of a normalised text."""
-        start = self.start
-        words = _WORD.findall(text)
-        return np.fromiter((start[w] if w in start else self.add(w) for w in words), np.int64, len(words))
-
-
-def _walk(tables: tuple, state: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Draw a path through each lattice from the given states; the edges in order."""
-    bound, _, target, _ = tables
-    word, rows, edges = np.arange(len(state)), [], []
+    word: np.ndarray
+    first: np.ndarray
+    share: np.ndarray
+    log_share: np.ndarray
+    target: np.ndarray
+    piece: np.ndarray
+
+
+def build_lattices(words: list[str], pieces: Pieces) -> Lattices:
+    """All segmentations of each word; characters without a piece become bytes.
+
+    States are numbered by their distance from the end of their word, so that the mass
+    behind a state is summed up for all words at once.
+    """
+    sizes = np.array([len(w) for w in words], np.int64)
+    points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    begin = np.cumsum(sizes) - sizes
+    left = np.repeat(begin + sizes, sizes) - np.arange(len(points))
+    order = np.argsort(left.astype(np.uint16) if len(left) and left.max() < 1 << 16 else left, kind="stable")
+    state = np.empty(len(points) + 1, np.int64)
+    state[order] = np.arange(len(points))
+    at, node, edges = np.arange(len(points)), np.zeros(len(points), np.int64), []
+    for n in range(1, len(points) + 1):
+        fits = left[at] >= n
+        at, node = at[fits], node[fits]
+        node = pieces.follow(node << 21 | points[at + n - 1])
+        if n == 1:
+            other = at[(node < 0) | (pieces.node_piece[node] < 0)]
+            edges.append((1, other, -points[other] - 1, np.full(len(other), pieces.lowest)))
+        at, node = at[node >= 0], node[node >= 0]
+        if not len(at):
+            break
+        whole = pieces.node_piece[node] >= 0
+        edges.append((n, at[whole], pieces.node_piece[node[whole]], pieces.node_score[node[whole]]))
+    count = np.zeros(len(points) + 2, np.int64)
+    for _, source, _, _ in edges:
+        count[state[source] + 1] += 1
+    first = np.cumsum(count)
+    target, piece, mass = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64), np.empty(first[-1])
+    filled = first[:-1].copy()
+    for n, source, own_piece, score in reversed(edges):
+        own = state[source]
+        edge = filled[own]
+        filled[own] += 1
+        target[edge] = np.where(left[source] == n, len(points), state[np.minimum(source + n, len(points) - 1)])
+        piece[edge], mass[edge] = own_piece, score
+    rest, low = np.zeros(len(points) + 1), 0
+    for high in np.cumsum(np.bincount(left)[1:]).tolist():
+        own = slice(first[low], first[high])
+        mass[own] += rest[target[own]]
+        rest[low:high] = np.logaddexp.reduceat(mass[own], first[low:high] - first[low])
+        low = high
+    log_share = np.minimum(mass - np.repeat(rest, np.diff(first)), 0)
+    return Lattices(state[begin], first, np.exp(log_share), log_share, target, piece)
+
+
+def _uniform(seed: np.ndarray) -> np.ndarray:
+    """A number between 0 and 1 for each 64-bit seed."""
+    return ((mix(seed) >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53
+
+
+def _walk(lattices: Lattices, state: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Draw a path to the end of each word from the given states; (word, edge) in order."""
+    end = len(lattices.first) - 2
+    total = len(state)
+    word, rows, edges = np.arange(total), [], []
     while len(state):
-        edge = np.searchsorted(bound, state + random.random(len(state)), "right")
+        edge, last = lattices.first[state], lattices.first[state + 1] - 1
+        seed = seed + np.uint64(0x9E3779B97F4A7C15)
+        over = _uniform(seed) - lattices.share[edge]
+        more = np.flatnonzero((over >= 0) & (edge < last))
+        while len(more):
+            edge[more] += 1
+            over[more] -= lattices.share[edge[more]]
+            more = more[(over[more] >= 0) & (edge[more] < last[more])]
         rows.append(word)
         edges.append(edge)
-        state = target[edge]
-        word, state = word[state >= 0], state[state >= 0]
-    return np.concatenate(edges)[np.argsort(np.concatenate(rows), kind="stable")] if edges else np.zeros(0, np.int64)
+        state = lattices.target[edge]
+        inner = state < end
+        word, state, seed = word[inner], state[inner], seed[inner]
+    size = np.bincount(np.concatenate(rows), minlength=total) if rows else np.zeros(0, np.int64)
+    path, first = np.empty(size.sum(), np.int64), np.cumsum(size) - size
+    for turn, (word, edge) in enumerate(zip(rows, edges)):
+        path[first[word] + turn] = edge
+    return np.repeat(np.arange(total), size), path
+
+
+class _Part(NamedTuple):
+    """Segmentations that start with fixed edges and don't go on with the barred ones."""
+
+    best: float
+    number: int
+    prefix: np.ndarray
+    word: int
+    barred: tuple[int, ...]
 
 
-def draw(tables: tuple, start: np.ndarray, samples: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``samples`` distinct paths as (edges, log-probability, log-probability of inclusion).
+def draw(lattices: Lattices, texts: list[np.ndarray], samples: int, seeds: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
+    """Up to ``samples`` distinct (edges, log-probability, log-probability of inclusion) for each text.
 
-    Parts of the lattice wait in a heap under their best perturbed value. A part is a
-    prefix of edges that are fixed, and the edges barred right after it.
+    A text is given by its words' states. Parts of its lattice wait in a heap under minus
+    their best perturbed log-probability; the paths of one turn are walked for all texts
+    together. Parts with less than about 1e-12 of the mass around them are left out.
     """
-    bound, log_share, target, _ = tables
-    gumbel = lambda n: -np.log(random.standard_exponential(n))
-    parts = [(-float(gumbel(1)[0]), 0, np.zeros(0, np.int64), 0, ())]
-    found, made = [], 1
-    while parts and len(found) < samples:
-        best, _, prefix, word, barred = heapq.heappop(parts)
-        if barred:
-            state = int(np.ceil(bound[barred[0]])) - 1
-            low, high = np.searchsorted(bound, [state, state + 1], "right")
-            share = np.exp(log_share[low:high])
-            share[np.array(barred) - low] = 0
-            edge = low + min(int(np.searchsorted(np.cumsum(share), random.random() * share.sum(), "right")), int(np.flatnonzero(share)[-1]))
-            rest = start[word + 1 :] if target[edge] < 0 else np.concatenate([[target[edge]], start[word + 1 :]])
-            path = np.concatenate([prefix, [edge], _walk(tables, rest, random)])
-        else:
-            path = _walk(tables, start, random)
-        share = log_share[path]
-        before = np.cumsum(share) - share
-        found.append((path, float(share.sum())))
-        left = -np.expm1(np.minimum(share, 0))
-        own = len(prefix)
-        if barred:
-            left[own] -= np.exp(log_share[list(barred)]).sum()
-        open_ = own + np.flatnonzero(left[own:] > 1e-12)
-        value = -np.logaddexp(best, -(before[open_] + np.log(left[open_]) + gumbel(len(open_))))
-        word_of = np.cumsum(target[path] < 0) - (target[path] < 0)
-        for k in np.argsort(-value)[: samples - len(found) + 1]:
-            at = int(open_[k])
-            heapq.heappush(parts, (-float(value[k]), made, path[:at], int(word_of[at]), (int(path[at]), *(barred if at == own else ()))))
-            made += 1
-    limit = -parts[0][0] if parts else -math.inf
-    inclusion = [0.0 if limit == -math.inf else (p - limit if p - limit < -30 else math.log(-math.expm1(-math.exp(min(p - limit, 50))))) for _, p in found]
-    return [(path, p, q) for (path, p), q in zip(found, inclusion)]
+    log_share, end = lattices.log_share, len(lattices.first) - 2
+    spread = lambda seed, turn, n=1: mix(np.full(n, seed, np.uint64) + np.uint64(turn)) + np.arange(n, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
+    gumbel = lambda seed: -np.log(-np.log(_uniform(seed)))
+    parts = [[_Part(-float(gumbel(spread(seed, 0))[0]), 0, np.zeros(0, np.int64), 0, ())] for seed in seeds]
+    found: list[list[tuple[np.ndarray, float]]] = [[] for _ in texts]
+    for turn in range(samples):
+        open_texts, rest, rest_seeds = [i for i, p in enumerate(parts) if p], [], []
+        popped, fixed = [heapq.heappop(parts[i]) for i in open_texts], []
+        for i, part in zip(open_texts, popped):
+            words, prefix = texts[i][part.word :], part.prefix
+            if part.barred:
+                state = int(np.searchsorted(lattices.first, part.barred[0], "right")) - 1
+                low, high = lattices.first[state : state + 2]
+                share = lattices.share[low:high].copy()
+                share[np.array(part.barred) - low] = 0
+                total = np.cumsum(share)
+                edge = low + int(np.searchsorted(total, _uniform(spread(seeds[i], 4 * turn + 1))[0] * total[-1], "right"))
+                prefix = np.append(prefix, edge)
+                words = words[1:] if lattices.target[edge] == end else np.append(lattices.target[edge], words[1:])
+            fixed.append(prefix)
+            rest.append(words)
+            rest_seeds.append(spread(seeds[i], 4 * turn + 2, len(words)))
+        if not open_texts:
+            break
+        word, edges = _walk(lattices, np.concatenate(rest), np.concatenate(rest_seeds))
+        bounds = np.searchsorted(word, np.cumsum([len(r) for r in rest]))
+        for i, part, prefix, walked in zip(open_texts, popped, fixed, np.split(edges, bounds[:-1])):
+            path, own = np.concatenate([prefix, walked]), len(part.prefix)
+            share = log_share[path]
+            found[i].append((path, float(share.sum())))
+            before = np.cumsum(share) - share
+            near = own + int(np.searchsorted(before[own] - before[own:], 40)) if len(path) else 0
+            left = -np.expm1(share[own:near])
+            if part.barred:
+                left[0] -= lattices.share[list(part.barred)].sum()
+            places = own + np.flatnonzero(left > 1e-12)
+            value = -np.logaddexp(part.best, -(before[places] + np.log(left[places - own]) + gumbel(spread(seeds[i], 4 * turn + 3, len(places)))))
+            for k in np.argsort(-value)[: samples - turn]:
+                at = int(places[k])
+                barred = (int(path[at]), *(part.barred if at == own else ()))
+                heapq.heappush(parts[i], _Part(-float(value[k]), len(path) * turn + at, path[:at], int((lattices.target[path[:at]] == end).sum()), barred))
+    return [[(path, p, _log_inclusion(p + rest[0].best) if rest else 0.0) for path, p in own] for own, rest in zip(found, parts)]
+
+
+def _log_inclusion(excess: float) -> float:
+    """Log-probability that a Gumbel value lies above a limit, by log-probability minus limit."""
+    return excess if excess < -30 else math.log(-math.expm1(-math.exp(min(excess, 50.0))))
 
 
 def sample_segmentations(documents: DataFrame, model_path: str, samples: int = SAMPLES, seed: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,20 +272,19 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = S
 
     def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model.value)
-        lattices = WordLattices(pieces)
         for batch in batches:
             for low in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(low, _TEXTS_AT_ONCE)
-                if len(lattices.bound) > KEPT_EDGES:
-                    lattices.clear()
                 texts = [pieces.processor.normalize(t) if t else "" for t in part.column(2).to_pylist()]
-                starts = [lattices.of(t) for t in texts]
-                tables = tuple(np.frombuffer(x, x.typecode) for x in (lattices.bound, lattices.log_share, lattices.target, lattices.piece))
+                words = [_WORD.findall(t) for t in texts]
+                code, distinct = pd.factorize(np.array([*chain.from_iterable(words)], object))
+                lattices = build_lattices(distinct.tolist(), pieces)
+                starts = np.split(lattices.word[code], np.cumsum([len(w) for w in words[:-1]]))
                 rows, number, ids, scores, decoded = [], [], [], [], []
-                for i, (start, row_seed) in enumerate(zip(starts, part.column(1).to_pylist())):
-                    random = np.random.Generator(np.random.SFC64([row_seed & 0xFFFFFFFF, row_seed >> 32 & 0xFFFFFFFF]))
-                    for k, (path, *score) in enumerate(draw(tables, start, samples, random)):
-                        own = tables[3][path]
+                seeds = part.column(1).to_numpy().view(np.uint64)
+                for i, drawn in enumerate(draw(lattices, starts, samples, seeds)):
+                    for k, (path, *score) in enumerate(drawn):
+                        own = lattices.piece[path]
                         if len(own) and own.min() < 0:
                             own = np.array([b for p in own.tolist() for b in ([p] if p >= 0 else map(pieces.byte_id.get, chr(-p - 1).encode()))])
                         rows.append(i)
@@ -208,7 +292,6 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = S
                         ids.append(own.astype(np.int32))
                         scores.append(score)
                         decoded.append(pieces.decode(own) == texts[i].replace("▁", " ").removeprefix(" "))
-                del tables
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 probability, inclusion = np.array(scores).T

@@ -6,7 +6,7 @@ from math import exp, isclose, log
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from stratocast.llm.segmentation import Pieces, WordLattices, decode_ids, default_model, draw, sample_segmentations
+from stratocast.llm.segmentation import Pieces, build_lattices, decode_ids, default_model, draw, sample_segmentations
 
 
 def every_path(pieces, text):
@@ -23,16 +23,14 @@ def every_path(pieces, text):
 
 def test_draws_follow_the_probabilities_without_replacement():
     pieces = Pieces(open(default_model(), "rb").read())
-    lattices = WordLattices(pieces)
-    start = lattices.of("▁the▁an")
-    tables = tuple(np.frombuffer(x, x.typecode) for x in (lattices.bound, lattices.log_share, lattices.target, lattices.piece))
+    lattices = build_lattices(["▁an", "▁other", "▁the"], pieces)
+    start = lattices.word[[2, 0]]
     exact = every_path(pieces, "▁the▁an")
     total = sum(exact.values())
-    random = np.random.default_rng(5)
+    seeds = np.random.default_rng(5).integers(0, 1 << 63, 4_000, np.uint64)
     first, second, weight = Counter(), Counter(), 0.0
-    for _ in range(4_000):
-        (a, p, x), (b, _, y) = draw(tables, start, 2, random)
-        a, b = tuple(tables[3][a].tolist()), tuple(tables[3][b].tolist())
+    for (a, p, x), (b, _, y) in draw(lattices, [start] * 4_000, 2, seeds):
+        a, b = tuple(lattices.piece[a].tolist()), tuple(lattices.piece[b].tolist())
         assert a != b and isclose(exp(p), exact[a] / total, rel_tol=1e-6)
         first[a] += 1
         second[b] += 1
@@ -43,10 +41,10 @@ def test_draws_follow_the_probabilities_without_replacement():
         assert abs(first[ids] / 4_000 - p) < 0.03
         after = sum(q / total * p / (1 - q / total) for other, q in exact.items() if other != ids)
         assert abs(second[ids] / 4_000 - after) < 0.03
-    few = draw(tables, start[:0], 3, random)
+    few = draw(lattices, [start[:0]], 3, seeds[:1])[0]
     assert len(few) == 1 and few[0][1:] == (0.0, 0.0)
     likely = {ids for ids, p in exact.items() if p / total > 1e-9}
-    assert likely <= {tuple(tables[3][path].tolist()) for path, _, _ in draw(tables, start, 10_000, random)}
+    assert likely <= {tuple(lattices.piece[path].tolist()) for path, _, _ in draw(lattices, [start], 10_000, seeds[:1])[0]}
     assert log(total) < 0
 
 
