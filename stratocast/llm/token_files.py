@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from stratocast.plans.common import output_folder
 
 END_ID = 0
 SHARD_IDS = 1 << 20
-ROUNDS = 10
+ROUNDS = 6
 
 #: A pair becomes a rule when it occurs at least so often in a shard.
 LEAST_COUNT = 64
@@ -34,6 +35,7 @@ LEAST_COUNT = 64
 KEPT_WORDS = 300_000
 
 _BUCKETS = 1 << 20
+_TEXTS_AT_ONCE = 512
 
 #: Where byte-level BPE always splits: a word takes one space in front of it along.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -46,22 +48,45 @@ _SHARD = (
 
 
 class WordTokenizer:
-    """Ids of whole texts; each distinct word meets the tokenizer once."""
+    """Ids of whole texts; a distinct word meets the tokenizer once, as long as it is remembered.
+
+    The ids of all words stand in one array, in which each word has a start and a size.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text with the end id after them."""
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words together; each is split and merged on its own."""
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        size = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
+        self.size = np.concatenate([self.size, size])
+        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+        self.number.update(zip(words, range(len(self.number), len(self.size))))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts with the end id after each, how many each text has)."""
+        if len(self.number) > KEPT_WORDS:
+            self.forget()
         parts = [_PART.findall(t) for t in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self.known))
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        ids = self.known.__getitem__
-        return [np.fromiter(chain(chain.from_iterable(map(ids, p)), (END_ID,)), np.uint32) for p in parts]
+        every = [*chain.from_iterable(parts)]
+        code, distinct = pd.factorize(np.array(every, object)) if every else (np.zeros(0, np.int64), np.zeros(0, object))
+        new = [w for w in distinct.tolist() if w not in self.number]
+        if new:
+            self._learn(new)
+        word = np.array([self.number[w] for w in distinct.tolist()], np.int64)[code]
+        size = self.size[word]
+        ends = np.cumsum([len(p) for p in parts])
+        before = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(self.start[word] - before[:-1], size) + np.arange(before[-1])]
+        return np.insert(ids, before[ends], np.uint32(END_ID)), np.diff(before[ends], prepend=0) + 1
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -137,10 +162,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, key:
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, number = WordTokenizer(definition.value), TaskContext.get().partitionId(), 0
-        keys, texts = [], []
+        keys, texts, lengths = [], [], []
 
         def shard() -> pa.RecordBatch:
-            sizes = np.array([len(t) for t in texts])
+            sizes = np.array(lengths)
             symbols, ends, rules, first = compress(np.concatenate(texts), np.cumsum(sizes))
             narrow = np.uint16 if not len(symbols) or symbols.max() < 1 << 16 else np.uint32
             row = [part, number, keys, np.diff(ends, prepend=0), sizes, int(sizes.sum()), first, rules.astype(np.uint32).tobytes(), rule_lengths(rules, first).tobytes(), np.dtype(narrow).itemsize, symbols.astype(narrow).tobytes()]
@@ -148,19 +173,18 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, key:
 
         names = [x.split()[0] for x in _SHARD.split(", ")]
         types = [{"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64())}[x.split()[1]] for x in _SHARD.split(", ")]
-        waiting = 0
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                some = batch.slice(low, 500)
-                for k, ids in zip(some.column(0).to_pylist(), tokenizer.encode([t or "" for t in some.column(1).to_pylist()])):
-                    keys.append(k)
-                    texts.append(ids)
-                    waiting += len(ids)
-                    if waiting >= SHARD_IDS:
-                        yield shard()
-                        number, waiting = number + 1, 0
-                        keys.clear()
-                        texts.clear()
+            for low in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                some = batch.slice(low, _TEXTS_AT_ONCE)
+                ids, sizes = tokenizer.encode([t or "" for t in some.column(1).to_pylist()])
+                keys += some.column(0).to_pylist()
+                lengths += sizes.tolist()
+                texts.append(ids)
+                if sum(map(len, texts)) >= SHARD_IDS:
+                    yield shard()
+                    number += 1
+                    for x in (keys, texts, lengths):
+                        x.clear()
         if keys:
             yield shard()
 
