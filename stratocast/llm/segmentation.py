@@ -28,7 +28,7 @@ from stratocast.llm.words import mix
 SAMPLES = 2
 
 _WORD = re.compile("▁*[^▁]+|▁+")
-_TEXTS_AT_ONCE = 1_024
+_TEXTS_AT_ONCE = 2_048
 _SLOTS = 1 << 20
 
 
@@ -210,12 +210,14 @@ def draw(lattices: Lattices, texts: list[np.ndarray], samples: int, seeds: np.nd
     together. Parts with less than about 1e-12 of the mass around them are left out.
     """
     log_share, end = lattices.log_share, len(lattices.first) - 2
-    spread = lambda seed, turn, n=1: mix(np.full(n, seed, np.uint64) + np.uint64(turn)) + np.arange(n, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
     gumbel = lambda seed: -np.log(-np.log(_uniform(seed)))
-    parts = [[_Part(-float(gumbel(spread(seed, 0))[0]), 0, np.zeros(0, np.int64), 0, ())] for seed in seeds]
+    steps = np.arange(max(map(len, texts), default=0) + 1_000, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
+    parts = [[_Part(-x, 0, np.zeros(0, np.int64), 0, ())] for x in gumbel(mix(seeds)).tolist()]
     found: list[list[tuple[np.ndarray, float]]] = [[] for _ in texts]
     for turn in range(samples):
         open_texts, rest, rest_seeds = [i for i, p in enumerate(parts) if p], [], []
+        for_edge, for_walk, for_parts = (mix(seeds + np.uint64(3 * turn + purpose)) for purpose in (1, 2, 3))
+        at_edge = _uniform(for_edge).tolist()
         popped, fixed = [heapq.heappop(parts[i]) for i in open_texts], []
         for i, part in zip(open_texts, popped):
             words, prefix = texts[i][part.word :], part.prefix
@@ -225,12 +227,12 @@ def draw(lattices: Lattices, texts: list[np.ndarray], samples: int, seeds: np.nd
                 share = lattices.share[low:high].copy()
                 share[np.array(part.barred) - low] = 0
                 total = np.cumsum(share)
-                edge = low + int(np.searchsorted(total, _uniform(spread(seeds[i], 4 * turn + 1))[0] * total[-1], "right"))
+                edge = low + int(np.searchsorted(total, at_edge[i] * total[-1], "right"))
                 prefix = np.append(prefix, edge)
                 words = words[1:] if lattices.target[edge] == end else np.append(lattices.target[edge], words[1:])
             fixed.append(prefix)
             rest.append(words)
-            rest_seeds.append(spread(seeds[i], 4 * turn + 2, len(words)))
+            rest_seeds.append(steps[: len(words)] + for_walk[i])
         if not open_texts:
             break
         word, edges = _walk(lattices, np.concatenate(rest), np.concatenate(rest_seeds))
@@ -240,12 +242,12 @@ def draw(lattices: Lattices, texts: list[np.ndarray], samples: int, seeds: np.nd
             share = log_share[path]
             found[i].append((path, float(share.sum())))
             before = np.cumsum(share) - share
-            near = own + int(np.searchsorted(before[own] - before[own:], 40)) if len(path) else 0
+            near = own + min(int(np.searchsorted(before[own] - before[own:], 40)), len(steps)) if len(path) else 0
             left = -np.expm1(share[own:near])
             if part.barred:
                 left[0] -= lattices.share[list(part.barred)].sum()
             places = own + np.flatnonzero(left > 1e-12)
-            value = -np.logaddexp(part.best, -(before[places] + np.log(left[places - own]) + gumbel(spread(seeds[i], 4 * turn + 3, len(places)))))
+            value = -np.logaddexp(part.best, -(before[places] + np.log(left[places - own]) + gumbel(steps[: len(places)] + for_parts[i])))
             for k in np.argsort(-value)[: samples - turn]:
                 at = int(places[k])
                 barred = (int(path[at]), *(part.barred if at == own else ()))
