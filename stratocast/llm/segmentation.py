@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from stratocast.llm.words import mix
+from stratocast.llm.words import chunks, mix
 
 SAMPLES = 2
 
 _WORD = re.compile("▁*[^▁]+|▁+")
-_TEXTS_AT_ONCE = 2_048
+
+#: Bytes of text whose lattices a task holds at once.
+_BYTES_AT_ONCE = 1 << 21
 _SLOTS = 1 << 20
 
 
@@ -275,8 +277,8 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = S
     def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                part = batch.slice(low, _TEXTS_AT_ONCE)
+            for low, high, _, _ in chunks(batch.column(2), _BYTES_AT_ONCE):
+                part = batch.slice(low, high - low)
                 texts = [pieces.processor.normalize(t) if t else "" for t in part.column(2).to_pylist()]
                 words = [_WORD.findall(t) for t in texts]
                 code, distinct = pd.factorize(np.array([*chain.from_iterable(words)], object))

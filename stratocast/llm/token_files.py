@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stratocast.llm.words import chunks
 from stratocast.plans.common import output_folder
 
 END_ID = 0
@@ -35,7 +36,7 @@ LEAST_COUNT = 64
 KEPT_WORDS = 300_000
 
 _BUCKETS = 1 << 20
-_TEXTS_AT_ONCE = 512
+_BYTES_AT_ONCE = 1 << 21
 
 #: Where byte-level BPE always splits: a word takes one space in front of it along.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -174,8 +175,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, key:
         names = [x.split()[0] for x in _SHARD.split(", ")]
         types = [{"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64())}[x.split()[1]] for x in _SHARD.split(", ")]
         for batch in batches:
-            for low in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                some = batch.slice(low, _TEXTS_AT_ONCE)
+            for low, high, _, _ in chunks(batch.column(1), _BYTES_AT_ONCE):
+                some = batch.slice(low, high - low)
                 ids, sizes = tokenizer.encode([t or "" for t in some.column(1).to_pylist()])
                 keys += some.column(0).to_pylist()
                 lengths += sizes.tolist()
