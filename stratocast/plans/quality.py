@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratocast import sources
 from stratocast.operators import readings as R
 from stratocast.operators import stations as S
+from stratocast.plans.common import output_folder
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +56,15 @@ def location_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.location_station_map(sources.station_directory(spark, data_dir))
 
 
-def attach_station_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings of known stations with their location."""
-    return S.attach_location(
-        sources.readings(spark, data_dir), sources.station_directory(spark, data_dir)
-    )
+def attach_station_location(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings of known stations with their location.
+
+    Writes a report of the readings left out, one row per station, to ``<out>/unlocated``.
+    """
+    readings, directory = sources.readings(spark, data_dir), sources.station_directory(spark, data_dir)
+    out = output_folder(spark, "located-readings", out_dir)
+    S.unknown_station_readings(readings, directory).write.mode("overwrite").parquet(f"{out}/unlocated")
+    return S.attach_location(readings, directory)
 
 
 def unknown_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:

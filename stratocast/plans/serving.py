@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratocast import sources
 from stratocast.operators import forecasts as FC
 from stratocast.operators import requests as RQ
+from stratocast.operators.sizing import cut_lineage
 from stratocast.plans.common import output_folder
 from stratocast.sources.text_files import read_prediction_text
 
@@ -26,9 +29,13 @@ def read_serving_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_serving_table(serving: DataFrame, path: str) -> None:
-    """Replace every row of the table at ``path``, partitioned by ``month``."""
+    """Replace every row of the table at ``path``, partitioned by ``month``.
+
+    Rows of a month are kept together, but adaptive execution splits a large month over
+    several tasks and files.
+    """
     (
-        serving.repartition("month")
+        serving.hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
@@ -77,16 +84,42 @@ def load_serving_table_from_parts(spark: SparkSession, parts_path: str, out_dir:
 
 
 def upsert_serving_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge baseline, then tuned rows, on location and day; tuned values win."""
+    """Merge baseline, then tuned rows, into the serving table by location and day.
+
+    The table under ``out_dir`` keeps the rows it has. A matched row is updated, except
+    that a stored tuned prediction never gives way to a baseline one; new rows are
+    inserted. Only months with new rows are written again.
+    """
     cleaned = _cleaned(spark, data_dir).distinct()
     baseline = cleaned.where(F.col("run") == "baseline")
     tuned = cleaned.where(F.col("run") == "tuned")
     merged = FC.merge_forecasts(baseline, tuned)
     out = output_folder(spark, "serving-merged", out_dir)
-    merged.withColumn("month", F.date_format("temp_date", "yyyyMM")).write.mode("overwrite").partitionBy(
+    merged = merged.withColumn("month", F.date_format("temp_date", "yyyyMM"))
+    stored = _stored_forecasts(spark, out, merged.schema)
+    if stored is not None:
+        rows = merged.withColumn("_new", F.lit(1)).unionByName(
+            stored.join(merged.select("month").distinct(), "month", "left_semi").withColumn("_new", F.lit(0))
+        )
+        values = [c for c in merged.columns if c not in ("location", "temp_date")]
+        newest = F.max_by(F.struct(*values), F.struct((F.col("source") == "tuned").cast("int"), "_new"))
+        merged = cut_lineage(
+            rows.groupBy("location", "temp_date").agg(newest.alias("row")).select("location", "temp_date", "row.*")
+        )
+    merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "month"
     ).parquet(out)
-    return spark.read.parquet(out).select(*FC.MERGED_COLUMNS)
+    return _stored_forecasts(spark, out, merged.schema).select(*FC.MERGED_COLUMNS)
+
+
+def _stored_forecasts(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The merged table at ``path``, or None if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

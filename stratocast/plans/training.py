@@ -187,7 +187,8 @@ class TrainingData:
 
 def next_observation_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the temperature of its station's next observation that year."""
-    labelled = _label(sources.readings(spark, data_dir))
+    readings = sources.readings(spark, data_dir).select("station_id", "obs_ts", "received_at", "temp")
+    labelled = _label(readings)
     return labelled.select("station_id", "obs_ts", "received_at", "temp", "label")
 
 
@@ -302,15 +303,25 @@ def train_baseline_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return saved
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproducible 20 percent test split of the daily rows."""
+def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reproducible 20 percent test split of the daily rows.
+
+    Writes the split to ``<out>/split`` and the row count of each part to ``<out>/sizes``.
+    """
     daily = TrainingData(spark, data_dir).daily
-    return M.holdout_split(daily, HOLDOUT_FRACTION, HOLDOUT_SEED).select("location", "obs_date", "split")
+    out = output_folder(spark, "holdout", out_dir)
+    split = M.holdout_split(daily, HOLDOUT_FRACTION, HOLDOUT_SEED).select("location", "obs_date", "split")
+    split.write.mode("overwrite").parquet(f"{out}/split")
+    stored = spark.read.parquet(f"{out}/split")
+    stored.groupBy("split").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out}/sizes")
+    return stored
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each split of :func:`holdout_split`."""
-    return holdout_split(spark, data_dir).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+    """Row count of each part of :func:`holdout_split`, from the report it writes."""
+    out = output_folder(spark, "holdout")
+    holdout_split(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/sizes")
 
 
 def _metrics_table(
@@ -499,21 +510,24 @@ def _converged_lbfgs(data: TrainingData) -> DataFrame:
 def predict_unseen_days(spark: SparkSession, data_dir: str, first_unseen: str = "2016-01-01") -> DataFrame:
     """Score days the model never saw.
 
-    The vocabulary and the baseline model are fitted on daily rows before
+    Fill values, vocabulary and the baseline model are fitted on readings before
     ``first_unseen``; rows from that day on are scored with an all-zero block for any
     location, day or sky the vocabulary lacks.
     """
     data = TrainingData(spark, data_dir)
     cutoff = F.to_date(F.lit(first_unseen))
     seen_partials = data.partials.where(F.col("obs_date") < cutoff)
-    vocab = cut_lineage(_vocabulary(imputed_categories(seen_partials, data.fill)))
+    seen_mode = _sky_mode(sky_counts_from_partials(data.per_sky.where(F.col("obs_date") < cutoff)))
+    fill = fill_values_from_partials(seen_partials, seen_mode)
+    daily = daily_from_partials(data.partials, fill)
+    vocab = cut_lineage(_vocabulary(imputed_categories(seen_partials, fill)))
     width = vocab.count()
-    seen = cut_lineage(example_vectors(data.daily.where(F.col("obs_date") < cutoff), vocab, width))
-    unseen = example_vectors(data.daily.where(F.col("obs_date") >= cutoff), vocab, width)
+    seen = cut_lineage(example_vectors(daily.where(F.col("obs_date") < cutoff), vocab, width))
+    unseen = example_vectors(daily.where(F.col("obs_date") >= cutoff), vocab, width)
     descent = M.gradient_descent(seen, seen.count(), width + 5, [BASELINE_STEP], BASELINE_ITERATIONS)
     known = vocab.select("feature", "value")
     scored = M.score(unseen, descent.weights[0])
-    flags = data.daily.where(F.col("obs_date") >= cutoff).select(
+    flags = daily.where(F.col("obs_date") >= cutoff).select(
         "location", "obs_date", "sky"
     )
     for f, expr in [

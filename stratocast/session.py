@@ -24,8 +24,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    The folder comes from ``spark.checkpoint.dir``.  When it is unset (a local test
-    session) a fresh private folder is created and registered.
+    The folder comes from ``spark.checkpoint.dir``.  When it is unset, a local session
+    gets a fresh private folder; on a cluster that would leave each executor's part on
+    its own disk, so an unset folder is an error there.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -33,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of the cluster share")
         configured = tempfile.mkdtemp(prefix="stratocast-ckpt-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
