@@ -265,3 +265,26 @@ def forecast_calendar(serving: DataFrame) -> DataFrame:
     return serving.select(
         "location", "temp_date", title.alias("title"), F.date_add("temp_date", 1).alias("forecast_date")
     )
+
+
+def current_forecasts(served: DataFrame) -> DataFrame:
+    """The row loaded last of each location and day in the serving table's history."""
+    row = F.max_by(F.struct("act_temp", "pred_temp"), "loaded_at")
+    return served.groupBy("location", "temp_date").agg(row.alias("row")).select("location", "temp_date", "row.*")
+
+
+def skill_vs_persistence(served: DataFrame) -> DataFrame:
+    """Per location, the model's rmse against that of repeating the previous day's actual.
+
+    Only days with an actual, a prediction and an actual on the day before are compared.
+    A ratio below 1 means that the model beats persistence.
+    """
+    current = current_forecasts(served)
+    previous = current.select("location", F.date_add("temp_date", 1).alias("temp_date"), F.col("act_temp").alias("persistence"))
+    days = current.join(previous, ["location", "temp_date"]).dropna(subset=["act_temp", "pred_temp", "persistence"])
+    rmse = lambda forecast: F.sqrt(F.avg(F.pow(F.col(forecast) - F.col("act_temp"), 2)))
+    per_location = days.groupBy("location").agg(
+        F.count(F.lit(1)).alias("n"), rmse("pred_temp").alias("model_rmse"), rmse("persistence").alias("persistence_rmse")
+    )
+    ratio = F.when(F.col("persistence_rmse") != 0, F.col("model_rmse") / F.col("persistence_rmse"))
+    return per_location.withColumn("ratio", ratio)

@@ -122,6 +122,11 @@ def _stored_forecasts(spark: SparkSession, path: str, schema: StructType) -> Dat
         return None
 
 
+def forecast_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the served predictions beat repeating the previous day's temperature."""
+    return FC.skill_vs_persistence(sources.read_table(spark, data_dir, "served_forecasts"))
+
+
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared, absolute and squared log error per served prediction."""
     return FC.prediction_errors(_serving(spark, data_dir))
@@ -432,3 +437,21 @@ SELECT reason, count(*) AS n FROM validated WHERE reason IS NOT NULL GROUP BY re
 REQUESTS_WITHOUT_DAY_SQL = _SERVING_CHAIN + """
 SELECT request_id, city_key, req_date FROM accepted WHERE request_id NOT IN (SELECT request_id FROM day_rows)
 """
+
+SKILL_VS_PERSISTENCE_SQL = """
+with numbered as (
+  select location, temp_date, act_temp, pred_temp,
+         row_number() over (partition by location, temp_date order by loaded_at desc) as version
+  from served_forecasts
+), days as (
+  select c.location, c.act_temp, c.pred_temp, p.act_temp as persistence
+  from numbered c join numbered p
+    on p.location = c.location and p.temp_date = c.temp_date - 1 and p.version = 1
+  where c.version = 1 and c.act_temp is not null and c.pred_temp is not null and p.act_temp is not null
+), errors as (
+  select location, count(*) as n, sqrt(avg((pred_temp - act_temp) ** 2)) as model_rmse,
+         sqrt(avg((persistence - act_temp) ** 2)) as persistence_rmse
+  from days group by location
+)
+select *, case when persistence_rmse <> 0 then model_rmse / persistence_rmse end as ratio from errors
+"""

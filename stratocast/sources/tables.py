@@ -67,6 +67,16 @@ FORECAST_REQUESTS = T.StructType(
     ]
 )
 
+SERVED_FORECASTS = T.StructType(
+    [
+        T.StructField("location", T.StringType()),
+        T.StructField("temp_date", T.DateType()),
+        T.StructField("act_temp", T.DoubleType()),
+        T.StructField("pred_temp", T.DoubleType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "station_directory": STATION_DIRECTORY,
     "wanted_stations": WANTED_STATIONS,
@@ -74,6 +84,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "readings": READINGS,
     "prediction_parts": PREDICTION_PARTS,
     "forecast_requests": FORECAST_REQUESTS,
+    "served_forecasts": SERVED_FORECASTS,
 }
 
 

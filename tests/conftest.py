@@ -17,6 +17,7 @@ TABLES = [
     "wanted_stations",
     "prediction_parts",
     "forecast_requests",
+    "served_forecasts",
 ]
 
 
