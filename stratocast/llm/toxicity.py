@@ -9,8 +9,7 @@ a text.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +40,8 @@ TRAINING_TEXTS = 40_000
 FEATURES = 4_096
 SHORTEST, LONGEST = 3, 8
 MOST_WORDS = 4
+#: So many words' features are remembered in a task before it starts afresh.
+REMEMBERED_WORDS = 300_000
 RIDGE, COUNTERFACTUAL = 1.0, 10.0
 THRESHOLD = 0.3
 
@@ -57,15 +58,36 @@ def word_features(word: str) -> list[str]:
     return [*(word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)), f"{word}."]
 
 
-def numbered(features: Iterable[str]) -> Iterator[str]:
-    """One feature for the first word that has it, another for the second, up to ``MOST_WORDS``."""
-    for feature, n in Counter(features).items():
-        yield from (f"{feature}{k}" for k in range(1, min(n, MOST_WORDS) + 1))
+def feature_counter(number: Callable[[str], int | None]) -> Callable[[str | None], tuple[np.ndarray, np.ndarray]]:
+    """A function that finds a text's features and how many of its distinct words have each.
 
+    ``number`` turns a feature into a whole number, or into None to leave it out. The
+    numbers of a word are remembered. A feature found in n words counts as n features, up
+    to ``MOST_WORDS``.
+    """
+    known: dict[str, tuple[int, ...]] = {}
+
+    def count(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        found: list[int] = []
+        for word in set(_WORD.findall((text or "").lower())):
+            if (own := known.get(word)) is None:
+                if len(known) == REMEMBERED_WORDS:
+                    known.clear()
+                own = known[word] = tuple(n for f in word_features(word) if (n := number(f)) is not None)
+            found += own
+        features, words = np.unique(np.array(found, np.int64), return_counts=True)
+        return features, np.minimum(words, MOST_WORDS)
+
+    return count
 
-def text_features(text: str | None) -> set[str]:
-    """Numbered features of a text's distinct words."""
-    return set(numbered(f for w in set(_WORD.findall((text or "").lower())) for f in word_features(w)))
+
+def by_word_count(values: dict[str, float], missing: float) -> tuple[dict[str, int], np.ndarray]:
+    """Values of features such as ``abc2`` as a table: a row for ``abc``, a column for each count."""
+    rows = {f: i for i, f in enumerate(sorted({f[:-1] for f in values}))}
+    table = np.full((len(rows), MOST_WORDS), missing)
+    for feature, value in values.items():
+        table[rows[feature[:-1]], int(feature[-1]) - 1] = value
+    return rows, table
 
 
 def counterfactual(text: str | None) -> str | None:
@@ -80,12 +102,20 @@ def _informative(labelled: DataFrame) -> list[str]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total: dict[str, list[int]] = {}
+            names: dict[str, int] = {}
+            count = feature_counter(lambda f: names.setdefault(f, len(names)))
+            texts = np.zeros((2, 1024, MOST_WORDS), np.int64)
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for feature in text_features(text):
-                    total.setdefault(feature, [0, 0])[toxic] += 1
-            clean, toxic = zip(*total.values()) if total else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.string()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())], names=["feature", "clean", "toxic"])
+                features, words = count(text)
+                if len(names) > texts.shape[1]:
+                    texts = np.concatenate([texts, np.zeros((2, len(names), MOST_WORDS), np.int64)], axis=1)
+                texts[toxic, features, words - 1] += 1
+            at_least = texts[:, : len(names), ::-1].cumsum(axis=2)[:, :, ::-1]
+            for k in range(MOST_WORDS):
+                seen = np.flatnonzero(at_least[:, :, k].any(axis=0))
+                spelled = pa.array(list(names), pa.string()).take(pa.array(seen))
+                numbered = pa.array([f"{f}{k + 1}" for f in spelled.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([numbered, *map(pa.array, at_least[:, seen, k])], names=["feature", "clean", "toxic"])
 
     counts = labelled.mapInArrow(counted, "feature string, clean bigint, toxic bigint").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     n_clean, n_toxic = labelled.agg(F.sum(1 - F.col("toxic")), F.sum("toxic")).first()
@@ -132,10 +162,17 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", trainin
     every = max(1, usable.count() // training_texts)
     sample = cut_lineage(usable.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0))
     names = _informative(sample)
-    index = labelled.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(names)})
+    index = labelled.sparkSession.sparkContext.broadcast(by_word_count({f: i for i, f in enumerate(names)}, -1))
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = lambda t: sorted(index.value[f] for f in text_features(t) if f in index.value)
+        rows, places = index.value
+        count = feature_counter(rows.get)
+
+        def of(text: str | None) -> np.ndarray:
+            features, words = count(text)
+            found = places[features][np.arange(MOST_WORDS) < words[:, None]]
+            return np.sort(found[found >= 0]).astype(np.int32)
+
         for batch in batches:
             texts = batch.column(0).to_pylist()
             swapped = [counterfactual(t) for t in texts]
@@ -156,19 +193,13 @@ def score(documents: DataFrame, model: ToxicityModel, column: str = "score", tex
     text_at, score_at = rows.columns.index(text), rows.columns.index(column)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias, known = held.value.weights, held.value.bias, {}
-        telling = {f[:-1] for f in weights}
+        rows, weights = by_word_count(held.value.weights, 0.0)
+        count, worth = feature_counter(rows.get), weights.cumsum(axis=1)
         for batch in batches:
             sums = []
             for value in batch.column(text_at).to_pylist():
-                found: list[str] = []
-                for word in set(_WORD.findall((value or "").lower())):
-                    if (own := known.get(word)) is None:
-                        own = known[word] = tuple(f for f in word_features(word) if f in telling)
-                    found += own
-                sums.append(bias + sum(weights.get(f, 0.0) for f in sorted(numbered(found))))
-                if len(known) > 300_000:
-                    known = {}
+                features, words = count(value)
+                sums.append(held.value.bias + worth[features, words - 1].sum())
             columns = batch.columns
             columns[score_at] = pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -500, 500))))
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
