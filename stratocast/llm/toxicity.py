@@ -43,6 +43,8 @@ MOST_WORDS = 4
 #: So many words' features are remembered in a task before it starts afresh.
 REMEMBERED_WORDS = 300_000
 RIDGE, COUNTERFACTUAL = 1.0, 10.0
+#: Texts whose scores are worked out at once while fitting.
+FIT_ROWS = 2_000
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -125,6 +127,12 @@ def _informative(labelled: DataFrame) -> list[str]:
     return [r["feature"] for r in best.collect()]
 
 
+def _joined(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' values one after another, with the number of the row of each."""
+    lengths = [len(r) for r in rows]
+    return np.repeat(np.arange(len(rows)), lengths), np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.intp)
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], n: int, steps: int = 1_000) -> np.ndarray:
     """Weights and bias of a ridge logistic regression that also keeps pairs of rows alike.
 
@@ -134,19 +142,22 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray
     weights = np.zeros(n + 1)
     if not rows:
         return weights
-    column = np.concatenate(rows).astype(np.int64)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    change = [np.concatenate([a, b]).astype(np.int64) for a, b in pairs]
-    change_row = np.repeat(np.arange(len(pairs)), [len(c) for c in change])
-    change_column = np.concatenate(change) if change else np.zeros(0, np.int64)
-    sign = np.concatenate([np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in pairs]) if pairs else np.zeros(0)
+    blocks = [(slice(i, i + FIT_ROWS), *_joined(rows[i : i + FIT_ROWS])) for i in range(0, len(rows), FIT_ROWS)]
+    # What both texts of a pair hold cancels out.
+    changes = [(np.setdiff1d(a, b), np.setdiff1d(b, a)) for a, b in pairs]
+    change_row, change_column = _joined([np.concatenate(sides) for sides in changes])
+    _, sign = _joined([np.repeat([1, -1], [len(a), len(b)]) for a, b in changes])
     most = max(len(r) for r in rows) + 1
-    rate = 1 / (most / 4 + RIDGE / len(rows) + (2 * COUNTERFACTUAL * max(map(len, change)) if change else 0))
+    rate = 1 / (most / 4 + RIDGE / len(rows) + 2 * COUNTERFACTUAL * np.bincount(change_row).max(initial=0))
     ahead, before = weights.copy(), weights
     for step in range(steps):
-        score = np.bincount(row, ahead[column], len(rows)) + ahead[-1]
-        error = 1 / (1 + np.exp(-score)) - labels
-        gradient = np.append(np.bincount(column, error[row], n), error.sum()) / len(rows)
+        gradient = np.zeros(n + 1)
+        for part, row, column in blocks:
+            size = len(labels[part])
+            error = 1 / (1 + np.exp(-np.bincount(row, ahead[column], size) - ahead[-1])) - labels[part]
+            gradient[:-1] += np.bincount(column, error[row], n)
+            gradient[-1] += error.sum()
+        gradient /= len(rows)
         gradient[:-1] += RIDGE / len(rows) * ahead[:-1]
         if pairs:
             apart = np.bincount(change_row, sign * ahead[change_column], len(pairs))
@@ -168,20 +179,20 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", trainin
         rows, places = index.value
         count = feature_counter(rows.get)
 
-        def of(text: str | None) -> np.ndarray:
+        def of(text: str | None) -> bytes:
             features, words = count(text)
             found = places[features][np.arange(MOST_WORDS) < words[:, None]]
-            return np.sort(found[found >= 0]).astype(np.int32)
+            return np.sort(found[found >= 0]).astype(np.int32).tobytes()
 
         for batch in batches:
             texts = batch.column(0).to_pylist()
             swapped = [counterfactual(t) for t in texts]
-            columns = [pa.array([of(t) for t in texts], pa.list_(pa.int32())), pa.array([None if t is None else of(t) for t in swapped], pa.list_(pa.int32()))]
+            columns = [pa.array([None if t is None else of(t) for t in side], pa.binary()) for side in ([t or "" for t in texts], swapped)]
             yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["toxic", "features", "swapped"])
 
-    rows = sample.mapInArrow(present, "toxic int, features array<int>, swapped array<int>").collect()
-    features = [np.array(r["features"], np.int64) for r in rows]
-    pairs = [(f, np.array(r["swapped"], np.int64)) for f, r in zip(features, rows) if r["swapped"] is not None]
+    rows = sample.mapInArrow(present, "toxic int, features binary, swapped binary").collect()
+    features = [np.frombuffer(r["features"], np.int32) for r in rows]
+    pairs = [(f, np.frombuffer(r["swapped"], np.int32)) for f, r in zip(features, rows) if r["swapped"] is not None]
     weights = fit(features, np.array([r["toxic"] for r in rows], float), pairs, len(names))
     return ToxicityModel(dict(zip(names, weights[:-1].tolist())), float(weights[-1]))
 
