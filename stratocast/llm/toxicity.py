@@ -37,6 +37,7 @@ IDENTITY_TERMS = (
 
 #: Labelled texts to learn from, about so many, chosen by a hash of the text.
 TRAINING_TEXTS = 40_000
+#: Features of the model, numbered in 16 bits.
 FEATURES = 4_096
 SHORTEST, LONGEST = 3, 8
 MOST_WORDS = 4
@@ -128,33 +129,31 @@ def _informative(labelled: DataFrame) -> list[str]:
 
 
 def _joined(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' values one after another, with the number of the row of each."""
-    lengths = [len(r) for r in rows]
-    return np.repeat(np.arange(len(rows)), lengths), np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.intp)
+    """The number of the row of each value, and the rows' values one after another."""
+    return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([*rows, np.zeros(0, np.uint16)]).astype(np.intp)
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], n: int, steps: int = 1_000) -> np.ndarray:
     """Weights and bias of a ridge logistic regression that also keeps pairs of rows alike.
 
     Accelerated gradient descent on mean log-loss + ridge + the mean squared difference
-    of paired scores; rows list the features that are present.
+    of paired scores. Rows list the features that are present; a pair lists those that
+    only its first text has and those that only its second has.
     """
     weights = np.zeros(n + 1)
     if not rows:
         return weights
-    blocks = [(slice(i, i + FIT_ROWS), *_joined(rows[i : i + FIT_ROWS])) for i in range(0, len(rows), FIT_ROWS)]
-    # What both texts of a pair hold cancels out.
-    changes = [(np.setdiff1d(a, b), np.setdiff1d(b, a)) for a, b in pairs]
-    change_row, change_column = _joined([np.concatenate(sides) for sides in changes])
-    _, sign = _joined([np.repeat([1, -1], [len(a), len(b)]) for a, b in changes])
+    change_row, change_column = _joined([np.concatenate(pair) for pair in pairs])
+    sign = np.concatenate([np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in pairs]) if pairs else np.zeros(0)
     most = max(len(r) for r in rows) + 1
     rate = 1 / (most / 4 + RIDGE / len(rows) + 2 * COUNTERFACTUAL * np.bincount(change_row).max(initial=0))
     ahead, before = weights.copy(), weights
     for step in range(steps):
         gradient = np.zeros(n + 1)
-        for part, row, column in blocks:
-            size = len(labels[part])
-            error = 1 / (1 + np.exp(-np.bincount(row, ahead[column], size) - ahead[-1])) - labels[part]
+        for start in range(0, len(rows), FIT_ROWS):
+            part = slice(start, start + FIT_ROWS)
+            row, column = _joined(rows[part])
+            error = 1 / (1 + np.exp(-np.bincount(row, ahead[column], len(rows[part])) - ahead[-1])) - labels[part]
             gradient[:-1] += np.bincount(column, error[row], n)
             gradient[-1] += error.sum()
         gradient /= len(rows)
@@ -179,21 +178,31 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", trainin
         rows, places = index.value
         count = feature_counter(rows.get)
 
-        def of(text: str | None) -> bytes:
+        def of(text: str | None) -> np.ndarray:
             features, words = count(text)
             found = places[features][np.arange(MOST_WORDS) < words[:, None]]
-            return np.sort(found[found >= 0]).astype(np.int32).tobytes()
+            return np.sort(found[found >= 0]).astype(np.uint16)
 
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            swapped = [counterfactual(t) for t in texts]
-            columns = [pa.array([None if t is None else of(t) for t in side], pa.binary()) for side in ([t or "" for t in texts], swapped)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), *columns], names=["toxic", "features", "swapped"])
-
-    rows = sample.mapInArrow(present, "toxic int, features binary, swapped binary").collect()
-    features = [np.frombuffer(r["features"], np.int32) for r in rows]
-    pairs = [(f, np.frombuffer(r["swapped"], np.int32)) for f, r in zip(features, rows) if r["swapped"] is not None]
-    weights = fit(features, np.array([r["toxic"] for r in rows], float), pairs, len(names))
+            packed = []
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own, swapped = of(text), counterfactual(text)
+                pair = (None, None)
+                if swapped is not None:
+                    other = of(swapped)
+                    pair = (np.setdiff1d(own, other).tobytes(), np.setdiff1d(other, own).tobytes())
+                packed.append((toxic, own.tobytes(), *pair))
+            names = ["toxic", "features", "lost", "gained"]
+            yield pa.RecordBatch.from_pylist([dict(zip(names, p)) for p in packed], pa.schema(list(zip(names, [pa.int32(), *[pa.binary()] * 3]))))
+
+    features, labels, pairs = [], [], []
+    # Stored first, so that the rows come to the driver one partition at a time.
+    for row in cut_lineage(sample.mapInArrow(present, "toxic int, features binary, lost binary, gained binary")).toLocalIterator():
+        features.append(np.frombuffer(row["features"], np.uint16))
+        labels.append(row["toxic"])
+        if row["lost"] is not None:
+            pairs.append((np.frombuffer(row["lost"], np.uint16), np.frombuffer(row["gained"], np.uint16)))
+    weights = fit(features, np.array(labels, float), pairs, len(names))
     return ToxicityModel(dict(zip(names, weights[:-1].tolist())), float(weights[-1]))
 
 
