@@ -40,6 +40,20 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(table)
 
 
+def replace_months(rows: DataFrame, table: str) -> None:
+    """Replace the months that ``rows`` hold in a table partitioned by ``month``.
+
+    Adaptive execution splits a large month over several tasks and files.
+    """
+    (
+        rows.hint("rebalance", "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(table)
+    )
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
     """A parquet file stream over a landing folder; ``files_per_batch`` bounds a batch.
 

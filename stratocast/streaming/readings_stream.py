@@ -4,8 +4,9 @@
   quarantine table; the rule looks at the row alone, so batching cannot change it.
 * Station hourly: per-station counts and temperatures in one-hour event-time windows;
   late rows are dropped first and a watermark bounds the window state.
-* Daily upsert: per-batch partial sums per location and day, merged on read, so late
-  rows land in the day they belong to without keeping unbounded state.
+* Daily upsert: per-batch sums per location and day are logged, and the months that a
+  batch touched are rebuilt from the log, so late rows land in the day they belong to
+  and a replayed batch is harmless.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from stratocast.streaming.common import (
     file_stream,
     latest_per_key,
     read_batches,
+    replace_months,
     run_until_drained,
     write_batch,
 )
@@ -49,6 +51,17 @@ DAILY_PARTS_SCHEMA = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("n_temp", T.LongType()),
         T.StructField("sum_temp", T.DoubleType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("location", T.StringType()),
+        T.StructField("obs_date", T.DateType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("n_temp", T.LongType()),
+        T.StructField("mean_temp", T.DoubleType()),
+        T.StructField("month", T.StringType()),
     ]
 )
 
@@ -122,15 +135,18 @@ def station_hourly(spark: SparkSession, table: str) -> DataFrame:
 def run_daily_upsert(
     stream: DataFrame, locations: DataFrame, table: str, checkpoint: str
 ) -> StreamingQuery:
-    """Merge each batch's per-location-day sums into the daily table.
+    """Merge each batch into the daily table, which holds one row per location and day.
 
-    ``locations`` is the ``station_id, location`` map; it is broadcast when its size
-    is proven small.
+    ``<table>/changes`` logs every batch's sums and ``<table>/days`` is the daily table,
+    both by month. ``locations`` is the ``station_id, location`` map; it is broadcast when
+    its size is proven small.
     """
+    spark = stream.sparkSession
     station_map = broadcast_if_small(locations)
+    changes, days = f"{table}/changes", f"{table}/days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parts = (
+        sums = (
             batch.join(station_map, "station_id")
             .groupBy("location", utc_date("obs_ts").alias("obs_date"))
             .agg(
@@ -138,23 +154,26 @@ def run_daily_upsert(
                 F.count("temp").alias("n_temp"),
                 F.sum("temp").alias("sum_temp"),
             )
+            .withColumn("month", F.date_format("obs_date", "yyyyMM"))
         )
-        write_batch(parts, table, batch_id)
+        write_batch(sums, changes, batch_id, partition_by=["month"])
+        written = read_batches(spark, changes, DAILY_PARTS_SCHEMA)
+        touched = written.where(F.col("batch_id") == batch_id).select("month").distinct()
+        months = [r["month"] for r in touched.collect()]
+        replace_months(merged_days(written.where(F.col("month").isin(months))), days)
 
     return run_until_drained(stream, handle, checkpoint)
 
 
-def daily_table(spark: SparkSession, table: str) -> DataFrame:
-    """The merged daily table: ``location, obs_date, n, n_temp, mean_temp``."""
-    parts = read_batches(spark, table, DAILY_PARTS_SCHEMA)
-    return parts.groupBy("location", "obs_date").agg(
+def merged_days(sums: DataFrame) -> DataFrame:
+    """One row per location and day from the sums of several batches."""
+    return sums.groupBy("location", "obs_date", "month").agg(
         F.sum("n").alias("n"),
         F.sum("n_temp").alias("n_temp"),
         F.try_divide(F.sum("sum_temp"), F.sum("n_temp")).alias("mean_temp"),
-    ).select(
-        "location",
-        "obs_date",
-        F.col("n").cast("bigint").alias("n"),
-        F.col("n_temp").cast("bigint").alias("n_temp"),
-        F.when(F.col("n_temp") > 0, F.col("mean_temp")).alias("mean_temp"),
     )
+
+
+def daily_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored daily table: ``location, obs_date, n, n_temp, mean_temp``."""
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{table}/days").drop("month")

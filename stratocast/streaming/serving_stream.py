@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stratocast.operators import forecasts as FC
 from stratocast.operators.requests import answer_requests
 from stratocast.sources.tables import FORECAST_REQUESTS, PREDICTION_PARTS
-from stratocast.streaming.common import file_stream, read_batches, run_until_drained, write_batch
+from stratocast.streaming.common import file_stream, read_batches, replace_months, run_until_drained, write_batch
 
 PARSED_SCHEMA = T.StructType(
     [
@@ -72,13 +72,7 @@ def run_serving_refresh(stream: DataFrame, log: str, serving: str, checkpoint: s
         merged = FC.merge_forecasts(touched.drop("batch_id")).withColumn(
             "month", F.date_format("temp_date", "yyyyMM")
         )
-        (
-            merged.repartition("month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(serving)
-        )
+        replace_months(merged, serving)
 
     return run_until_drained(stream, handle, checkpoint)
 

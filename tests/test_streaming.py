@@ -75,7 +75,9 @@ def test_quarantine_hourly_and_daily_survive_a_restart(spark, landed):
     assert hourly[("222222-00002", 1)]["n"] == 2 and hourly[("222222-00002", 1)]["mean_temp"] == 41.0
     assert hourly[("111111-00001", 16)]["max_temp"] == 45.0
 
-    daily = {(r["location"], r["obs_date"]): r for r in RS.daily_table(spark, str(root / "d")).collect()}
+    stored = RS.daily_table(spark, str(root / "d")).collect()
+    daily = {(r["location"], r["obs_date"]): r for r in stored}
+    assert len(stored) == len(daily) == 2
     day1 = daily[("LOS-ANGELES", dt.date(2016, 1, 1))]
     assert (day1["n"], day1["n_temp"]) == (6, 4)
     assert day1["mean_temp"] == pytest.approx((50.0 + 40.0 + 70.0 + 42.0) / 4)
