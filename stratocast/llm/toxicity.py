@@ -46,6 +46,8 @@ REMEMBERED_WORDS = 300_000
 RIDGE, COUNTERFACTUAL = 1.0, 10.0
 #: Texts whose scores are worked out at once while fitting.
 FIT_ROWS = 2_000
+#: Fitting ends once no feature's slope is steeper.
+FLAT = 1e-3
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -133,6 +135,15 @@ def _joined(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate([*rows, np.zeros(0, np.uint16)]).astype(np.intp)
 
 
+def _largest_factor(apply: Callable[[np.ndarray], np.ndarray], n: int, rounds: int) -> float:
+    """The largest eigenvalue of a symmetric map, by repeated application."""
+    vector, factor = np.random.default_rng(0).random(n), 0.0
+    for _ in range(rounds):
+        vector = apply(vector / max(np.linalg.norm(vector), 1e-300))
+        factor = float(np.linalg.norm(vector))
+    return factor
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], n: int, steps: int = 1_000) -> np.ndarray:
     """Weights and bias of a ridge logistic regression that also keeps pairs of rows alike.
 
@@ -145,8 +156,21 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray
         return weights
     change_row, change_column = _joined([np.concatenate(pair) for pair in pairs])
     sign = np.concatenate([np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in pairs]) if pairs else np.zeros(0)
-    most = max(len(r) for r in rows) + 1
-    rate = 1 / (most / 4 + RIDGE / len(rows) + 2 * COUNTERFACTUAL * np.bincount(change_row).max(initial=0))
+
+    def texts_curvature(v: np.ndarray) -> np.ndarray:
+        out = np.zeros(n + 1)
+        for start in range(0, len(rows), FIT_ROWS):
+            row, column = _joined(rows[start : start + FIT_ROWS])
+            sums = np.bincount(row, v[column], len(rows[start : start + FIT_ROWS])) + v[-1]
+            out += np.append(np.bincount(column, sums[row], n), sums.sum())
+        return out / len(rows) / 4
+
+    def pairs_curvature(v: np.ndarray) -> np.ndarray:
+        apart = np.bincount(change_row, sign * v[change_column], len(pairs))
+        return 2 * COUNTERFACTUAL / len(pairs) * np.bincount(change_column, sign * apart[change_row], n + 1)
+
+    steepest = _largest_factor(texts_curvature, n + 1, 10) + (_largest_factor(pairs_curvature, n + 1, 100) if pairs else 0)
+    rate = 1 / (1.2 * steepest + RIDGE / len(rows))
     ahead, before = weights.copy(), weights
     for step in range(steps):
         gradient = np.zeros(n + 1)
@@ -161,6 +185,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray
         if pairs:
             apart = np.bincount(change_row, sign * ahead[change_column], len(pairs))
             gradient[:-1] += 2 * COUNTERFACTUAL / len(pairs) * np.bincount(change_column, sign * apart[change_row], n)
+        if np.abs(gradient).max() < FLAT:
+            break
         before, weights = weights, ahead - rate * gradient
         ahead = weights + step / (step + 3) * (weights - before)
     return weights
