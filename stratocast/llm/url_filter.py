@@ -2,8 +2,8 @@
 
 Addresses that a rule judges label the rest. Per host, path segments that vary from page
 to page become wildcards, which turns paths into a tree of templates. A template's share
-of blocked pages is smoothed towards that of the branch above it, so branches without
-evidence of their own merge with their neighbours.
+of blocked pages is smoothed towards that of the branch above it. Templates without any
+labelled page give no reason to block, so their pages are allowed.
 """
 
 from __future__ import annotations
@@ -79,8 +79,9 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -
 
     The longest fitting rule decides. Otherwise the template tree does: global share of
     blocked pages, then the site (last two names of the host), the host, the first segment
-    and the whole template, each smoothed towards the one before. Without any labelled
-    page everything is allowed. All rows and columns stay; a null address has no host.
+    and the whole template, each smoothed towards the one before. A template without any
+    labelled page is allowed and has no share. All rows and columns stay; a null address
+    has no host.
     """
     host, path = host_and_path(F.col(url))
     parsed = pages.withColumn("judged", F.struct(host.alias("host"), path.alias("path"), fitting_rule(host, path, rules).alias("by_rule")))
@@ -96,7 +97,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -
     counted = template(paths).groupBy("site", "host", "branch", "template").agg(
         pages_with(F.col("verdict").isNotNull()).alias("n"), pages_with(F.col("verdict") == "block").alias("blocked")
     )
-    counted = cut_lineage(counted)
+    counted = cut_lineage(counted.where("n > 0"))
     blocked, n = counted.agg(F.sum("blocked"), F.sum("n")).first()
     tree = counted.select("site", "host", "branch", "template", F.lit((blocked or 0) / ((n or 0) + 1)).alias("share"))
     levels = ["site", "host", "branch", "template"]

@@ -1,6 +1,6 @@
 """Address rules on hand-worked cases, and template verdicts learned from them."""
 
-from stratocast.llm.url_filter import Rule, judge
+from stratocast.llm.url_filter import Rule, judge, page_verdicts
 
 CASES = [
     ("http://Example.COM/en/1", "example.com", "/en/1", "example.com/en/", "block"),
@@ -34,3 +34,11 @@ def test_templates_carry_verdicts_to_pages_without_rule(spark):
     pages = spark.createDataFrame([(u,) for u in urls] + [("http://other.org/blog/1",)], "url string")
     found = {r.url: r.judged.verdict for r in judge(pages, rules).collect()}
     assert all(found[u] == ("allow" if "/news/" in u else "block") for u in urls)
+
+
+def test_pages_unlike_any_labelled_one_are_allowed(spark, mid_dir):
+    rows = page_verdicts(spark, mid_dir).where("host like '%.net' or host like '%.org'").collect()
+    blocked = {(r.host[-3:], r.path.split("/")[1]) for r in rows if r.verdict == "block"}
+    allowed = {(r.host[-3:], r.path.split("/")[1]) for r in rows if r.verdict == "allow"}
+    assert blocked == {("net", "es"), ("net", "fr")}
+    assert allowed == {("net", "en"), ("net", "de"), *(("org", x) for x in ("en", "de", "es", "fr"))}
