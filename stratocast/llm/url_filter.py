@@ -1,15 +1,19 @@
 """Judge page addresses by rules, and by the purity of path templates where no rule fits.
 
 Addresses that a rule judges label the rest. Per host, path segments that vary from page
-to page become wildcards, which turns paths into a tree of templates. A template's share
-of blocked pages is smoothed towards that of the branch above it. Templates without any
+to page become wildcards, which turns paths into a tree of templates. Sibling branches
+whose shares of blocked pages don't differ by a statistical test pool their counts, and
+each share is smoothed towards that of the branch above. Templates without any
 labelled page give no reason to block, so their pages are allowed.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,9 @@ SMOOTHING = 10.0
 #: Pages of a template are blocked from this smoothed share on.
 BLOCKED_SHARE = 0.5
 
+#: Likelihood-ratio statistic from which two branches differ: chi-square, one degree, 5 %.
+DIFFERENT = 3.84
+
 #: Segments of a path that count one by one; what follows is one more segment.
 SEGMENTS = 8
 
@@ -74,14 +81,61 @@ def varying_segments(pages: DataFrame) -> DataFrame:
     return places.groupBy("host").agg(F.collect_set("place").alias("varying"))
 
 
+def pool_alike(counts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Pooled (blocked, pages) for each branch's own; ``counts`` are in order of their shares.
+
+    The two neighbours that differ least are pooled first, until all that are left differ.
+    """
+    pools = dict(enumerate(counts))
+    before, after = list(range(-1, len(counts) - 1)), list(range(1, len(counts) + 1))
+    both = lambda i, j: (pools[i][0] + pools[j][0], pools[i][1] + pools[j][1])
+    fit = lambda blocked, n: sum(k * math.log(k / n) for k in (blocked, n - blocked) if k)
+    entry = lambda i, j: (2 * (fit(*pools[i]) + fit(*pools[j]) - fit(*both(i, j))), i, j, both(i, j))
+    waiting = [entry(i, i + 1) for i in range(len(counts) - 1)]
+    heapq.heapify(waiting)
+    while waiting and waiting[0][0] < DIFFERENT:
+        _, i, j, pooled = heapq.heappop(waiting)
+        if i not in pools or j not in pools or both(i, j) != pooled:
+            continue  # one of them has been pooled with another since
+        pools[i] = pooled
+        del pools[j]
+        after[i] = after[j]
+        if after[i] < len(counts):
+            before[after[i]] = i
+            heapq.heappush(waiting, entry(i, after[i]))
+        if before[i] >= 0:
+            heapq.heappush(waiting, entry(before[i], i))
+    found: list[tuple[int, int]] = []
+    for i in range(len(counts)):
+        found.append(pools[i] if i in pools else found[-1])
+    return found
+
+
+def pooled_siblings(branches: DataFrame, parent: list[str]) -> DataFrame:
+    """``branches`` with n and blocked pooled over the branches of the same parent that are alike.
+
+    Branches with equal shares are summed first, so a parent's task gets each share once.
+    """
+
+    def pooled(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("own")
+        found = pool_alike(list(zip(rows["blocked"].tolist(), rows["n"].tolist())))
+        return rows.assign(blocked=[b for b, _ in found], n=[n for _, n in found])
+
+    shares = branches.withColumn("own", F.col("blocked") / F.col("n"))
+    equal = shares.groupBy(*parent, "own").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    pools = equal.groupBy(*parent).applyInPandas(pooled, equal.schema)
+    return shares.drop("n", "blocked").join(pools, [*parent, "own"]).drop("own")
+
+
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -> DataFrame:
     """The pages with host, path, rule and verdict (``allow`` or ``block``) in a struct column ``judged``.
 
     The longest fitting rule decides. Otherwise the template tree does: global share of
     blocked pages, then the site (last two names of the host), the host, the first segment
-    and the whole template, each smoothed towards the one before. A template without any
-    labelled page is allowed and has no share. All rows and columns stay; a null address
-    has no host.
+    and the whole template, each pooled with siblings like it and smoothed towards the one
+    before. A template without any labelled page is allowed and has no share. All rows and
+    columns stay; a null address has no host.
     """
     host, path = host_and_path(F.col(url))
     parsed = pages.withColumn("judged", F.struct(host.alias("host"), path.alias("path"), fitting_rule(host, path, rules).alias("by_rule")))
@@ -103,6 +157,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -
     levels = ["site", "host", "branch", "template"]
     for depth in range(1, len(levels) + 1):
         own = counted.groupBy(levels[:depth]).agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+        own = pooled_siblings(own, levels[: depth - 1])
         tree = tree.join(own, levels[:depth]).withColumn("share", (F.col("blocked") + SMOOTHING * F.col("share")) / (F.col("n") + SMOOTHING)).drop("n", "blocked")
     by_path = template(paths.select("host", "path").distinct()).join(tree, levels).select(F.col("host").alias("__host"), F.col("path").alias("__path"), "share")
     joined = parsed.join(by_path, (F.col("judged.host") == F.col("__host")) & (F.col("judged.path") == F.col("__path")), "left")

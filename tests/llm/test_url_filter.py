@@ -1,6 +1,6 @@
 """Address rules on hand-worked cases, and template verdicts learned from them."""
 
-from stratocast.llm.url_filter import Rule, judge, page_verdicts
+from stratocast.llm.url_filter import Rule, judge, page_verdicts, pool_alike
 
 CASES = [
     ("http://Example.COM/en/1", "example.com", "/en/1", "example.com/en/", "block"),
@@ -42,3 +42,13 @@ def test_pages_unlike_any_labelled_one_are_allowed(spark, mid_dir):
     allowed = {(r.host[-3:], r.path.split("/")[1]) for r in rows if r.verdict == "allow"}
     assert blocked == {("net", "es"), ("net", "fr")}
     assert allowed == {("net", "en"), ("net", "de"), *(("org", x) for x in ("en", "de", "es", "fr"))}
+
+
+def test_small_branches_pool_with_siblings_like_them(spark):
+    assert pool_alike([(0, 900), (1, 8), (5, 6), (290, 300)]) == [(0, 900), (1, 8), (295, 306), (295, 306)]
+    assert pool_alike([]) == [] and pool_alike([(2, 3)]) == [(2, 3)]
+    rules = (Rule("block", "site.org/spam/a"), Rule("block", "site.org/junk/a"), Rule("allow", "site.org/news/"), Rule("allow", "site.org/blog/a"))
+    kinds = (("spam/a", 200), ("junk/a", 3), ("junk/b", 3), ("news/a", 2_000), ("blog/a", 3), ("blog/b", 3))
+    pages = spark.createDataFrame([(f"http://site.org/{kind}{i}",) for kind, n in kinds for i in range(n)], "url string")
+    found = {(r.judged.path[:7], r.judged.verdict) for r in judge(pages, rules).collect()}
+    assert found == {("/spam/a", "block"), ("/junk/a", "block"), ("/junk/b", "block"), ("/news/a", "allow"), ("/blog/a", "allow"), ("/blog/b", "allow")}
