@@ -4,6 +4,8 @@ A text is a weighted set of shingles of five words. Improved consistent weighted
 draws, for each of many hashes, one shingle and level of a text, so that two texts draw
 the same one with a probability equal to their weighted Jaccard similarity. Texts that
 agree on a whole band of draws are compared, and linked if the similarity is reached.
+Most links are found by comparing each text with two members of its band group. Where a
+group still falls into several classes, all texts of different classes are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ BUCKETS = 1 << 18
 RARE = 100
 
 
+#: Texts on either side of a block of comparisons, which one task makes at once.
+BLOCK_TEXTS = 250
+
+
 def shingles(reader: WordReader, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, shingle, count) of a chunk's distinct shingles in order of text.
 
@@ -179,6 +185,64 @@ def similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verified, "a bigint, b bigint")
 
 
+def open_blocks(signed: DataFrame, labels: DataFrame) -> DataFrame:
+    """(band, key, row, column, asks, id, component): blocks of comparisons that are still open.
+
+    In a band group, texts outside its largest component ask all members. Both sides are
+    dealt into blocks, so a text is repeated once for each block and not for each pair.
+    Groups of up to three are decided by two members; equal groups of several bands count once.
+    """
+    groups = signed.groupBy("band", "key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 3")
+    groups = groups.groupBy("n", "members").agg(F.min(F.struct("band", "key")).alias("group")).select("n", "group.*")
+    members = signed.join(cut_lineage(groups), ["band", "key"]).join(labels, "id", "left")
+    members = cut_lineage(members.withColumn("component", F.coalesce("component", "id")))
+    sizes = members.groupBy("band", "key", "n", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("band", "key", "n").agg(F.max(F.struct("size", "component")).alias("largest")).where("largest.size < n")
+    blocks = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
+    largest = largest.select("band", "key", F.col("largest.component").alias("main"), blocks(F.col("n") - F.col("largest.size")).alias("rows"), blocks(F.col("n")).alias("columns"))
+    dealt = members.join(cut_lineage(largest), ["band", "key"])
+    own, each = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = dealt.where("component != main").select("band", "key", own("rows").alias("row"), each("columns").alias("column"), F.lit(True).alias("asks"), "id", "component")
+    asked = dealt.select("band", "key", each("rows").alias("row"), own("columns").alias("column"), F.lit(False).alias("asks"), "id", "component")
+    return asking.unionByName(asked)
+
+
+def links_in_blocks(blocks: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """(a, b): links that join the components of each block wherever the similarity is reached."""
+    table = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def linked(block: pa.Table) -> pa.Table:
+        reader = WordReader(lower_case_letters_and_digits())
+        asks, ids, component = (block.column(c).to_numpy() for c in ("asks", "id", "component"))
+        column, sets = block.column("text").combine_chunks(), []
+        for i in range(len(ids)):
+            data = np.frombuffer(column[i].as_buffer(), np.uint8)
+            _, shingle, count = shingles(reader, data, np.array([0, len(data)]))
+            sets.append((shingle, count * table.value[shingle % np.uint64(BUCKETS)]))
+        total = np.array([w.sum() for _, w in sets])
+        asked, component = np.flatnonzero(~asks), component.copy()
+        found: list[tuple[int, int]] = []
+        if len(asked) and asks.any():
+            every = np.concatenate([sets[i][0] for i in asked])
+            order = np.argsort(every, kind="stable")
+            every, weight = every[order], np.concatenate([sets[i][1] for i in asked])[order]
+            holder = np.repeat(np.arange(len(asked)), [len(sets[i][0]) for i in asked])[order]
+            for i in np.flatnonzero(asks):
+                shingle, own = sets[i]
+                start = np.searchsorted(every, shingle)
+                n = np.searchsorted(every, shingle, "right") - start
+                at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                common = np.bincount(holder[at], np.minimum(np.repeat(own, n), weight[at]), len(asked))
+                alike = common >= similarity * (total[i] + total[asked] - common)
+                for j in asked[alike]:
+                    if component[i] != component[j]:
+                        found.append((ids[i], ids[j]))
+                        component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return blocks.join(texts, "id").groupBy("band", "key", "row", "column").applyInArrow(linked, "a bigint, b bigint")
+
+
 def near_copy_classes(documents: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, class_id) of every document that has a copy or near copy; others are absent.
 
@@ -190,7 +254,8 @@ def near_copy_classes(documents: DataFrame, similarity: float = SIMILARITY, key:
     later = cut_lineage(later_copies(texts))
     distinct = without_ids(texts, later)
     weights = shingle_weights(distinct)
-    pairs = cut_lineage(candidate_pairs(cut_lineage(signatures(distinct, weights))))
+    signed = cut_lineage(signatures(distinct, weights))
+    pairs = cut_lineage(candidate_pairs(signed))
     _, in_pairs = split_by_keys(distinct, pairs.select("id").distinct(), "id")
     compared = cut_lineage(in_pairs)
     best = pairs.groupBy("id").agg(F.max_by("other", F.struct("bands", "other")).alias("other"))
@@ -203,8 +268,11 @@ def near_copy_classes(documents: DataFrame, similarity: float = SIMILARITY, key:
     apart = apart.where(F.coalesce("id_component", "id") != F.coalesce("other_component", "other"))
     apart = apart.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     more = cut_lineage(similar(cut_lineage(apart), compared, weights, similarity))
+    links = links.unionByName(more)
+    blocks = cut_lineage(open_blocks(signed, connected_components(links)))
+    rest = cut_lineage(links_in_blocks(blocks, compared, weights, similarity))
     copies = later.select(F.col("id").alias("a"), F.col("first").alias("b"))
-    return connected_components(links.unionByName(more).unionByName(copies)).withColumnRenamed("component", "class_id")
+    return connected_components(links.unionByName(rest).unionByName(copies)).withColumnRenamed("component", "class_id")
 
 
 def drop_near_copies(documents: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:

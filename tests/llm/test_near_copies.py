@@ -47,6 +47,21 @@ def test_classes_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected))
 
 
+def test_close_pairs_in_a_large_family_just_below_the_threshold(spark):
+    """Texts with seven words changed are 0.72 to 0.79 alike; pairs that share three changes, 0.83."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base, rows = [word() for _ in range(624)], []
+    for pair in range(150):
+        shared = {i: word() for i in rng.sample(range(5, 620, 5), 3 if pair < 15 else 0)}
+        for _ in range(2):
+            free = [i for i in range(5, 620, 5) if i not in shared]
+            changes = shared | {i: word() for i in rng.sample(free, 7 - len(shared))}
+            rows.append((len(rows), " ".join(changes.get(i, w) for i, w in enumerate(base))))
+    texts = spark.createDataFrame(rows, "id long, text string")
+    assert {r.id: r.class_id for r in near_copy_classes(texts, key="id").collect()} == {i: i - i % 2 for i in range(30)}
+
+
 def test_odd_rows(spark):
     long = "word salad with much to say " * 20_000
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "two words"), (6, "Two, words!"), (7, long), (8, long + "end"), (9, "two words"), (None, "two words"), (None, None), (10, "..."), (11, "!")]
