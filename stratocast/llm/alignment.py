@@ -33,10 +33,11 @@ PAIRS_AT_ONCE = 1_000_000
 
 
 class Encoder(NamedTuple):
-    """``encode`` turns texts into lists of ids; ``spelling`` holds the bytes of each id."""
+    """``encode`` turns texts into lists of ids; ``spelling`` and ``sizes`` hold each id's bytes and their number."""
 
     encode: Callable[[list[str]], list[list[int]]]
     spelling: list[bytes]
+    sizes: np.ndarray
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -73,7 +74,7 @@ def byte_encoder(path: str) -> Encoder:
         spaced = (" " + text for text in texts)
         return [thorough.encode(t, add_special_tokens=False).ids if len(t) > 5000 and long_gap.search(t) else fast.encode_ordinary(t) for t in spaced]
 
-    return Encoder(encode, spelling)
+    return Encoder(encode, spelling, np.array([len(s) for s in spelling]))
 
 
 @cache
@@ -86,7 +87,7 @@ def piece_encoder(path: str) -> Encoder:
         bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
         for i in range(model.get_piece_size())
     ]
-    return Encoder(lambda texts: model.encode(texts, num_threads=1), spelling)
+    return Encoder(lambda texts: model.encode(texts, num_threads=1), spelling, np.array([len(s) for s in spelling]))
 
 
 class Alignment(NamedTuple):
@@ -118,7 +119,7 @@ def align_tokens(a: list[int], b: list[int], sizes_a: np.ndarray, sizes_b: np.nd
     ids_a, ids_b = np.array(a), np.array(b)
     ends_a, ends_b = np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b])
     index_a, index_b = dict(zip(ends_a.tolist(), count(1))), dict(zip(ends_b.tolist(), count(1)))
-    common = sorted(index_a.keys() & index_b.keys())
+    common = list(filter(index_a.__contains__, index_b))  # in order, as dictionaries keep theirs
     cuts_a, cuts_b = (np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (index_a, index_b))
     return Alignment(ids_a, ids_b, ends_a, ends_b, cuts_a, cuts_b)
 
@@ -126,7 +127,6 @@ def align_tokens(a: list[int], b: list[int], sizes_a: np.ndarray, sizes_b: np.nd
 def align_texts(texts: list[str | None], first: Encoder, second: Encoder) -> Iterator[Alignment]:
     """The alignment of each text; nothing for null and empty texts and those that a tokenizer changes."""
     encoders, some = (first, second), [t for t in texts if t]
-    sizes = [np.array([len(s) for s in e.spelling]) for e in encoders]
     encoded = zip(*(e.encode(some) for e in encoders))
     for text in texts:
         if not text:
@@ -134,7 +134,7 @@ def align_texts(texts: list[str | None], first: Encoder, second: Encoder) -> Ite
             continue
         spaced, both = b" " + text.encode(), next(encoded)
         whole = all(b"".join(map(e.spelling.__getitem__, ids)) == spaced for e, ids in zip(encoders, both))
-        yield align_tokens(*both, *sizes) if whole else NOTHING
+        yield align_tokens(*both, first.sizes, second.sizes) if whole else NOTHING
 
 
 def _in_tasks(documents: DataFrame, key: str, text: str, first: Callable[[], Encoder], second: Callable[[], Encoder], columns: dict[str, str], row: Callable) -> DataFrame:
