@@ -12,8 +12,17 @@ Sub-packages:
 * ``operators`` - ``DataFrame -> DataFrame`` building blocks.
 * ``plans``     - jobs that read a folder of tables and chain operators.
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
+
+Functions that run on executors are shipped by value, so a cluster needs no copy of this
+package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"

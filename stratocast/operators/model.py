@@ -1,265 +1,15 @@
-"""Linear temperature model: distributed gradient descent, scoring, metrics, tuning.
-
-The descent is the full-batch least-squares rule: start at ``w = 0``; at step ``t``
-the gradient is ``g = mean((w.x - y) x)`` over every example and
-``w <- w - step / sqrt(t) * g``; from step 2 on, stop once
-``|w - w_prev| < tol * max(|w|, 1)``.  No intercept, no regularisation.
-
-Each step is one Spark job: the weights are broadcast, every task folds its examples'
-gradient into a vector with NumPy, and only the summed gradient (one value per slot
-and candidate) returns to the driver.  Several weight vectors (tuning candidates,
-possibly fitted on different subsets of the rows) advance together in one pass.
-"""
+"""Measuring and choosing models: errors, the holdout split and the best candidate."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratocast.functions import metric_columns
 
 
-def _batch_readers():
-    """Functions reading Arrow batches of sparse vectors: ``flatten`` and ``column``.
-
-    ``flatten`` turns the list columns into (row, slot, value) arrays through their
-    Arrow offsets, without copying row by row; ``column`` reads a plain column as a
-    NumPy array.  Built inside a factory so that the functions shipped to executors
-    carry them by value and need nothing but NumPy and PyArrow there.
-    """
-
-    def column(batch, name: str) -> np.ndarray:
-        return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)
-
-    def flatten(batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        idx_col = batch.column(batch.schema.get_field_index("idx"))
-        val_col = batch.column(batch.schema.get_field_index("val"))
-        offsets = idx_col.offsets.to_numpy()
-        lens = np.diff(offsets)
-        start, stop = int(offsets[0]), int(offsets[-1])
-        idx = idx_col.values.to_numpy(zero_copy_only=False)[start:stop].astype(np.int64, copy=False)
-        val_offsets = val_col.offsets.to_numpy()
-        val = val_col.values.to_numpy(zero_copy_only=False)[int(val_offsets[0]) : int(val_offsets[-1])]
-        rows = np.repeat(np.arange(batch.num_rows), lens)
-        return rows, idx, val.astype(np.float64, copy=False)
-
-    return flatten, column
-
-
-# Largest total size of per-task gradient vectors sent straight to the driver; beyond
-# it partial gradients are summed by a shuffle on the slot index.
-DIRECT_GRADIENT_BYTES = 32 << 20
-# Largest weight matrix broadcast in one pass; more candidates are split into groups.
-WEIGHT_BROADCAST_BYTES = 256 << 20
-
-
-def candidate_groups(k_count: int, width: int, limit: int = WEIGHT_BROADCAST_BYTES) -> list[list[int]]:
-    """Split candidates so that each group's weights (``group x width`` doubles) fit the limit."""
-    per_candidate = width * 8
-    if per_candidate > limit:
-        raise ValueError(
-            f"one weight vector of {width} slots exceeds the broadcast limit of {limit} bytes"
-        )
-    size = max(1, limit // per_candidate)
-    return [list(range(i, min(i + size, k_count))) for i in range(0, k_count, size)]
-
-
-def gradient_sums(
-    examples: DataFrame,
-    weights: np.ndarray,
-    subsets: Sequence[Sequence[int]] | None = None,
-) -> np.ndarray:
-    """``sum over examples of (w_k.x - y) x`` for every row ``w_k`` of ``weights``.
-
-    ``examples`` has ``label, idx, val`` and, when ``subsets`` is given, an integer
-    ``part``: candidate ``k`` then sums only over rows whose ``part`` is in
-    ``subsets[k]``.  Returns an array shaped like ``weights``.
-
-    Each task folds its rows into one vector per candidate.  When all task vectors
-    together are small they go straight to the driver; otherwise their non-zero
-    entries are summed by ``groupBy(k, idx)``.
-    """
-    import pyarrow as pa
-
-    spark = examples.sparkSession
-    k_count, width = weights.shape
-    bc = spark.sparkContext.broadcast(weights)
-    flatten, column = _batch_readers()
-    masks = [np.asarray(sorted(set(s)), dtype=np.int64) for s in subsets] if subsets else None
-    tasks = examples.rdd.getNumPartitions()
-    direct = tasks * k_count * width * 8 <= DIRECT_GRADIENT_BYTES
-
-    def fold(batches):
-        w = bc.value
-        kk, dd = w.shape
-        acc = np.zeros(kk * dd)
-        lanes = np.arange(kk)
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            rows, idx, val = flatten(batch)
-            y = column(batch, "label").astype(np.float64)
-            # pred[r, k] = sum of w[k, idx] * val over the entries of row r
-            contrib = (w[:, idx] * val).T
-            pred = np.bincount(
-                (rows[:, None] * kk + lanes).ravel(), weights=contrib.ravel(), minlength=n * kk
-            ).reshape(n, kk)
-            resid = pred - y[:, None]
-            if masks is not None:
-                part = column(batch, "part")
-                resid = resid * np.stack([np.isin(part, m) for m in masks], axis=1)
-            acc += np.bincount(
-                (lanes * dd + idx[:, None]).ravel(),
-                weights=(resid[rows] * val[:, None]).ravel(),
-                minlength=kk * dd,
-            )
-        if direct:
-            yield pa.RecordBatch.from_pydict({"g": [acc.tobytes()]})
-        else:
-            nz = np.flatnonzero(acc)
-            yield pa.RecordBatch.from_pydict(
-                {"k": (nz // dd).astype(np.int32), "idx": (nz % dd).astype(np.int64), "g": acc[nz]}
-            )
-
-    cols = ["label", "idx", "val"] + (["part"] if masks is not None else [])
-    out = np.zeros((k_count, width))
-    if direct:
-        for row in examples.select(*cols).mapInArrow(fold, "g binary").collect():
-            out += np.frombuffer(row["g"], dtype=np.float64).reshape(k_count, width)
-    else:
-        partial = examples.select(*cols).mapInArrow(fold, "k int, idx bigint, g double")
-        summed = partial.groupBy("k", "idx").agg(F.sum("g").alias("g")).toPandas()
-        if len(summed):
-            out[summed["k"].to_numpy(), summed["idx"].to_numpy()] = summed["g"].to_numpy()
-    bc.unpersist()
-    return out
-
-
-@dataclass
-class Descent:
-    """Result of advancing several step sizes together."""
-
-    steps: list[float]
-    weights: np.ndarray
-    steps_taken: list[int]
-    snapshots: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
-    snapshot_steps: dict[tuple[int, int], int] = field(default_factory=dict)
-
-
-def gradient_descent(
-    examples: DataFrame,
-    n_examples: int | Sequence[int],
-    width: int,
-    steps: Sequence[float],
-    iterations: int,
-    snapshot_at: Sequence[int] = (),
-    tol: float = 1e-3,
-    subsets: Sequence[Sequence[int]] | None = None,
-) -> Descent:
-    """Run the descent for every step size in ``steps`` for up to ``iterations`` steps.
-
-    Each candidate stops on its own convergence test.  ``snapshot_at`` lists step
-    counts whose weights are kept: the snapshot for ``s`` is what a run limited to
-    ``s`` iterations returns.  With ``subsets`` (see :func:`gradient_sums`) candidate
-    ``k`` fits only the rows of its subset and ``n_examples[k]`` is their number.
-    The weights broadcast in one pass are checked against
-    :data:`WEIGHT_BROADCAST_BYTES`; wider models advance their candidates in groups.
-    """
-    k_count = len(steps)
-    step_arr = np.asarray(steps, dtype=np.float64)
-    counts = np.broadcast_to(np.asarray(n_examples, dtype=np.float64), (k_count,)).copy()
-    w = np.zeros((k_count, width))
-    active = counts > 0
-    taken = [0] * k_count
-    snaps: dict[tuple[int, int], np.ndarray] = {}
-    snap_steps: dict[tuple[int, int], int] = {}
-    wanted = sorted(set(int(s) for s in snapshot_at))
-    for t in range(1, iterations + 1):
-        if not active.any():
-            break
-        live = np.flatnonzero(active)
-        g = np.zeros((len(live), width))
-        for group in candidate_groups(len(live), width):
-            ks = live[group]
-            group_subsets = [subsets[k] for k in ks] if subsets else None
-            g[group] = gradient_sums(examples, w[ks], group_subsets)
-        g /= counts[live][:, None]
-        new = w[live] - (step_arr[live] / np.sqrt(t))[:, None] * g
-        for pos, k in enumerate(live):
-            diff = np.linalg.norm(new[pos] - w[k])
-            w[k] = new[pos]
-            taken[k] = t
-            if t >= 2 and diff < tol * max(np.linalg.norm(new[pos]), 1.0):
-                active[k] = False
-        if t in wanted:
-            for k in range(k_count):
-                snaps[(k, t)] = w[k].copy()
-                snap_steps[(k, t)] = taken[k]
-    for k in range(k_count):
-        for s in wanted:
-            if (k, s) not in snaps:
-                snaps[(k, s)] = w[k].copy()
-                snap_steps[(k, s)] = taken[k]
-    return Descent(list(step_arr), w, taken, snaps, snap_steps)
-
-
-def weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
-    """One row per slot: ``idx bigint, weight double``."""
-    pdf = pd.DataFrame({"idx": np.arange(len(weights), dtype=np.int64), "weight": weights.astype(np.float64)})
-    return spark.createDataFrame(pdf, "idx bigint, weight double")
-
-
-def score(examples: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``location, obs_date, actual, predicted`` with ``predicted = w.x``.
-
-    The weight vector is broadcast; every task scores its examples in place, with no
-    shuffle.
-    """
-    return score_many(examples, weights[None, :], ["0"]).select(
-        "location", "obs_date", "actual", "predicted"
-    )
-
-
-def score_many(examples: DataFrame, weights: np.ndarray, names: Sequence[str]) -> DataFrame:
-    """Score every example with every row of ``weights``; ``candidate`` names the row."""
-    import pyarrow as pa
-
-    spark = examples.sparkSession
-    bc = spark.sparkContext.broadcast(weights)
-    names = list(names)
-    flatten, column = _batch_readers()
-
-    def apply(batches):
-        w = bc.value
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            rows, idx, val = flatten(batch)
-            actual = column(batch, "label").astype(np.float64)
-            for k in range(w.shape[0]):
-                pred = np.bincount(rows, weights=w[k, idx] * val, minlength=n)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([names[k]] * n, pa.string()),
-                        batch.column(batch.schema.get_field_index("location")),
-                        batch.column(batch.schema.get_field_index("obs_date")),
-                        pa.array(actual, pa.float64()),
-                        pa.array(pred, pa.float64()),
-                    ],
-                    names=["candidate", "location", "obs_date", "actual", "predicted"],
-                )
-
-    schema = "candidate string, location string, obs_date date, actual double, predicted double"
-    return examples.select("location", "obs_date", "label", "idx", "val").mapInArrow(apply, schema)
-
-
 def regression_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """rmse, mae, rmsle (over rows where both values exceed -1), n and n_log."""
     if by:
@@ -288,46 +38,3 @@ def best_candidate(metrics: DataFrame, position: str = "position") -> DataFrame:
         F.col("rmsle").asc_nulls_last(),
         F.col(position).asc(),
     ).limit(1)
-
-
-def gram_statistics(examples: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """``X^T X`` and ``X^T y`` of the example vectors, summed on the cluster.
-
-    Each example contributes at most 64 products; they are summed by slot pair with
-    partial aggregation, so only the (sparse) statistics reach the driver.
-    """
-    entries = examples.select(
-        "label", F.posexplode(F.arrays_zip("idx", "val")).alias("p", "e")
-    )
-    pairs = examples.select(
-        F.explode(F.arrays_zip("idx", "val")).alias("a"),
-        "idx",
-        "val",
-    ).select(
-        F.col("a.idx").alias("i"),
-        F.explode(F.arrays_zip("idx", "val")).alias("b"),
-        F.col("a.val").alias("vi"),
-    ).select("i", F.col("b.idx").alias("j"), (F.col("vi") * F.col("b.val")).alias("p"))
-    gram_long = pairs.groupBy("i", "j").agg(F.sum("p").alias("s")).toPandas()
-    rhs_long = (
-        entries.groupBy(F.col("e.idx").alias("i"))
-        .agg(F.sum(F.col("e.val") * F.col("label")).alias("s"))
-        .toPandas()
-    )
-    gram = np.zeros((width, width))
-    gram[gram_long["i"].to_numpy(), gram_long["j"].to_numpy()] = gram_long["s"].to_numpy()
-    rhs = np.zeros(width)
-    rhs[rhs_long["i"].to_numpy()] = rhs_long["s"].to_numpy()
-    return gram, rhs
-
-
-def least_squares_weights(gram: np.ndarray, rhs: np.ndarray, rcond: float = 1e-10) -> np.ndarray:
-    """Minimum-norm solution of the normal equations ``G w = b``.
-
-    One-hot blocks make ``G`` singular; the pseudo-inverse gives one least-squares
-    solution, and every least-squares solution has the same fitted values.
-    """
-    vals, vecs = np.linalg.eigh(gram)
-    cutoff = rcond * max(vals.max(initial=0.0), 1e-300)
-    inv = np.where(vals > cutoff, 1.0 / np.where(vals > cutoff, vals, 1.0), 0.0)
-    return vecs @ (inv * (vecs.T @ rhs))

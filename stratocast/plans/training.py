@@ -12,11 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratocast import sources
+from stratocast.operators import least_squares as L
 from stratocast.operators import model as M
 from stratocast.operators.daily import (
     daily_temperature_anomalies as _anomalies,
@@ -57,8 +57,6 @@ STEP_SWEEP_ITERATIONS = 100
 HOLDOUT_FRACTION = 0.2
 HOLDOUT_SEED = 42
 TRAIN_PART, TEST_PART = 0, 1
-# Widest vector whose normal equations are solved on the driver.
-MAX_DENSE_WIDTH = 4096
 
 
 @dataclass
@@ -122,17 +120,22 @@ class TrainingData:
     def vocabulary(self) -> DataFrame:
         return cut_lineage(_vocabulary(imputed_categories(self.partials, self.fill)))
 
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """Number of values of each feature in the vocabulary."""
+        return {r["feature"]: r["count"] for r in self.vocabulary.groupBy("feature").count().collect()}
+
     @cached_property
     def width(self) -> int:
-        return self.vocabulary.count() + 5
+        return sum(self.sizes.values()) + 5
 
     @cached_property
     def examples(self) -> DataFrame:
         return cut_lineage(example_vectors(self.daily, self.vocabulary, self.width - 5))
 
     @cached_property
-    def n_examples(self) -> int:
-        return self.examples.count()
+    def sums(self) -> L.Sums:
+        return L.example_sums(self.examples, self.sizes.get("location", 0), self.width)
 
     @cached_property
     def split_examples(self) -> DataFrame:
@@ -142,44 +145,30 @@ class TrainingData:
         return cut_lineage(split.withColumn("part", part).drop("split"))
 
     @cached_property
-    def split_counts(self) -> dict[int, int]:
-        rows = self.split_examples.groupBy("part").count().collect()
-        counts = {TRAIN_PART: 0, TEST_PART: 0}
-        counts.update({r["part"]: r["count"] for r in rows})
-        return counts
+    def split_sums(self) -> L.Sums:
+        return L.example_sums(self.split_examples, self.sizes.get("location", 0), self.width)
 
     @cached_property
     def test_examples(self) -> DataFrame:
         return self.split_examples.where(F.col("part") == TEST_PART)
 
     @cached_property
-    def shared_descent(self) -> tuple[M.Descent, list[float]]:
+    def shared_descent(self) -> tuple[L.Descent, list[float]]:
         """Every tuning step size on the training split and on all rows, in one descent.
 
         Candidates ``0 .. S-1`` fit the training split, ``S .. 2S-1`` all rows, for the
-        same S step sizes; snapshots cover every iteration count the jobs need.
+        same S step sizes; weights are kept for every iteration count the jobs need.
         """
         steps = sorted(set(STEP_GRID) | {ITERATION_SWEEP_STEP, BASELINE_STEP})
-        snapshots = sorted(set(ITERATION_GRID) | {STEP_SWEEP_ITERATIONS, BASELINE_ITERATIONS})
-        n_train = self.split_counts[TRAIN_PART]
-        n_all = n_train + self.split_counts[TEST_PART]
-        descent = M.gradient_descent(
-            self.split_examples,
-            [n_train] * len(steps) + [n_all] * len(steps),
-            self.width,
-            steps + steps,
-            max(snapshots),
-            snapshots,
-            subsets=[[TRAIN_PART]] * len(steps) + [[TRAIN_PART, TEST_PART]] * len(steps),
-        )
-        return descent, steps
-
-    def fit(self, examples: DataFrame, n: int, iterations: int, step: float) -> M.Descent:
-        return M.gradient_descent(examples, n, self.width, [step], iterations)
+        counts = sorted(set(ITERATION_GRID) | {STEP_SWEEP_ITERATIONS, BASELINE_ITERATIONS})
+        split = [L.Candidate(s, parts=(TRAIN_PART,)) for s in steps]
+        whole = [L.Candidate(s, parts=(TRAIN_PART, TEST_PART)) for s in steps]
+        return L.descend(self.split_sums, split + whole, counts), steps
 
     @cached_property
-    def baseline(self) -> M.Descent:
-        return self.fit(self.examples, self.n_examples, BASELINE_ITERATIONS, BASELINE_STEP)
+    def baseline(self) -> L.Weights:
+        descent = L.descend(self.sums, [L.Candidate(BASELINE_STEP)], [BASELINE_ITERATIONS])
+        return descent.weights([(0, BASELINE_ITERATIONS)])
 
 
 # --- preparation queries -------------------------------------------------------------
@@ -272,13 +261,13 @@ def next_day_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_linear_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the baseline model: ten steps of size 0.1 on all daily examples."""
     data = TrainingData(spark, data_dir)
-    return M.weights_frame(spark, data.baseline.weights[0])
+    return data.baseline.table()
 
 
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample predictions of the baseline model."""
     data = TrainingData(spark, data_dir)
-    return M.score(data.examples, data.baseline.weights[0])
+    return L.predict(data.examples, data.baseline)
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,8 +284,8 @@ def train_baseline_model(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, "baseline-model", out_dir)
     data.daily.write.mode("overwrite").parquet(f"{out}/daily")
     data.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
-    M.weights_frame(spark, data.baseline.weights[0]).write.mode("overwrite").parquet(f"{out}/weights")
-    predictions = M.score(data.examples, data.baseline.weights[0])
+    data.baseline.table().write.mode("overwrite").parquet(f"{out}/weights")
+    predictions = L.predict(data.examples, data.baseline)
     predictions.write.mode("overwrite").parquet(f"{out}/predictions")
     saved = spark.read.parquet(f"{out}/predictions")
     M.regression_metrics(saved).write.mode("overwrite").parquet(f"{out}/metrics")
@@ -327,16 +316,16 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _metrics_table(
     spark: SparkSession,
     test: DataFrame,
-    descent: M.Descent,
+    descent: L.Descent,
     cells: list[tuple[int, int, float, int]],
 ) -> DataFrame:
     """Holdout metrics for (position, candidate, step, iterations) cells."""
-    weights = np.stack([descent.snapshots[(k, it)] for _, k, _, it in cells])
+    weights = descent.weights([(k, it) for _, k, _, it in cells])
     names = [str(pos) for pos, _, _, _ in cells]
-    metrics = M.regression_metrics(M.score_many(test, weights, names), by=["candidate"])
+    metrics = M.regression_metrics(L.score(test, weights, names), by=["candidate"])
     meta = spark.createDataFrame(
         [
-            (str(pos), pos, it, float(step), descent.snapshot_steps[(k, it)])
+            (str(pos), pos, it, float(step), descent.taken[it][k])
             for pos, k, step, it in cells
         ],
         "candidate string, position int, iterations int, step double, steps_taken int",
@@ -353,8 +342,8 @@ class Tuning:
     best_iterations: int
     best_step: float
     check: DataFrame
-    refit: np.ndarray
-    baseline: np.ndarray
+    refit: L.Weights
+    baseline: L.Weights
 
 
 def tune(spark: SparkSession, data: TrainingData) -> Tuning:
@@ -382,8 +371,8 @@ def tune(spark: SparkSession, data: TrainingData) -> Tuning:
         best_iterations=best_it,
         best_step=best_step,
         check=check,
-        refit=descent.snapshots[(all_k[best_step], best_it)],
-        baseline=descent.snapshots[(all_k[BASELINE_STEP], BASELINE_ITERATIONS)],
+        refit=descent.weights([(all_k[best_step], best_it)]),
+        baseline=descent.weights([(all_k[BASELINE_STEP], BASELINE_ITERATIONS)]),
     )
 
 
@@ -402,14 +391,15 @@ def evaluate_holdout(
     data_dir: str,
     iterations: int = BASELINE_ITERATIONS,
     step: float = BASELINE_STEP,
+    l1: float = 0.0,
+    l2: float = 0.0,
+    intercept: bool = False,
 ) -> DataFrame:
     """Fit on the training split, then rmse, mae and rmsle on the test split."""
     data = TrainingData(spark, data_dir)
-    n_train = data.split_counts[TRAIN_PART]
-    descent = M.gradient_descent(
-        data.split_examples, [n_train], data.width, [step], iterations, [iterations], subsets=[[TRAIN_PART]]
-    )
+    descent = L.descend(data.split_sums, [L.Candidate(step, l1, l2, intercept, (TRAIN_PART,))], [iterations])
     table = _metrics_table(spark, data.test_examples, descent, [(0, 0, step, iterations)])
+    n_train = data.split_examples.where(F.col("part") == TRAIN_PART).count()
     return table.select(
         "iterations", "step", "steps_taken", "rmse", "mae", "rmsle", "n", "n_log",
         F.lit(n_train).cast("bigint").alias("n_train"),
@@ -431,7 +421,7 @@ def tune_and_refit_model(spark: SparkSession, data_dir: str, out_dir: str | None
     data = TrainingData(spark, data_dir)
     tuning = tune(spark, data)
     out = output_folder(spark, "tuned-model", out_dir)
-    predictions = M.score(data.examples, tuning.refit).select(
+    predictions = L.predict(data.examples, tuning.refit).select(
         "location",
         "obs_date",
         "actual",
@@ -440,7 +430,7 @@ def tune_and_refit_model(spark: SparkSession, data_dir: str, out_dir: str | None
         F.lit(tuning.best_step).alias("step"),
     )
     predictions.write.mode("overwrite").parquet(f"{out}/predictions")
-    M.weights_frame(spark, tuning.refit).write.mode("overwrite").parquet(f"{out}/weights")
+    tuning.refit.table().write.mode("overwrite").parquet(f"{out}/weights")
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -448,7 +438,7 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics before tuning (in sample) and after tuning (on the holdout)."""
     data = TrainingData(spark, data_dir)
     tuning = tune(spark, data)
-    before = M.regression_metrics(M.score(data.examples, tuning.baseline)).select(
+    before = M.regression_metrics(L.predict(data.examples, tuning.baseline)).select(
         F.lit("baseline").alias("model"),
         F.lit("all daily rows, in sample").alias("evaluated_on"),
         F.lit(BASELINE_ITERATIONS).alias("iterations"),
@@ -464,47 +454,9 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_converged_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted values of the ordinary least-squares fit on the same vectors.
-
-    For vectors up to :data:`MAX_DENSE_WIDTH` slots the normal equations are summed on
-    the cluster and solved on the driver by pseudo-inverse; wider vectors use Spark
-    ML's L-BFGS solver, which never forms the matrix.
-    """
+    """Fitted values of the ordinary least-squares fit on the same vectors."""
     data = TrainingData(spark, data_dir)
-    if data.width <= MAX_DENSE_WIDTH:
-        gram, rhs = M.gram_statistics(data.examples, data.width)
-        weights = M.least_squares_weights(gram, rhs)
-        return M.score(data.examples, weights)
-    return _converged_lbfgs(data)
-
-
-def _sparse_vector(width: int):
-    from pyspark.ml.linalg import Vectors, VectorUDT
-
-    def build(idx, val):
-        return Vectors.sparse(width, sorted(zip(idx, val)))
-
-    return F.udf(build, VectorUDT())
-
-
-def _converged_lbfgs(data: TrainingData) -> DataFrame:
-    from pyspark.ml.regression import LinearRegression
-
-    to_vector = _sparse_vector(data.width)
-    frame = data.examples.select(
-        "location", "obs_date", "label", to_vector("idx", "val").alias("features")
-    )
-    model = LinearRegression(
-        fitIntercept=False,
-        regParam=0.0,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=1000,
-        tol=1e-12,
-    ).fit(frame)
-    return model.transform(frame).select(
-        "location", "obs_date", F.col("label").alias("actual"), F.col("prediction").alias("predicted")
-    )
+    return L.predict(data.examples, L.solve(data.sums, data.sizes.get("obs_date", 0)))
 
 
 def predict_unseen_days(spark: SparkSession, data_dir: str, first_unseen: str = "2016-01-01") -> DataFrame:
@@ -521,12 +473,14 @@ def predict_unseen_days(spark: SparkSession, data_dir: str, first_unseen: str =
     fill = fill_values_from_partials(seen_partials, seen_mode)
     daily = daily_from_partials(data.partials, fill)
     vocab = cut_lineage(_vocabulary(imputed_categories(seen_partials, fill)))
-    width = vocab.count()
+    sizes = {r["feature"]: r["count"] for r in vocab.groupBy("feature").count().collect()}
+    width = sum(sizes.values())
     seen = cut_lineage(example_vectors(daily.where(F.col("obs_date") < cutoff), vocab, width))
     unseen = example_vectors(daily.where(F.col("obs_date") >= cutoff), vocab, width)
-    descent = M.gradient_descent(seen, seen.count(), width + 5, [BASELINE_STEP], BASELINE_ITERATIONS)
+    sums = L.example_sums(seen, sizes.get("location", 0), width + 5)
+    descent = L.descend(sums, [L.Candidate(BASELINE_STEP)], [BASELINE_ITERATIONS])
     known = vocab.select("feature", "value")
-    scored = M.score(unseen, descent.weights[0])
+    scored = L.predict(unseen, descent.weights([(0, BASELINE_ITERATIONS)]))
     flags = daily.where(F.col("obs_date") >= cutoff).select(
         "location", "obs_date", "sky"
     )

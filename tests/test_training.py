@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from stratocast.operators import model as M
+from stratocast.operators import least_squares as L
 from stratocast.plans import training as T
 
 CASES = [
@@ -81,14 +81,20 @@ def test_gradient_descent_matches_numpy(spark, small_dir, small_design):
     np.testing.assert_allclose(weights["weight"].to_numpy(), expected, rtol=1e-9, atol=1e-9)
 
 
-def test_candidates_advance_independently(spark, small_design):
+def _slots(weights, model=0):
+    return weights.table(model).toPandas().sort_values("idx")["weight"].to_numpy()
+
+
+@pytest.mark.parametrize("stored_every", [25, 7])
+def test_candidates_advance_independently(spark, small_design, monkeypatch, stored_every):
+    monkeypatch.setattr(L, "STORED_EVERY", stored_every)
     data, _, x, y = small_design
-    descent = M.gradient_descent(data.examples, data.n_examples, data.width, [0.01, 0.5], 30, [5, 30])
+    descent = L.descend(data.sums, [L.Candidate(0.01), L.Candidate(0.5)], [5, 30])
     for k, step in enumerate([0.01, 0.5]):
         for s in (5, 30):
             expected, taken = _descend(x, y, s, step)
-            np.testing.assert_allclose(descent.snapshots[(k, s)], expected, rtol=1e-9, atol=1e-9)
-            assert descent.snapshot_steps[(k, s)] == taken
+            np.testing.assert_allclose(_slots(descent.weights([(k, s)])), expected, rtol=1e-9, atol=1e-9)
+            assert descent.taken[s][k] == taken
 
 
 def test_scores_and_metrics(spark, small_dir, small_design):
@@ -169,22 +175,6 @@ def test_tune_and_refit_matches_brute_force(spark, small_dir, small_design):
     np.testing.assert_allclose(sweep["rmse"], [m[0][0] for m in by_step], rtol=1e-8)
 
 
-def test_candidate_groups_respect_the_broadcast_limit():
-    assert M.candidate_groups(12, 1000, limit=8000 * 5) == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10, 11]]
-    assert M.candidate_groups(3, 10) == [[0, 1, 2]]
-    with pytest.raises(ValueError):
-        M.candidate_groups(1, 100, limit=10)
-
-
-def test_grouped_candidates_match_one_pass(spark, small_design, monkeypatch):
-    data, _, _, _ = small_design
-    together = M.gradient_descent(data.examples, data.n_examples, data.width, [0.01, 0.1, 0.5], 3)
-    monkeypatch.setattr(M, "WEIGHT_BROADCAST_BYTES", data.width * 8)
-    monkeypatch.setattr(M.candidate_groups, "__defaults__", (data.width * 8,))
-    apart = M.gradient_descent(data.examples, data.n_examples, data.width, [0.01, 0.1, 0.5], 3)
-    np.testing.assert_allclose(together.weights, apart.weights, rtol=1e-12, atol=1e-12)
-
-
 def test_partial_sums_equal_rolling_up_imputed_rows(spark, small_dir):
     from stratocast.operators.daily import daily_rollup as rollup_imputed_rows
 
