@@ -8,6 +8,8 @@ length.  A vector has at most eight non-zero entries, so examples are stored as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,9 +65,40 @@ def category_vocabulary(imputed: DataFrame) -> DataFrame:
     )
 
 
-def example_vectors(daily: DataFrame, vocabulary: DataFrame, width: int) -> DataFrame:
+def unit_length() -> list[F.Column]:
+    """The measurements divided by their Euclidean norm in each row; all 0 stay 0."""
+    norm = F.sqrt(sum(F.pow(F.col(c), 2) for c in MEASUREMENTS))
+    return [F.when(norm > 0, F.col(c) / norm).otherwise(F.col(c)) for c in MEASUREMENTS]
+
+
+def standardized(training: DataFrame) -> list[F.Column]:
+    """The measurements less their mean, by their population deviation, both taken from ``training``.
+
+    A measurement that never changes there becomes 0.
+    """
+    fitted = training.agg(
+        *[F.avg(c).alias(f"mean_{c}") for c in MEASUREMENTS],
+        *[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"deviation_{c}") for c in MEASUREMENTS],
+    ).first()
+    scaled = []
+    for c in MEASUREMENTS:
+        mean, deviation = fitted[f"mean_{c}"], fitted[f"deviation_{c}"]
+        scaled.append((F.col(c) - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(0.0))
+    return scaled
+
+
+def example_vectors(
+    daily: DataFrame,
+    vocabulary: DataFrame,
+    width: int,
+    numbers: Sequence[F.Column] | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One row per daily row: ``location, obs_date, label, idx, val`` (sparse vector).
 
+    ``numbers`` are the scaled measurements, by default those of :func:`unit_length`;
+    ``keep`` names further columns to carry along.
+
     ``width`` is the number of vocabulary rows; the measurement slots are
     ``width .. width + 4``.  Categories missing from the vocabulary get no entry (an
     all-zero block), and entries equal to 0 are left out.  The vocabulary is
@@ -81,10 +114,7 @@ def example_vectors(daily: DataFrame, vocabulary: DataFrame, width: int) -> Data
         lookups = lookups.join(
             F.broadcast(slots) if small else slots, _category_value(f) == F.col(f"_v_{f}"), "left"
         )
-    norm = F.sqrt(sum(F.pow(F.col(c), 2) for c in MEASUREMENTS))
-    scaled = [
-        F.when(norm > 0, F.col(c) / norm).otherwise(F.col(c)) for c in MEASUREMENTS
-    ]
+    scaled = list(numbers) if numbers is not None else unit_length()
     entries = [
         *[F.struct(F.col(f"_slot_{f}").alias("i"), F.lit(1.0).alias("v")) for f in CATEGORICAL],
         *[
@@ -94,13 +124,14 @@ def example_vectors(daily: DataFrame, vocabulary: DataFrame, width: int) -> Data
     ]
     kept = F.filter(F.array(*entries), lambda e: e["i"].isNotNull() & (e["v"] != 0))
     return lookups.select(
-        "location", "obs_date", "label", kept.alias("_e")
+        "location", "obs_date", "label", *keep, kept.alias("_e")
     ).select(
         "location",
         "obs_date",
         "label",
         F.col("_e.i").alias("idx"),
         F.col("_e.v").alias("val"),
+        *keep,
     )
 
 

@@ -285,13 +285,14 @@ def _reduced(sums: Sums, weights: np.ndarray, penalty: float) -> np.ndarray:
     return _total(sums.by_location.select("part", "idx", "total").mapInArrow(summed, _schema(width)), slots, width)
 
 
-def solve(sums: Sums, days: int, penalty: float = 0.0) -> Weights:
+def solve(sums: Sums, days: int, penalty: float = 0.0, day_weights: bool = True) -> Weights:
     """The weights with the least squared errors plus ``penalty`` times the squared weights, over all parts.
 
     Each location's weight follows from the shared ones, which leaves equations for the
     shared slots alone. The first ``days`` of them are solved by conjugate gradients, for all
     other slots and the label at once; few slots remain, whose equations are solved directly.
     Where the weights aren't unique, slots that depend on others get no weight of their own.
+    Without ``day_weights`` the first slots play no part.
     """
     slots, days = sums.shared + 2, min(days, sums.shared)
     parts = 1 + int(max(sums.part, default=0))
@@ -304,7 +305,8 @@ def solve(sums: Sums, days: int, penalty: float = 0.0) -> Weights:
     start = np.zeros((slots, len(others)))
     start[others, np.arange(len(others))] = 1
     known = apply(start)
-    of_days = _conjugate_gradients(lambda w: apply(np.vstack([w, np.zeros((slots - days, w.shape[1]))]))[:days], known[:days])
+    target = known[:days] if day_weights else np.zeros((days, len(others)))
+    of_days = _conjugate_gradients(lambda w: apply(np.vstack([w, np.zeros((slots - days, w.shape[1]))]))[:days], target)
     rest = known[others] - known[:days].T @ of_days
     length = np.sqrt(np.maximum(np.diag(sums_of_squares(sums, others)) + penalty, 1e-300))[:-1]
     scaled = rest[:-1, :-1] / np.outer(length, length)

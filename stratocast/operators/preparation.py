@@ -8,6 +8,7 @@ literals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -162,6 +163,7 @@ def sky_partials(prepared: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_obs"),
         *per_measure,
         F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("label_sum"),
+        F.count("label").alias("nn_label"),
         F.min(F.struct("obs_ts", "station_id", "received_at")).alias("first_key"),
     )
 
@@ -183,6 +185,7 @@ def daily_partials(per_sky: DataFrame) -> DataFrame:
         F.sum("n_obs").alias("n_obs"),
         *rolled,
         (F.sum("label_sum") / F.sum("n_obs")).alias("label"),
+        F.try_divide(F.sum("label_sum"), F.sum("nn_label")).alias("known_label"),
         F.min_by("sky", F.col("first_key")).alias("first_sky"),
         F.array_sort(F.collect_set("sky")).alias("skies"),
         F.sum(F.when(F.col("sky").isNull(), F.col("n_obs")).otherwise(0)).alias("null_sky"),
@@ -203,8 +206,12 @@ def fill_values_from_partials(partials: DataFrame, mode: DataFrame) -> FillValue
     return FillValues(sky=mode_row["sky"] if mode_row is not None else None, means=means)
 
 
-def daily_from_partials(partials: DataFrame, fill: FillValues) -> DataFrame:
-    """The imputed daily table: ``location, obs_date, sky, measurements, label, n_obs``."""
+def daily_from_partials(partials: DataFrame, fill: FillValues, keep: Sequence[str] = ()) -> DataFrame:
+    """The imputed daily table: ``location, obs_date, sky, measurements, label, n_obs``.
+
+    ``keep`` names further columns of ``partials``, such as ``known_label``: the mean of
+    the labels that exist, where ``label`` counts missing ones as 0.
+    """
     cols = []
     for c in MEASUREMENTS:
         missing = F.col("n_obs") - F.col(f"nn_{c}")
@@ -217,6 +224,7 @@ def daily_from_partials(partials: DataFrame, fill: FillValues) -> DataFrame:
         *cols,
         "label",
         "n_obs",
+        *keep,
     )
 
 
