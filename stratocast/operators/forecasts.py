@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratocast.functions import absolute_error, squared_error, squared_log_error
+from stratocast.functions import absolute_error, squared_error, squared_log_error, utc_date
 
 # A number as printed: optional sign, digits with optional fraction, optional exponent.
 _NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -288,3 +288,26 @@ def skill_vs_persistence(served: DataFrame) -> DataFrame:
     )
     ratio = F.when(F.col("persistence_rmse") != 0, F.col("model_rmse") / F.col("persistence_rmse"))
     return per_location.withColumn("ratio", ratio)
+
+
+def verify_forecasts(served: DataFrame, latest: DataFrame, locations: DataFrame) -> DataFrame:
+    """Served predictions against the mean temperature observed on the day they are for.
+
+    ``latest`` holds one reading per station and time, ``locations`` one location per
+    station. Readings are summed by station and day before they meet the locations, which
+    are then written as served.
+    """
+    per_station = latest.groupBy("station_id", utc_date("obs_ts").alias("forecast_date")).agg(
+        F.count("temp").alias("n"), F.sum("temp").alias("total")
+    )
+    observed = (
+        per_station.where("n > 0")
+        .join(locations, "station_id")
+        .groupBy(clean_location(F.col("location")).alias("location"), "forecast_date")
+        .agg(F.sum("n").alias("n_obs"), (F.sum("total") / F.sum("n")).alias("observed_temp"))
+    )
+    forecasts = current_forecasts(served).where("pred_temp is not null")
+    ahead = forecasts.select("location", F.date_add("temp_date", 1).alias("forecast_date"), "pred_temp")
+    return ahead.join(observed, ["location", "forecast_date"]).select(
+        "location", "forecast_date", "pred_temp", "n_obs", "observed_temp", (F.col("pred_temp") - F.col("observed_temp")).alias("error")
+    )

@@ -140,22 +140,28 @@ def unmatched_station_files(lines: DataFrame, directory: DataFrame) -> DataFrame
     )
 
 
-def station_year_manifest(
-    wanted: DataFrame, lines: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
-) -> DataFrame:
-    """Every wanted station for every year: archive path and whether its file landed."""
+def wanted_station_years(wanted: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """``station_id, year, path`` of every distinct wanted station and year; the path is the archive's."""
     ids = (
         wanted.select(strip_space("station_id").alias("station_id"))
         .where(F.col("station_id") != "")
         .distinct()
     )
-    grid = ids.select(
+    return ids.select(
         "station_id", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
     ).select(
         "station_id",
         F.col("year").cast("int").alias("year"),
         F.format_string("%d/%s-%d.gz", F.col("year"), F.col("station_id"), F.col("year")).alias("path"),
-        F.format_string("%s-%d.out", F.col("station_id"), F.col("year")).alias("_file"),
+    )
+
+
+def station_year_manifest(
+    wanted: DataFrame, lines: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Every wanted station for every year: archive path and whether its file landed."""
+    grid = wanted_station_years(wanted, first_year, last_year).withColumn(
+        "_file", F.format_string("%s-%d.out", F.col("station_id"), F.col("year"))
     )
     landed = lines.select(F.col("file_name").alias("_file")).distinct().withColumn("landed", F.lit(True))
     return grid.join(broadcast_if_small(landed), "_file", "left").select(

@@ -22,7 +22,7 @@ def run_ingest(lines: DataFrame, directory: DataFrame, out: str) -> DataFrame:
     # The text is tokenised and checked once; observations and quarantine read the result.
     checked = cut_lineage(IG.checked_observations(lines))
     kept = checked.where(F.col("reason").isNull()).drop("reason")
-    IG.label_observations(kept, directory, lines.select("file_name")).write.mode("overwrite").parquet(
+    IG.label_observations(kept, directory, checked.select("file_name")).write.mode("overwrite").parquet(
         f"{out}/observations"
     )
     checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason").write.mode(

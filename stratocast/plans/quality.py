@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratocast import sources
+from stratocast.operators import neighbors as N
 from stratocast.operators import readings as R
 from stratocast.operators import stations as S
 from stratocast.plans.common import output_folder
@@ -35,6 +36,11 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.missing_value_profile(sources.readings(spark, data_dir))
 
 
+def station_neighbor_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily mean temperature against its five nearest stations."""
+    return N.station_neighbor_check(sources.readings(spark, data_dir), sources.station_directory(spark, data_dir))
+
+
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences longer than six hours per station."""
     return R.observation_gaps(sources.readings(spark, data_dir))
@@ -224,3 +230,29 @@ FROM (
   FROM r GROUP BY 1, 2
 )
 """
+
+STATIONS_AGAINST_NEIGHBORS_SQL = """
+with latest as (
+  select *, row_number() over (partition by station_id, obs_ts order by received_at desc) as version from readings
+), daily as (
+  select station_id, cast(timezone('UTC', obs_ts) as date) as obs_date, avg(temp) as temp
+  from latest where version = 1 and temp is not null group by 1, 2
+), positions as (
+  select usaf || '-' || wban as station_id, min({'lat': lat, 'lon': lon}) as p
+  from station_directory where lat is not null and lon is not null group by 1
+), points as (
+  select station_id, cos(radians(p.lat)) * cos(radians(p.lon)) as x, cos(radians(p.lat)) * sin(radians(p.lon)) as y,
+         sin(radians(p.lat)) as z
+  from positions where station_id in (select station_id from daily)
+), pairs as (
+  select a.station_id, b.station_id as neighbor_id,
+         row_number() over (partition by a.station_id order by (a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2,
+                            b.station_id) as place
+  from points a join points b on a.station_id <> b.station_id
+)
+select d.station_id, d.obs_date, d.temp, cast(count(*) as integer) as n_neighbors, avg(n.temp) as neighbor_temp,
+       d.temp - avg(n.temp) as difference
+from daily d join pairs p on p.station_id = d.station_id and p.place <= 5
+join daily n on n.station_id = p.neighbor_id and n.obs_date = d.obs_date
+group by d.station_id, d.obs_date, d.temp
+"""

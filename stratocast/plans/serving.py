@@ -10,8 +10,11 @@ from pyspark.sql.types import StructType
 from stratocast import sources
 from stratocast.operators import forecasts as FC
 from stratocast.operators import requests as RQ
+from stratocast.operators.readings import deduplicate_readings
 from stratocast.operators.sizing import cut_lineage
+from stratocast.operators.stations import station_map
 from stratocast.plans.common import output_folder
+from stratocast.plans.quality import STATION_LOCATIONS_SQL
 from stratocast.sources.text_files import read_prediction_text
 
 
@@ -127,6 +130,13 @@ def forecast_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFra
     return FC.skill_vs_persistence(sources.read_table(spark, data_dir, "served_forecasts"))
 
 
+def verify_served_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served predictions against what stations later observed on the forecast day."""
+    latest = deduplicate_readings(sources.readings(spark, data_dir))
+    served = sources.read_table(spark, data_dir, "served_forecasts")
+    return FC.verify_forecasts(served, latest, station_map(sources.station_directory(spark, data_dir)))
+
+
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared, absolute and squared log error per served prediction."""
     return FC.prediction_errors(_serving(spark, data_dir))
@@ -455,3 +465,20 @@ with numbered as (
 )
 select *, case when persistence_rmse <> 0 then model_rmse / persistence_rmse end as ratio from errors
 """
+
+VERIFIED_FORECASTS_SQL = STATION_LOCATIONS_SQL + """
+, versions as (
+  select *, row_number() over (partition by location, temp_date order by loaded_at desc) as version
+  from served_forecasts
+), latest as (
+  select *, row_number() over (partition by station_id, obs_ts order by received_at desc) as version from readings
+), observed as (
+  select translate(translate(c.location, '''"()', ''), '-', ' ') as location,
+         cast(timezone('UTC', l.obs_ts) as date) as forecast_date, count(*) as n_obs, avg(l.temp) as observed_temp
+  from latest l join chosen c on l.station_id = c.station_id
+  where l.version = 1 and l.temp is not null group by 1, 2
+)
+select v.location, o.forecast_date, v.pred_temp, o.n_obs, o.observed_temp, v.pred_temp - o.observed_temp as error
+from versions v join observed o on v.location = o.location and v.temp_date + 1 = o.forecast_date
+where v.version = 1 and v.pred_temp is not null
+"""

@@ -280,14 +280,17 @@ def train_baseline_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Returns the saved in-sample predictions.
     """
-    data = TrainingData(spark, data_dir)
-    out = output_folder(spark, "baseline-model", out_dir)
+    return save_baseline_model(TrainingData(spark, data_dir), output_folder(spark, "baseline-model", out_dir))
+
+
+def save_baseline_model(data: TrainingData, out: str) -> DataFrame:
+    """Fit the baseline model and write everything that belongs to it; returns the stored predictions."""
     data.daily.write.mode("overwrite").parquet(f"{out}/daily")
     data.vocabulary.write.mode("overwrite").parquet(f"{out}/vocabulary")
     data.baseline.table().write.mode("overwrite").parquet(f"{out}/weights")
     predictions = L.predict(data.examples, data.baseline)
     predictions.write.mode("overwrite").parquet(f"{out}/predictions")
-    saved = spark.read.parquet(f"{out}/predictions")
+    saved = data.spark.read.schema(predictions.schema).parquet(f"{out}/predictions")
     M.regression_metrics(saved).write.mode("overwrite").parquet(f"{out}/metrics")
     return saved
 

@@ -19,6 +19,7 @@ CASES = [
     (Q.attach_station_location, Q.LOCATED_READINGS_SQL),
     (Q.unknown_station_readings, Q.READINGS_OF_UNKNOWN_STATIONS_SQL),
     (Q.location_station_map, Q.STATIONS_PER_LOCATION_SQL),
+    (Q.station_neighbor_check, Q.STATIONS_AGAINST_NEIGHBORS_SQL),
 ]
 
 

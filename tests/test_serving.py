@@ -17,6 +17,7 @@ from stratocast.plans import serving as S
 CASES = [
     (S.clean_prediction_text, S.PARSED_PREDICTIONS_SQL, ()),
     (S.forecast_skill_vs_persistence, S.SKILL_VS_PERSISTENCE_SQL, ()),
+    (S.verify_served_forecasts, S.VERIFIED_FORECASTS_SQL, ()),
     (S.upsert_serving_forecasts, S.MERGED_FORECASTS_SQL, ()),
     (S.prediction_errors, S.SERVED_PREDICTION_ERRORS_SQL, ()),
     (S.forecast_metrics_by_run, S.RUN_METRICS_SQL, ()),
