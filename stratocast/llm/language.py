@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.llm.words import chunks
+from stratocast.llm.words import CHUNK_BYTES, chunks
 from stratocast.operators.sizing import cut_lineage
 
 ORDER = 4
@@ -26,13 +26,9 @@ ORDER = 4
 #: Most n-grams in a model, at about 60 bytes each; beyond it the rarest are left to backoff.
 MAX_GRAMS = 2_000_000
 
-#: Labelled texts, about so many, on which the limits of rejection are set.
-CALIBRATION_TEXTS = 4_000
-
 UNKNOWN = "und"
 
 _BOUNDARY = 1
-_CHUNK_BYTES = 1 << 21
 
 
 class CharacterModel(NamedTuple):
@@ -65,7 +61,7 @@ def gram_stream(column: pa.Array, is_letter: np.ndarray) -> Iterator[tuple[int,
     """
     lower = pc.binary_join_element_wise(pc.utf8_lower(column.fill_null("")), "", "\n")
     sizes = pc.utf8_length(lower).to_numpy(zero_copy_only=False)
-    for low, high, data, _ in chunks(lower, _CHUNK_BYTES):
+    for low, high, data, _ in chunks(lower, CHUNK_BYTES):
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
         letter = is_letter[points]
         kept = letter.copy()
@@ -160,11 +156,11 @@ def cross_entropies(column: pa.Array, models: list[CharacterModel], is_letter: n
     return size, entropy
 
 
-def train(documents: DataFrame, text: str = "text", language: str = "lang", max_grams: int = MAX_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> list[CharacterModel]:
+def train(documents: DataFrame, text: str = "text", language: str = "lang", max_grams: int = MAX_GRAMS) -> list[CharacterModel]:
     """Learn a model for every language that labels a text; unlabelled and null texts don't count.
 
-    N-gram counts cover all texts. The limits of rejection come from about
-    ``calibration_texts`` of them, chosen by a hash of the text.
+    N-gram counts and the limits of rejection cover all labelled texts, so none of them is
+    ever rejected by its own models.
     """
     grams = cut_lineage(count_grams(documents, text, language))
     if grams.count() > max_grams:
@@ -178,20 +174,19 @@ def train(documents: DataFrame, text: str = "text", language: str = "lang", max_
     if not models:
         return models
     labelled = documents.select(documents[text], documents[language]).where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    every = max(1, labelled.count() // calibration_texts)
-    held = documents.sparkSession.sparkContext.broadcast(models)
+    held = documents.sparkSession.sparkContext.broadcast([tuple(m) for m in models])
 
     def excess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = {m.language: k for k, m in enumerate(held.value)}
-        usual = np.array([m.usual for m in held.value])
+        models, is_letter = [CharacterModel(*m) for m in held.value], letters()
+        index = {m.language: k for k, m in enumerate(models)}
+        usual = np.array([m.usual for m in models])
         for batch in batches:
-            size, entropy = cross_entropies(batch.column(0), held.value, letters())
+            size, entropy = cross_entropies(batch.column(0), models, is_letter)
             own = np.array([index.get(x, -1) for x in batch.column(1).to_pylist()], np.int64)
             beyond = (entropy[np.arange(len(own)), own] - usual[own]) * np.sqrt(size)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(np.where((size > 0) & (own >= 0), beyond, 0.0))], names=["lang", "beyond"])
 
-    sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(every)) == 0)
-    beyond = sample.mapInArrow(excess, "lang string, beyond double").groupBy("lang").agg(F.max("beyond").alias("beyond"))
+    beyond = labelled.mapInArrow(excess, "lang string, beyond double").groupBy("lang").agg(F.max("beyond").alias("beyond"))
     highest = {r["lang"]: r["beyond"] for r in beyond.collect()}
     held.destroy()
     return [m._replace(limit=max(10.0, 1.5 * highest.get(m.language, 0.0))) for m in models]
@@ -204,12 +199,12 @@ def identify(documents: DataFrame, models: list[CharacterModel], column: str = "
     is the language's share of the likelihoods per 20 characters. Ties go to the first
     language by name. All rows and columns stay.
     """
-    held = documents.sparkSession.sparkContext.broadcast(models)
+    held = documents.sparkSession.sparkContext.broadcast([tuple(m) for m in models])
     text_at = documents.columns.index(text)
     result = documents.withColumn(column, F.lit(None).cast("struct<language:string,score:double,rejected:boolean>"))
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, is_letter = held.value, letters()
+        models, is_letter = [CharacterModel(*m) for m in held.value], letters()
         names = np.array([m.language for m in models] + [UNKNOWN], object)
         usual, limit = (np.array([getattr(m, x) for m in models]) for x in ("usual", "limit"))
         for batch in batches:
