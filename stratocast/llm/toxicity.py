@@ -234,18 +234,19 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", trainin
 
 def score(documents: DataFrame, model: ToxicityModel, column: str = "score", text: str = "text") -> DataFrame:
     """The documents with the probability of being labelled toxic; a null text scores as an empty one."""
-    held = documents.sparkSession.sparkContext.broadcast(model)
+    held = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
     rows = documents.withColumn(column, F.lit(0.0))
     text_at, score_at = rows.columns.index(text), rows.columns.index(column)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, weights = by_word_count(held.value.weights, 0.0)
+        of_feature, bias = held.value
+        rows, weights = by_word_count(of_feature, 0.0)
         count, worth = feature_counter(rows.get), weights.cumsum(axis=1)
         for batch in batches:
             sums = []
             for value in batch.column(text_at).to_pylist():
                 features, words = count(value)
-                sums.append(held.value.bias + worth[features, words - 1].sum())
+                sums.append(bias + worth[features, words - 1].sum())
             columns = batch.columns
             columns[score_at] = pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -500, 500))))
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
@@ -253,11 +254,20 @@ def score(documents: DataFrame, model: ToxicityModel, column: str = "score", tex
     return rows.mapInArrow(scored, rows.schema)
 
 
+def with_labels(documents: DataFrame, labels: DataFrame, key: str = "doc_id", training_texts: int = TRAINING_TEXTS) -> DataFrame:
+    """The documents of about ``training_texts`` up to twice as many labels, drawn by a hash of the key.
+
+    The drawn labels are few enough to send to all tasks, so the documents are not shuffled.
+    """
+    every = max(1, labels.count() // training_texts)
+    return documents.join(F.broadcast(labels.where(F.pmod(F.xxhash64(key), F.lit(every)) == 0)), key)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of them, by doc_id, is never learned from."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = train(documents.where(~held_out).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(F.col("toxic").isNotNull() & ~held_out)
+    model = train(with_labels(documents, labels))
     scored = score(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
