@@ -30,7 +30,7 @@ SAMPLES = 2
 _WORD = re.compile("▁*[^▁]+|▁+")
 
 #: Bytes of text whose lattices a task holds at once.
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 19
 _SLOTS = 1 << 20
 
 
