@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from stratocast.operators.stations import chosen_locations
 from stratocast.operators.sizing import broadcast_if_small
 
 MODEL_FIELDS = ["location", "obs_date", "sky", *MEASUREMENTS, "label"]
+# More microseconds than there are from 1970 to any arrival.
+ARRIVAL_RANGE = Decimal(10**17)
 PREPARED_COLUMNS = ["station_id", "location", "obs_ts", "received_at", "obs_date", "sky", *MEASUREMENTS, "label"]
 
 
@@ -147,24 +150,33 @@ def impute_missing_features(kept: DataFrame, fill: FillValues) -> DataFrame:
     return kept.select(*[filled.get(c, F.col(c)).alias(c) for c in PREPARED_COLUMNS])
 
 
+def _micros(frame: DataFrame, column: str) -> F.Column:
+    """Microseconds since 1970 of a time column, as a decimal."""
+    return F.unix_micros(F.col(column).cast("timestamp")).cast("decimal(38,0)")
+
+
 def sky_partials(prepared: DataFrame) -> DataFrame:
     """One pass over prepared readings: sums per location, day, sky and ``_kept``.
 
     Imputing a NULL with a global mean ``m`` and averaging gives
     ``(sum of present values + m * missing) / rows``, so the daily table, the global
     means and the vocabulary can all be derived from this small table, and so can
-    the sky-cover counts, which include the rows that are later dropped.  Only
-    declarative aggregates are used (hash aggregation with map-side combining).
+    the sky-cover counts, which include the rows that are later dropped.
+
+    The earliest row of a group is known by one decimal made of its observation and
+    arrival times.  Spark can update decimals in place, so it hashes the readings where a
+    minimum of structs would make it sort them; grouping by station too leaves the
+    station's place in that order to the small result.
     """
     per_measure = []
     for c in MEASUREMENTS:
         per_measure += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"nn_{c}")]
-    return prepared.groupBy("location", "obs_date", "sky", "_kept").agg(
+    return prepared.groupBy("location", "station_id", "obs_date", "sky", "_kept").agg(
         F.count(F.lit(1)).alias("n_obs"),
         *per_measure,
         F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("label_sum"),
         F.count("label").alias("nn_label"),
-        F.min(F.struct("obs_ts", "station_id", "received_at")).alias("first_key"),
+        F.min(_micros(prepared, "obs_ts") * F.lit(ARRIVAL_RANGE) + _micros(prepared, "received_at")).alias("first_times"),
     )
 
 
@@ -186,7 +198,7 @@ def daily_partials(per_sky: DataFrame) -> DataFrame:
         *rolled,
         (F.sum("label_sum") / F.sum("n_obs")).alias("label"),
         F.try_divide(F.sum("label_sum"), F.sum("nn_label")).alias("known_label"),
-        F.min_by("sky", F.col("first_key")).alias("first_sky"),
+        F.min_by("sky", F.struct(F.floor(F.col("first_times") / F.lit(ARRIVAL_RANGE)), "station_id", "first_times")).alias("first_sky"),
         F.array_sort(F.collect_set("sky")).alias("skies"),
         F.sum(F.when(F.col("sky").isNull(), F.col("n_obs")).otherwise(0)).alias("null_sky"),
     )

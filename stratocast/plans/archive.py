@@ -29,8 +29,9 @@ class ObservationTraining(TrainingData):
 
     @property
     def prepared(self) -> DataFrame:
-        # Lines have no arrival time; their place in the archive orders equal times.
-        return prepare_readings(self.observations.withColumn("received_at", F.struct("file_name", "line_no")))
+        # Lines have no arrival time; a station's files by year and their lines order equal times.
+        year = F.regexp_extract("file_name", r"-([0-9]{4})\.", 1).cast("bigint")
+        return prepare_readings(self.observations.withColumn("received_at", F.timestamp_micros(year * 10**11 + F.col("line_no"))))
 
 
 def ingest_archive(archive: str, wanted: DataFrame, directory: DataFrame, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stratocast.operators.preparation import sky_partials
 from stratocast.plans import quality as Q
 from stratocast.plans import serving as S
 from stratocast.plans import training as T
@@ -39,3 +40,9 @@ def test_lookups_prune_serving_months(spark, small_dir, tmp_path):
     assert serving_scans
     assert all("PartitionFilters: [" in s and "month" in s.split("PartitionFilters: [")[1].split("]")[0] for s in serving_scans)
     assert all("INSET" in s or "IN (" in s or "= " in s for s in serving_scans)
+
+
+def test_readings_are_hashed_into_daily_sums(spark, small_dir):
+    plan = _plan(sky_partials(T.TrainingData(spark, small_dir).prepared))
+    sums = [line for line in plan.splitlines() if "Aggregate(" in line and "obs_date" in line]
+    assert len(sums) == 2 and all("HashAggregate(" in line for line in sums)
