@@ -12,8 +12,18 @@ from stratocast.llm import decontamination, language, near_copies, repeated_pass
 from stratocast.plans.common import output_folder
 
 
+#: Bytes of documents that a task hands to Python at once; a longer text goes alone.
+BATCH_BYTES = "4m"
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Bound what tasks hold of long documents, on both sides of the exchange with Python."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every labelled language."""
+    in_small_batches(spark)
     models = language.train(docs)
     column = "language"
     while column in docs.columns:
@@ -24,21 +34,25 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
+    in_small_batches(spark)
     return near_copies.drop_near_copies(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of fifty words or more that an earlier document holds too."""
+    in_small_batches(spark)
     return repeated_passages.remove_repeats(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    in_small_batches(spark)
     return decontamination.decontaminate(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Two sampled segmentations of every document that is left."""
+    in_small_batches(spark)
     return segmentation.sample_segmentations(docs, segmentation.default_model())
 
 
