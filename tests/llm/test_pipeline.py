@@ -29,7 +29,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(r.decoded for r in rows) and {r.sample for r in rows} == {0, 1}
     left = {r.doc_id: r.text for r in decode_ids(result.where("sample = 0"), default_model()).collect()}
     assert left[6].split() == texts[6].split()
-    assert left[7].split() == texts[7].replace(passage, "").split()
+    assert left[7].split() == texts[7].replace(f"end {passage}", "").split()  # both have "end" before the passage
     assert corpus_pipeline.run(spark, _without_rows(spark, tmp_path)).count() == 0
 
 
