@@ -18,6 +18,26 @@ def test_surroundings_are_left_out():
     assert main_text(f"{BEFORE}<article>{nested}</article>{AFTER}", {}) == TEXT
 
 
+def test_learned_weights_find_the_article_on_unusual_pages(spark, mid_dir):
+    weights = learn_weights(spark.read.parquet(f"{mid_dir}/pages.parquet"))
+    body = "".join(f"<p>Paragraph {i} tells at some length how the rain came down on the hills.</p>" for i in range(5))
+    text = re.sub("<p>(.*?)</p>", r"\1\n", body).strip()
+    teaser = "<article><h2>Also new</h2><p>Wind is coming, read on</p></article>"
+    assert main_text(f"{BEFORE}<div>{body}</div>{teaser}{AFTER}", weights) == text
+    assert main_text(f"{BEFORE}{teaser}<div>{body}</div>{AFTER}", weights) == text
+    assert main_text(f"{BEFORE}<article>{body}</article><article><p>A second story.</p></article>{AFTER}", weights) == f"{text}\nA second story."
+    sections = '<h1 class="article-header">Rain</h1><section id="related-work"><p>Others saw rain.</p></section><section id="search-methods"><p>We looked up.</p></section>'
+    assert main_text(f"{BEFORE}<article>{sections}</article>{AFTER}", weights) == "Rain\nOthers saw rain.\nWe looked up."
+
+
+def test_labelled_pages_decide_what_a_name_means(spark):
+    shell = '<body><div class="xq">{}</div><article><p>{}</p></article></body>'
+    pages = spark.createDataFrame([(shell.format("buy this thing now " * 20, "rain fell on the hills " * 20),)] * 3, "html string")
+    page = f"<body><div class='xq'>{'great offers for all ' * 10}</div><div><p>{'it was a wet day ' * 5}</p></div></body>"
+    assert main_text(page, learn_weights(pages)) == ("it was a wet day " * 5).strip()
+    assert "great offers" in main_text(page, {})
+
+
 def test_odd_pages_keep_their_columns(spark):
     pages = [None, "", "   ", "plain words only", "<p>cut off in the mid", "<article><p>cut &am", "<nav>just a menu</nav>", "<p>" + "long text " * 50_000]
     rows = spark.createDataFrame([(i, p, "k") for i, p in enumerate(pages)], "page_id long, html string, inside string")
