@@ -1,21 +1,24 @@
 """Language identification with Kneser-Ney character models.
 
 One interpolated Kneser-Ney model of four characters is learned per language from all
-labelled texts. Spark counts the n-grams; the finished model is a set of sorted key
-arrays that every task holds. A text gets the language with the lowest cross-entropy per
-character, and is rejected when even that one is beyond what labelled texts reach.
+labelled texts. Spark counts the n-grams. Tasks look them up in sorted key arrays, of which
+they hold a bounded part at a time: everything that the probability of a character needs
+goes with the character before it, so the parts are ranges of that one. A text gets the
+language with the lowest cross-entropy per character, and is rejected when even that one is
+beyond what labelled texts reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratocast.llm.words import CHUNK_BYTES, chunks
@@ -23,8 +26,8 @@ from stratocast.operators.sizing import cut_lineage
 
 ORDER = 4
 
-#: Most n-grams in a model, at about 60 bytes each; beyond it the rarest are left to backoff.
-MAX_GRAMS = 2_000_000
+#: N-grams that a task holds at once, at about 60 bytes each; more of them take more passes.
+PART_GRAMS = 2_000_000
 
 UNKNOWN = "und"
 
@@ -32,20 +35,34 @@ _BOUNDARY = 1
 
 
 class CharacterModel(NamedTuple):
-    """One language: log-probabilities and backoff weights by n-gram length.
+    """One language, or a part of it: log-probabilities and backoff weights by n-gram length.
 
     ``keys[n]`` are sorted n-grams of n + 1 characters, 16 bits for each character.
-    ``limit`` is the highest accepted (entropy - usual) * sqrt(characters).
     """
 
-    language: str
     keys: list[np.ndarray]
     log_probability: list[np.ndarray]
     contexts: list[np.ndarray]
     log_backoff: list[np.ndarray]
     unseen: float
-    usual: float
-    limit: float
+
+
+class LanguageModels(NamedTuple):
+    """What all labelled texts say; the n-grams themselves stay in a stored table.
+
+    ``parts`` are ranges of the last character but one. ``singles`` has the single characters
+    of each language with how many different ones precede them, ``discounts`` has one value
+    for each n-gram length. ``usual`` is a language's mean entropy, ``limit`` the highest
+    accepted (entropy - usual) * sqrt(characters).
+    """
+
+    languages: list[str]
+    grams: DataFrame
+    parts: list[tuple[int, int]]
+    singles: list[tuple[np.ndarray, np.ndarray]]
+    discounts: list[list[float]]
+    usual: list[float]
+    limit: list[float]
 
 
 def letters() -> np.ndarray:
@@ -98,36 +115,45 @@ def count_grams(documents: DataFrame, text: str = "text", language: str = "lang"
     return labelled.mapInArrow(counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(language: str, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-    """Interpolated Kneser-Ney from 4-gram counts; shorter n-grams count their left neighbours."""
+def discount(ones: int, twos: int) -> float:
+    """What an n-gram's count loses, by how many n-grams occur once and twice."""
+    return ones / (ones + 2 * twos) if ones and twos else 0.5
+
+
+def _shorter(order: int) -> np.uint64:
+    return np.uint64((1 << 16 * (order - 1)) - 1)
+
+
+def kneser_ney(grams: np.ndarray, counts: np.ndarray, singles: tuple[np.ndarray, np.ndarray], discounts: list[float]) -> CharacterModel:
+    """Interpolated Kneser-Ney from sorted 4-grams; shorter n-grams count their left neighbours.
+
+    The 4-grams may be a part of a language, if it has all those with the same last
+    character but one.
+    """
     levels = []
-    for order in range(ORDER, 0, -1):
-        levels.append((grams, counts.astype(float)))
-        grams, counts = np.unique(grams & np.uint64((1 << 16 * (order - 1)) - 1), return_counts=True)
-    model = CharacterModel(language, [], [], [], [], 0.0, 0.0, 0.0)
-    unseen = 0.0
-    for order, (grams, counts) in enumerate(reversed(levels), 1):
-        ones, twos = (counts == 1).sum(), (counts == 2).sum()
-        discount = ones / (ones + 2 * twos) if ones and twos else 0.5
+    for order in range(ORDER, 1, -1):
+        levels.append((grams, counts))
+        grams, counts = np.unique(grams & _shorter(order), return_counts=True)
+    model = CharacterModel([], [], [], [], 0.0)
+    for order, (grams, counts) in enumerate([singles, *reversed(levels)], 1):
         contexts, context, successors = np.unique(grams >> np.uint64(16), return_inverse=True, return_counts=True)
         total = np.bincount(context, counts)
-        backoff = discount * successors / total
+        backoff = discounts[order - 1] * successors / total
         if order == 1:
             lower = np.full(len(grams), 1 / 65_536)
-            unseen = float(np.log(backoff[0] / 65_536))
+            model = model._replace(unseen=float(np.log(backoff[0] / 65_536)))
         else:
-            shorter = grams & np.uint64((1 << 16 * (order - 1)) - 1)
-            lower = np.exp(model.log_probability[-1][np.searchsorted(model.keys[-1], shorter)])
-        probability = (counts - discount) / total[context] + backoff[context] * lower
+            lower = np.exp(model.log_probability[-1][np.searchsorted(model.keys[-1], grams & _shorter(order))])
         model.keys.append(grams)
-        model.log_probability.append(np.log(probability))
+        model.log_probability.append(np.log((counts - discounts[order - 1]) / total[context] + backoff[context] * lower))
         model.contexts.append(contexts)
         model.log_backoff.append(np.log(backoff))
-    usual = -float((counts * model.log_probability[-1]).sum() / counts.sum())
-    return model._replace(unseen=unseen, usual=usual)
+    return model
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+    if not len(keys):
+        return np.zeros(len(wanted)) + default
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], default)
 
@@ -143,84 +169,137 @@ def log_probabilities(model: CharacterModel, grams: np.ndarray) -> np.ndarray:
     return result
 
 
-def cross_entropies(column: pa.Array, models: list[CharacterModel], is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(characters of each text, cross-entropy per character by text and language)."""
-    size, entropy = np.zeros(len(column), np.int64), np.zeros((len(column), len(models)))
-    for low, key, ends in gram_stream(column, is_letter):
-        own = slice(low, low + len(ends))
-        size[own] = np.diff(ends, prepend=0)
-        gram, grams = pd.factorize(key)
-        for k, model in enumerate(models):
-            sums = np.concatenate([[0.0], np.cumsum(log_probabilities(model, grams)[gram])])
-            entropy[own, k] = -np.diff(sums[ends], prepend=0.0) / np.maximum(size[own], 1)
-    return size, entropy
+def count_orders(grams: DataFrame) -> list[DataFrame]:
+    """(lang, gram, n) for one to four characters; shorter n-grams count their left neighbours."""
+    levels = [grams]
+    for order in range(ORDER, 1, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit(int(_shorter(order))))
+        levels.insert(0, levels[0].groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n")))
+    return levels
 
 
-def train(documents: DataFrame, text: str = "text", language: str = "lang", max_grams: int = MAX_GRAMS) -> list[CharacterModel]:
-    """Learn a model for every language that labels a text; unlabelled and null texts don't count.
+def _previous() -> Column:
+    return F.shiftrightunsigned("gram", 16).bitwiseAND(F.lit(0xFFFF))
 
-    N-gram counts and the limits of rejection cover all labelled texts, so none of them is
-    ever rejected by its own models.
-    """
-    grams = cut_lineage(count_grams(documents, text, language))
-    if grams.count() > max_grams:
-        grams = grams.orderBy(F.desc("n"), "lang", "gram").limit(max_grams)
-    table = grams.toPandas()
-    models = []
-    for name, own in table.groupby("lang"):
-        key = own["gram"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(key)
-        models.append(kneser_ney(name, key[order], own["n"].to_numpy()[order]))
-    if not models:
-        return models
-    labelled = documents.select(documents[text], documents[language]).where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    held = documents.sparkSession.sparkContext.broadcast([tuple(m) for m in models])
 
-    def excess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, is_letter = [CharacterModel(*m) for m in held.value], letters()
-        index = {m.language: k for k, m in enumerate(models)}
-        usual = np.array([m.usual for m in models])
-        for batch in batches:
-            size, entropy = cross_entropies(batch.column(0), models, is_letter)
-            own = np.array([index.get(x, -1) for x in batch.column(1).to_pylist()], np.int64)
-            beyond = (entropy[np.arange(len(own)), own] - usual[own]) * np.sqrt(size)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(np.where((size > 0) & (own >= 0), beyond, 0.0))], names=["lang", "beyond"])
+def _parts(grams: DataFrame, most: int) -> list[tuple[int, int]]:
+    """Ranges of the last character but one with at most ``most`` n-grams, or with one such character."""
+    parts, held = [[0, 0]], 0
+    for character, n in grams.groupBy(_previous().alias("previous")).count().orderBy("previous").collect():
+        if held and held + n > most:
+            parts[-1][1] = character
+            parts.append([character, 0])
+            held = 0
+        held += n
+    parts[-1][1] = 1 << 16
+    return [(low, high) for low, high in parts]
 
-    beyond = labelled.mapInArrow(excess, "lang string, beyond double").groupBy("lang").agg(F.max("beyond").alias("beyond"))
-    highest = {r["lang"]: r["beyond"] for r in beyond.collect()}
-    held.destroy()
-    return [m._replace(limit=max(10.0, 1.5 * highest.get(m.language, 0.0))) for m in models]
 
+def _load(models: LanguageModels, low: int, high: int) -> tuple[list[CharacterModel], list[float]]:
+    """(models of one part, sum of log-probabilities of each language's own characters in it)."""
+    table = models.grams.where(_previous().between(low, high - 1)).toPandas()
+    keys, own_sums = [], []
+    by_language = dict(iter(table.groupby("lang")))
+    for name, singles, discounts in zip(models.languages, models.singles, models.discounts):
+        own = by_language.get(name, table.iloc[:0])
+        gram, n = own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.float64)
+        order = np.argsort(gram)
+        keys.append(kneser_ney(gram[order], n[order], singles, discounts))
+        own_sums.append(float((n[order] * keys[-1].log_probability[-1]).sum()))
+    return keys, own_sums
 
-def identify(documents: DataFrame, models: list[CharacterModel], column: str = "language", text: str = "text") -> DataFrame:
+
+def add_log_likelihoods(documents: DataFrame, models: LanguageModels, column: str, text: str) -> tuple[DataFrame, np.ndarray]:
+    """The documents with a struct column (size, sums), and each language's sum over its own texts.
+
+    ``size`` counts characters, ``sums`` has a text's log-probability for each language. Each
+    part of the models takes one pass; between passes the rows are stored.
+    """
+    rows = documents.withColumn(column, F.lit(None).cast("struct<size:bigint,sums:array<double>>"))
+    schema, text_at, width = rows.schema, documents.columns.index(text), len(models.languages)
+    own_sums = np.zeros(width)
+    for number, (low, high) in enumerate(models.parts):
+        part, sums = _load(models, low, high)
+        own_sums += sums
+        held = documents.sparkSession.sparkContext.broadcast([tuple(m) for m in part])
+
+        def added(batches: Iterator[pa.RecordBatch], held=held, low=low, high=high) -> Iterator[pa.RecordBatch]:
+            part, is_letter = [CharacterModel(*m) for m in held.value], letters()
+            for batch in batches:
+                before = batch.column(batch.num_columns - 1)
+                size, sums = np.zeros(len(before), np.int64), np.zeros((len(before), width))
+                if before.null_count == 0 and len(before):
+                    sums += before.field(1).flatten().to_numpy().reshape(sums.shape)
+                for first, key, ends in gram_stream(batch.column(text_at), is_letter):
+                    own = slice(first, first + len(ends))
+                    size[own] = np.diff(ends, prepend=0)
+                    gram, grams = pd.factorize(key)
+                    previous = (grams >> np.uint64(16)) & np.uint64(0xFFFF)
+                    here = (previous >= low) & (previous < high)
+                    for k, model in enumerate(part):
+                        running = np.concatenate([[0.0], np.cumsum(np.where(here, log_probabilities(model, grams), 0.0)[gram])])
+                        sums[own, k] += np.diff(running[ends], prepend=0.0)
+                kind = batch.schema.field(batch.num_columns - 1).type
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * width, pa.int32()), pa.array(sums.ravel()))
+                struct = pa.StructArray.from_arrays([pa.array(size), lists.cast(kind.field(1).type)], fields=list(kind))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], struct], schema=batch.schema)
+
+        rows = rows.mapInArrow(added, schema)
+        if number + 1 < len(models.parts):
+            rows = cut_lineage(rows)
+            held.destroy()
+    return rows, own_sums
+
+
+def train(documents: DataFrame, text: str = "text", language: str = "lang", part_grams: int = PART_GRAMS) -> LanguageModels:
+    """Learn a model for every language that labels a text; unlabelled and null texts don't count.
+
+    N-gram counts and the limits of rejection cover all labelled texts, so none of them is
+    ever rejected by its own models. ``part_grams`` bounds memory and changes no result.
+    """
+    grams = cut_lineage(count_grams(documents, text, language))
+    orders = count_orders(grams)
+    tally = [
+        level.groupBy("lang").agg(F.lit(i).alias("i"), F.count_if(F.col("n") == 1).alias("ones"), F.count_if(F.col("n") == 2).alias("twos"), F.sum("n").alias("n"))
+        for i, level in enumerate(orders)
+    ]
+    found = {(r["lang"], r["i"]): r for r in reduce(DataFrame.union, tally).collect()}
+    names = sorted({name for name, _ in found})
+    if not names:
+        return LanguageModels([], grams, [], [], [], [], [])
+    single = {name: own.sort_values("gram") for name, own in orders[0].toPandas().groupby("lang")}
+    singles = [(single[x]["gram"].to_numpy(np.int64).view(np.uint64), single[x]["n"].to_numpy(np.float64)) for x in names]
+    discounts = [[discount(found[x, i]["ones"], found[x, i]["twos"]) for i in range(ORDER)] for x in names]
+    models = LanguageModels(names, grams, _parts(grams, part_grams), singles, discounts, [], [])
+
+    labelled = documents.select(documents[text].alias("text"), documents[language].alias("lang")).where("text is not null and lang is not null")
+    rows, own_sums = add_log_likelihoods(labelled, models, "likelihood", "text")
+    usual = [-float(total) / found[x, ORDER - 1]["n"] for x, total in zip(names, own_sums)]
+    at = F.array_position(F.lit(names), F.col("lang")).cast("int")
+    size = F.col("likelihood.size")
+    beyond = (-F.element_at("likelihood.sums", at) / size - F.element_at(F.lit(usual), at)) * F.sqrt(size)
+    highest = dict(rows.where(size > 0).groupBy("lang").agg(F.max(beyond)).collect())
+    return models._replace(usual=usual, limit=[max(10.0, 1.5 * highest.get(x, 0.0)) for x in names])
+
+
+def identify(documents: DataFrame, models: LanguageModels, column: str = "language", text: str = "text") -> DataFrame:
     """The documents with a struct column: language, score from 0 to 1, rejected.
 
     A null text, or one without letters, is rejected as ``und`` with score 0. The score
     is the language's share of the likelihoods per 20 characters. Ties go to the first
-    language by name. All rows and columns stay.
+    language by name. All rows and columns stay; a column of the same name is replaced.
     """
-    held = documents.sparkSession.sparkContext.broadcast([tuple(m) for m in models])
-    text_at = documents.columns.index(text)
-    result = documents.withColumn(column, F.lit(None).cast("struct<language:string,score:double,rejected:boolean>"))
-
-    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, is_letter = [CharacterModel(*m) for m in held.value], letters()
-        names = np.array([m.language for m in models] + [UNKNOWN], object)
-        usual, limit = (np.array([getattr(m, x) for m in models]) for x in ("usual", "limit"))
-        for batch in batches:
-            size, entropy = cross_entropies(batch.column(text_at), models, is_letter)
-            best, score, rejected = np.full(len(size), len(models)), np.zeros(len(size)), np.ones(len(size), bool)
-            if models:
-                some, lowest = size > 0, entropy.argmin(axis=1)
-                least = entropy.min(axis=1)
-                best = np.where(some, lowest, best)
-                score = np.where(some, 1 / np.exp(np.minimum(20, size)[:, None] * (least[:, None] - entropy)).sum(axis=1), 0.0)
-                rejected = ~some | ((least - usual[lowest]) * np.sqrt(size) > limit[lowest])
-            kind = batch.schema.field(batch.num_columns - 1).type
-            struct = pa.StructArray.from_arrays([pa.array(names[best], kind.field(0).type), pa.array(score), pa.array(rejected)], fields=list(kind))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], struct], schema=batch.schema)
-
-    return result.mapInArrow(identified, result.schema)
+    unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    if not models.languages:
+        return documents.withColumn(column, unknown)
+    rows, _ = add_log_likelihoods(documents.drop(column), models, column, text)
+    size, sums = F.col(column)["size"], F.col(column)["sums"]
+    most = F.array_max(sums)
+    best = F.array_position(sums, most).cast("int")
+    share = F.aggregate(sums, F.lit(0.0), lambda total, x: total + F.exp(F.least(F.lit(20), size) * (x - most) / size))
+    rejected = (-most / size - F.element_at(F.lit(models.usual), best)) * F.sqrt(size) > F.element_at(F.lit(models.limit), best)
+    known = F.struct(F.element_at(F.lit(models.languages), best).alias("language"), (1 / share).alias("score"), rejected.alias("rejected"))
+    return rows.withColumn(column, F.when(size > 0, known).otherwise(unknown))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
