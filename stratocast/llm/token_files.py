@@ -56,9 +56,16 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        special = sorted((re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(special)})") if special else None
         self.forget()
 
+    def _parts(self, text: str) -> list[str]:
+        """Words of a text; the string of a special token is one, and the text before it ends there."""
+        if not self.special or not self.special.search(text):
+            return _PART.findall(text)
+        return [w for i, part in enumerate(self.special.split(text)) for w in ([part] if i % 2 else _PART.findall(part))]
+
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -76,7 +83,7 @@ class WordTokenizer:
         """(ids of all texts with the end id after each, how many each text has)."""
         if len(self.number) > KEPT_WORDS:
             self.forget()
-        parts = [_PART.findall(t) for t in texts]
+        parts = [self._parts(t) for t in texts]
         every = [*chain.from_iterable(parts)]
         code, distinct = pd.factorize(np.array(every, object)) if every else (np.zeros(0, np.int64), np.zeros(0, object))
         new = [w for w in distinct.tolist() if w not in self.number]

@@ -13,7 +13,6 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def expected(rows):
     tokenizer = Tokenizer.from_file(MODEL)
-    tokenizer.encode_special_tokens = True
     start, found = 0, []
     for key, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -34,7 +33,7 @@ def test_grammar_round_trip():
 
 
 def test_odd_texts(spark, tmp_path):
-    texts = [None, "", " ", "a  b\n\n c\t d ", "<|endoftext|> it's 12,5\xa0%", "é\u2003漢字 \x1c x \x85y", "word " * 40_000, "same", "same"]
+    texts = [None, "", " ", "a  b\n\n c\t d ", "<|endoftext|> it's  <|endoftext|>\n\n 12,5\xa0%<|endoftext|><|endoftext|>", "é\u2003漢字 \x1c x \x85y", "word " * 40_000, "same", "same"]
     rows = [(7 * i % 9, t) for i, t in enumerate(texts)]
     documents = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, part int")
     write_token_files(documents, str(tmp_path / "a"), MODEL)
