@@ -143,7 +143,9 @@ def remove_repeats(documents: DataFrame, length: int = PASSAGE_WORDS, key: str =
     as given. A cut word goes with the white space after it. Documents that repeat whole
     end up with an empty text. Null texts stay null. All rows and columns stay.
     """
-    column = "__repeats"
+    column = "repeats"
+    while any(c.lower().startswith(column) for c in documents.columns):
+        column += "_"
     marked = _with_repeats(documents, length, key, text, column)
     text_at, repeats_at = marked.columns.index(text), marked.columns.index(column)
 

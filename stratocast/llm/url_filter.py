@@ -135,10 +135,10 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -
     blocked pages, then the site (last two names of the host), the host, the first segment
     and the whole template, each pooled with siblings like it and smoothed towards the one
     before. A template without any labelled page is allowed and has no share. All rows and
-    columns stay; a null address has no host.
+    columns stay, but a column ``judged`` is replaced; a null address has no host.
     """
-    host, path = host_and_path(F.col(url))
-    parsed = pages.withColumn("judged", F.struct(host.alias("host"), path.alias("path"), fitting_rule(host, path, rules).alias("by_rule")))
+    host, path = host_and_path(F.col("page")[url])
+    parsed = pages.select(F.struct("*").alias("page")).withColumn("judged", F.struct(host.alias("host"), path.alias("path"), fitting_rule(host, path, rules).alias("by_rule")))
     hosts = varying_segments(parsed.select("judged.host", "judged.path"))
 
     def template(rows: DataFrame) -> DataFrame:
@@ -163,7 +163,8 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url") -
     joined = parsed.join(by_path, (F.col("judged.host") == F.col("__host")) & (F.col("judged.path") == F.col("__path")), "left")
     verdict = F.coalesce("judged.by_rule.verdict", F.when(F.col("share") >= BLOCKED_SHARE, "block").otherwise("allow"))
     judged = F.struct("judged.host", "judged.path", "judged.by_rule.rule", verdict.alias("verdict"), by_path["share"].alias("share"))
-    return joined.withColumn("judged", judged).select(*pages.columns, "judged")
+    kept = [F.col("page")[c].alias(c) for c in pages.columns if c != "judged"]
+    return joined.select(*kept, judged.alias("judged"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def test_small_texts_match_brute_force(spark):
     for i in range(12, 40):
         words = [rng.choice("abc") for _ in range(rng.randrange(40))]
         texts[i] = " ".join([*words, *passage.split()[rng.randrange(20) :], *words])
-    documents = spark.createDataFrame([(i, t, "s", 1) for i, t in texts.items()], "doc_id long, text string, id string, start int")
+    documents = spark.createDataFrame([(i, t, "s", 1, "r") for i, t in texts.items()], "doc_id long, text string, id string, start int, repeats string")
     for length in (5, 12, 20):
         cleaned = remove_repeats(documents, length)
         assert cleaned.columns == documents.columns

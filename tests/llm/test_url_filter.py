@@ -19,7 +19,7 @@ CASES = [
 
 
 def test_hosts_paths_and_longest_rules(spark):
-    pages = spark.createDataFrame([(i, c[0], "h") for i, c in enumerate(CASES)], "page_id long, url string, host string")
+    pages = spark.createDataFrame([(i, c[0], "h", 0.5, "old") for i, c in enumerate(CASES)], "page_id long, url string, host string, share double, judged string")
     rows = judge(pages).orderBy("page_id").collect()
     assert len(rows) == len(CASES)
     for row, (_, host, path, rule, verdict) in zip(rows, CASES):
