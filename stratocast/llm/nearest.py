@@ -3,7 +3,8 @@
 Median splits cut a shard into small leaves with tight bounding boxes. The best possible
 inner product of a query with a box bounds all its vectors, so leaves are visited from
 the highest bound down until none can beat the scores a query has already. Those scores
-go on from shard to shard.
+go on from shard to shard. A first search of a part of all vectors gives every task a
+score to start from, so tasks return only vectors that can still be among the best.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ LEAF_VECTORS = 256
 #: Queries sent to all tasks at once; more take further passes over the vectors.
 QUERIES_AT_ONCE = 20_000
 
+#: One vector in so many is searched first, for the score that the others have to reach.
+FIRST_PART = 64
+
 
 def kd_leaves(vectors: np.ndarray) -> list[np.ndarray]:
     """Row numbers of the leaves: the widest side is split at its median until leaves are small."""
@@ -39,11 +43,11 @@ def kd_leaves(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 class BestScores:
-    """The highest scores of each query so far, ties to the smaller id."""
+    """The highest scores of each query from ``least`` on, ties to the smaller id."""
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int):
         self.own, self.queries, self.k = ids, queries, k
-        self.score = np.full((len(ids), k), -np.inf)
+        self.score = np.repeat(np.nextafter(least, -np.inf)[:, None], k, axis=1)
         self.id = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def add(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
@@ -70,6 +74,12 @@ class BestScores:
             for x in np.unique(leaf):
                 self.add(rows[leaf == x], ids[leaves[x]], vectors[leaves[x]])
 
+    def found(self) -> pa.RecordBatch:
+        """(query_id, vec_id, score) of all vectors held."""
+        row, place = np.nonzero((self.score > -np.inf) & (self.id < np.iinfo(np.int64).max))
+        columns = self.own[row], self.id[row, place], self.score[row, place].astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
+
 
 def usable_vectors(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
     """(id, vector) with components floor(256 x); rows with null or non-finite ones are left out."""
@@ -85,39 +95,50 @@ def _by_dimension(ids: np.ndarray, vectors: pa.ListArray) -> Iterator[tuple[int,
         yield int(n), ids[rows], flat[(start[rows] - start[0])[:, None] + np.arange(n)]
 
 
+def search_tasks(rows: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]], least: dict[int, float], k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` best of ``rows`` for each query, none below its ``least`` score.
+
+    ``queries`` holds ids and vectors by the vectors' length.
+    """
+    start = {n: (ids, vectors, np.array([least.get(i, -np.inf) for i in ids.tolist()])) for n, (ids, vectors) in queries.items()}
+    held = rows.sparkSession.sparkContext.broadcast(start)
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {n: BestScores(*x, k) for n, x in held.value.items()}
+        for batch in batches:
+            for n, ids, vectors in _by_dimension(batch.column(0).to_numpy(), batch.column(1)):
+                if n in best:
+                    best[n].search(ids, vectors)
+        for x in best.values():
+            yield x.found()
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = rows.mapInArrow(searched, "query_id bigint, vec_id bigint, score bigint")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest integer inner products of each query.
 
     Components count as floor(256 x). Vectors with null or non-finite components take no
-    part, and only vectors of one length are compared. A row is no neighbour of itself.
-    Results are exact while inner products stay below 2 ** 53.
+    part, and only vectors of one length are compared. Ties go to the smaller id. Rows with
+    a query's own id are no neighbours of it; other repeated rows count one by one. Of
+    several queries with one id, only that with the smallest vector is asked. Results are
+    exact while inner products stay below 2 ** 53.
     """
     rows = usable_vectors(embeddings, key, vector)
-    asked = cut_lineage(usable_vectors(queries, key, vector))
+    asked = cut_lineage(usable_vectors(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector")))
+    first = rows.where(F.pmod(F.xxhash64("id"), F.lit(FIRST_PART)) == 0).repartition("id")
     passes = max(1, -(-asked.count() // QUERIES_AT_ONCE))
     found = None
     for turn in range(passes):
         block = asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn).toArrow().combine_chunks()
         ids, vectors = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in block.columns)
-        by_size = {n: x for n, *x in _by_dimension(ids.to_numpy(), vectors)} if len(ids) else {}
-        held = rows.sparkSession.sparkContext.broadcast(by_size)
-
-        def searched(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            best = {n: BestScores(*x, k) for n, x in held.value.items()}
-            for batch in batches:
-                for n, ids, vectors in _by_dimension(batch.column(0).to_numpy(), batch.column(1)):
-                    if n in best:
-                        best[n].search(ids, vectors)
-            for x in best.values():
-                row, place = np.nonzero(x.score > -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.own[row]), pa.array(x.id[row, place]), pa.array(x.score[row, place].astype(np.int64))], names=["query_id", "vec_id", "score"]
-                )
-
-        part = rows.mapInArrow(searched, "query_id bigint, vec_id bigint, score bigint")
+        by_size = {n: (i, v) for n, i, v in _by_dimension(ids.to_numpy(), vectors)} if len(ids) else {}
+        reached = search_tasks(first, by_size, {}, k).where(F.col("rank") == k).toPandas()
+        part = search_tasks(rows, by_size, dict(zip(reached["query_id"].tolist(), reached["score"].tolist())), k)
         found = part if found is None else found.unionByName(part)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
