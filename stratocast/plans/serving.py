@@ -243,8 +243,8 @@ def invalid_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests with no served prediction for their day."""
     keys = RQ.valid_request_keys(sources.forecast_requests(spark, data_dir))
-    answered = RQ.lookup_day(keys, _serving(spark, data_dir)).select("request_id").distinct()
-    return keys.join(answered, "request_id", "left_anti").select("request_id", "city_key", "req_date")
+    answered = RQ.day_answers(keys, _serving(spark, data_dir)).select("city_key", "req_date").distinct()
+    return keys.join(answered, ["city_key", "req_date"], "left_anti").select("request_id", "city_key", "req_date")
 
 
 def approx_top_requested_cities(spark: SparkSession, data_dir: str) -> DataFrame:
