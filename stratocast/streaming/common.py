@@ -85,6 +85,10 @@ def run_until_drained(
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """For each key, the columns of its row from the highest batch."""
+    """For each key, the columns of its row from the highest batch.
+
+    Rows are dealt by key first: few keys repeat, so sorting whole files for partial
+    results would take memory and save nothing.
+    """
     latest = F.max_by(F.struct(*columns), F.col(BATCH_COLUMN)).alias("_r")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
+    return rows.repartition(*keys).groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in columns])
