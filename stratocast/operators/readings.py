@@ -98,11 +98,12 @@ def missing_value_profile(readings: DataFrame) -> DataFrame:
 
 
 def observation_gaps(readings: DataFrame, gap_hours: float = 6.0) -> DataFrame:
-    """Intervals longer than ``gap_hours`` between consecutive distinct times of a station."""
-    times = readings.select("station_id", "obs_ts").distinct()
-    paired = next_in_order(
-        times, ["station_id"], ["obs_ts"], ["obs_ts"], ["gap_end"], sizes_from=readings.select("station_id", "obs_ts")
-    )
+    """Intervals longer than ``gap_hours`` between consecutive distinct times of a station.
+
+    A repeated time is followed by itself after no time at all, so repeats need no removal.
+    """
+    times = readings.select("station_id", "obs_ts")
+    paired = next_in_order(times, ["station_id"], ["obs_ts"], ["obs_ts"], ["gap_end"], sizes_from=times)
     return (
         paired.select(
             "station_id",

@@ -7,6 +7,9 @@ its ordering column, cut at approximate quantiles.  Window work is done per
 (group, chunk); the rows at chunk edges are then fixed with a table that has one row
 per chunk.  Chunk edges are computed once and materialised, so every branch of a
 plan assigns a row to the same chunk.
+
+Rows with equal ordering values share a chunk.  Only where so many of them are found that
+they would fill one, exact copies are collapsed before the window and expanded after it.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark.sql import types as T
 from stratocast.operators.sizing import cut_lineage
 
 # Rows of one group handled by one window task before the group is split.
-CHUNK_ROWS = 2_000_000
+CHUNK_ROWS = 500_000
 # Most chunks a single group is cut into.
 MAX_CHUNKS = 4096
 
 CHUNK = "_chunk"
 SPLITS = "_splits"
+PILED = "_piled"
+COPIES = "_copies"
 POS = "_pos"
 LAST = "_last_in_chunk"
 FIRST = "_chunk_first"
@@ -52,39 +57,34 @@ def _same(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return cond
 
 
-def chunk_groups(
+def chunk_cuts(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
     chunk_rows: int = CHUNK_ROWS,
     sizes_from: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Add ``_chunk``: 0 for groups of at most ``chunk_rows`` rows, else the number
-    of quantile cut points of ``order_col`` at or below the row's value.
+) -> DataFrame | None:
+    """One stored row per group of more than ``chunk_rows`` rows, or ``None`` without any.
 
-    Rows with equal ``order_col`` values always share a chunk, and chunk numbers grow
-    with ``order_col``, so (group, chunk, order) sorts like (group, order).
+    ``_splits`` are the positions of ``order_col`` where the group is cut, and ``_piled``
+    says whether a single position holds so many rows that cuts fell on it repeatedly.
 
     ``sizes_from`` may give a cheaper frame with the group columns whose group sizes
     bound those of ``df`` (for example the raw rows before copies are collapsed); it
     is scanned instead of ``df`` to decide whether any group needs splitting, and,
     when it also has ``order_col``, to place the cut points.
-
-    Returns the chunked frame and the materialised cut points (one row per split
-    group), or ``None`` when no group needed splitting.
     """
     counted = sizes_from if sizes_from is not None else df
     if sizes_from is not None and counted.count() <= chunk_rows:
         # No group can be larger than the whole (cheaply counted) input.
-        return df.withColumn(CHUNK, F.lit(0)), None
-    positioned = df.withColumn(POS, _position(df, order_col))
+        return None
     sizes = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= chunk_rows:
-        return df.withColumn(CHUNK, F.lit(0)), None
+    hot = cut_lineage(sizes.where(F.col("_n") > chunk_rows))
+    largest = hot.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return None
     pieces = min(MAX_CHUNKS, math.ceil(largest / chunk_rows))
     fractions = [i / pieces for i in range(1, pieces)]
-    hot = cut_lineage(sizes.where(F.col("_n") > chunk_rows))
     # A group of n rows keeps about n / chunk_rows of the cut points, so all cut points
     # together number at most one per chunk_rows input rows plus one per hot group:
     # small enough to broadcast at any input size.
@@ -100,10 +100,41 @@ def chunk_groups(
         .join(F.broadcast(hot), list(group_cols))
     )
     thinned = F.filter(F.col("_q"), lambda q, i: (i + 1) % stride == 0)
-    cuts = cut_lineage(quantiles.select(*group_cols, F.array_distinct(thinned).alias(SPLITS)))
-    chunked = positioned.join(F.broadcast(cuts), list(group_cols), "left")
+    distinct = F.array_distinct(thinned)
+    return cut_lineage(
+        quantiles.select(*group_cols, distinct.alias(SPLITS), (F.size(distinct) < F.size(thinned)).alias(PILED))
+    )
+
+
+def _chunked(df: DataFrame, group_cols: Sequence[str], order_col: str, cuts: DataFrame | None) -> DataFrame:
+    """``df`` with ``_chunk``, the number of the group's cuts at or below the row's position."""
+    if cuts is None:
+        return df.withColumn(CHUNK, F.lit(0))
+    positioned = df.withColumn(POS, _position(df, order_col))
+    joined = positioned.join(F.broadcast(cuts.drop(PILED)), list(group_cols), "left")
     chunk = F.coalesce(F.size(F.filter(F.col(SPLITS), lambda s: s <= F.col(POS))), F.lit(0))
-    return chunked.withColumn(CHUNK, chunk).drop(SPLITS, POS), hot.select(*group_cols)
+    return joined.withColumn(CHUNK, chunk).drop(SPLITS, POS)
+
+
+def chunk_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    chunk_rows: int = CHUNK_ROWS,
+    sizes_from: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Add ``_chunk``: 0 for groups of at most ``chunk_rows`` rows, else the number
+    of quantile cut points of ``order_col`` at or below the row's value.
+
+    Rows with equal ``order_col`` values always share a chunk, and chunk numbers grow
+    with ``order_col``, so (group, chunk, order) sorts like (group, order).
+    ``sizes_from`` is as for :func:`chunk_cuts`.
+
+    Returns the chunked frame and the groups that were split, or ``None`` when no group
+    needed splitting.
+    """
+    cuts = chunk_cuts(df, group_cols, order_col, chunk_rows, sizes_from)
+    return _chunked(df, group_cols, order_col, cuts), None if cuts is None else cuts.select(*group_cols)
 
 
 def next_in_order(
@@ -114,6 +145,8 @@ def next_in_order(
     out_cols: Sequence[str],
     chunk_rows: int = CHUNK_ROWS,
     sizes_from: DataFrame | None = None,
+    *,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add, for each row, the values of the next row of its group.
 
@@ -121,16 +154,44 @@ def next_in_order(
     ordering column must be a timestamp, date or number.  The last row of a group
     gets NULLs.  Rows with equal group and ordering values are ordered arbitrarily
     among themselves.  Output: every input column plus ``out_cols``.
+
+    A pile of copies that would fill a chunk is collapsed to one row with their number,
+    on the map side, so it never reaches one task.  Of ``c`` copies the first ``c - 1``
+    are followed by a copy of themselves, the last by the next row.
+
+    ``keep_chunk`` keeps ``_chunk`` where groups were split. Rows lie together by the group
+    columns and ``_chunk``, so sums by these and further columns need no other shuffle.
     """
-    chunked, split_groups = chunk_groups(df, group_cols, order_cols[0], chunk_rows, sizes_from)
+    cuts = chunk_cuts(df, group_cols, order_cols[0], chunk_rows, sizes_from)
+    if cuts is None or cuts.where(PILED).isEmpty():
+        following = _next_rows(df, group_cols, order_cols, value_cols, out_cols, cuts)
+        return following if keep_chunk else following.drop(CHUNK)
+    single = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    following = _next_rows(single, group_cols, order_cols, value_cols, out_cols, cuts)
+    expanded = following.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
+    last = F.col("_copy") == F.col(COPIES)
+    chunk = [CHUNK] if keep_chunk else []
+    return expanded.select(*df.columns, *chunk, *[F.when(last, F.col(o)).otherwise(F.col(v)).alias(o) for v, o in zip(value_cols, out_cols)])
+
+
+def _next_rows(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_cols: Sequence[str],
+    out_cols: Sequence[str],
+    cuts: DataFrame | None,
+) -> DataFrame:
+    """:func:`next_in_order` with known cuts, which add ``_chunk``, and without regard to piles of copies."""
+    chunked = _chunked(df, group_cols, order_cols[0], cuts)
     w = Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
     leads = [F.lead(v).over(w).alias(o) for v, o in zip(value_cols, out_cols)]
-    if split_groups is None:
+    if cuts is None:
         return chunked.select(*df.columns, *leads)
     inner = chunked.select("*", *leads, F.lead(F.lit(1)).over(w).isNull().alias(LAST))
     # Only split groups have chunk edges to fix: one row per chunk of such a group.
     firsts = (
-        chunked.join(F.broadcast(split_groups), list(group_cols), "left_semi")
+        chunked.join(F.broadcast(cuts.select(*group_cols)), list(group_cols), "left_semi")
         .groupBy(*group_cols, CHUNK)
         .agg(F.min_by(F.struct(*value_cols), F.struct(*order_cols)).alias(FIRST))
     )
@@ -146,7 +207,7 @@ def next_in_order(
         .alias(o)
         for v, o in zip(value_cols, out_cols)
     ]
-    return joined.select(*df.columns, *fixed)
+    return joined.select(*df.columns, CHUNK, *fixed)
 
 
 def order_prefix(value: str | Column, length: int = 2) -> Column:

@@ -46,3 +46,11 @@ def test_readings_are_hashed_into_daily_sums(spark, small_dir):
     plan = _plan(sky_partials(T.TrainingData(spark, small_dir).prepared))
     sums = [line for line in plan.splitlines() if "Aggregate(" in line and "obs_date" in line]
     assert len(sums) == 2 and all("HashAggregate(" in line for line in sums)
+
+
+def _shuffles(df) -> int:
+    return sum("Exchange hashpartitioning" in line for line in _plan(df).splitlines())
+
+
+def test_gaps_shuffle_readings_once(spark, small_dir):
+    assert _shuffles(Q.observation_gaps(spark, small_dir)) == 1

@@ -63,3 +63,12 @@ def test_labels_stay_exact_when_stations_are_split(spark, small_dir, monkeypatch
     w = Window.partitionBy("station_id", F.year("obs_ts")).orderBy("obs_ts", "received_at")
     exp = readings.select("station_id", "obs_ts", "received_at", "temp", F.lead("temp").over(w).alias("label"))
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_piles_of_copies_are_followed_by_themselves(spark):
+    rows = [("hot", 5, 1.0)] * 900 + [("hot", t, float(t)) for t in range(6, 200)] + [("g", 1, None), ("g", 2, 4.0)]
+    df = spark.createDataFrame(rows, "g string, t int, v double")
+    got = next_in_order(df, ["g"], ["t"], ["v"], ["next_v"], chunk_rows=100)
+    assert "sequence(1, _copies" in got._jdf.queryExecution().toString()
+    exp = df.select("*", F.lead("v").over(Window.partitionBy("g").orderBy("t")).alias("next_v"))
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
