@@ -17,42 +17,40 @@ from pyspark.sql import functions as F
 
 from stratocast.functions import normalized_sky, utc_date
 from stratocast.operators.readings import MEASUREMENTS
-from stratocast.operators.sequence import next_in_order
+from stratocast.operators.sequence import CHUNK, next_in_order
 from stratocast.operators.stations import chosen_locations
 from stratocast.operators.sizing import broadcast_if_small
 
 MODEL_FIELDS = ["location", "obs_date", "sky", *MEASUREMENTS, "label"]
 # More microseconds than there are from 1970 to any arrival.
 ARRIVAL_RANGE = Decimal(10**17)
+# Columns beside the station that tell which task has a labelled reading.
+PLACES = ["_year", CHUNK]
 PREPARED_COLUMNS = ["station_id", "location", "obs_ts", "received_at", "obs_date", "sky", *MEASUREMENTS, "label"]
 
 
-def next_observation_label(readings: DataFrame) -> DataFrame:
+def next_observation_label(readings: DataFrame, keep_places: bool = False) -> DataFrame:
     """Add ``label``: the temperature of the station's next observation in the same year.
 
     Rows are ordered by ``obs_ts`` then ``received_at`` within a station and UTC year;
     NULL temperatures are not skipped and the last row of a station-year gets NULL.
 
-    Exact copies are first collapsed to one row with a copy count (aggregated on the
-    map side), so a large group of copies never reaches one task.  A row with ``c``
-    copies expands back to ``c`` rows: the first ``c - 1`` are followed by a copy of
-    themselves and take their own temperature, the last takes the next row's.
+    Of several copies of a row all but the last are followed by a copy, so they take
+    their own temperature; the last takes the next row's.
+
+    ``keep_places`` keeps the columns by which the result is dealt to tasks, for
+    :func:`sky_partials` to sum rows where they are.
     """
-    columns = readings.columns
-    distinct_rows = readings.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    with_year = distinct_rows.withColumn("_year", F.year("obs_ts"))
-    raw_groups = readings.select("station_id", F.year("obs_ts").alias("_year"), "obs_ts")
     labelled = next_in_order(
-        with_year,
+        readings.withColumn("_year", F.year("obs_ts")),
         ["station_id", "_year"],
-        ["obs_ts", "received_at"],
+        ["obs_ts", "received_at", "temp"],
         ["temp"],
-        ["_next_temp"],
-        sizes_from=raw_groups,
+        ["label"],
+        sizes_from=readings.select("station_id", F.year("obs_ts").alias("_year"), "obs_ts"),
+        keep_chunk=keep_places,
     )
-    expanded = labelled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    label = F.when(F.col("_copy") < F.col("_copies"), F.col("temp")).otherwise(F.col("_next_temp"))
-    return expanded.select(*columns, label.alias("label"))
+    return labelled if keep_places else labelled.select(*readings.columns, "label")
 
 
 def sky_cover_counts(
@@ -87,7 +85,7 @@ def prepare_readings(labelled_located: DataFrame, min_present: int = 4) -> DataF
     """Located, labelled readings with normalized sky and ``_kept``: whether the row
     has at least ``min_present`` of the nine model fields present.
 
-    Columns: :data:`PREPARED_COLUMNS` plus ``_kept``.
+    Columns: :data:`PREPARED_COLUMNS` plus ``_kept`` and those of :data:`PLACES` that the input has.
     """
     prepared = labelled_located.select(
         "station_id",
@@ -98,6 +96,7 @@ def prepare_readings(labelled_located: DataFrame, min_present: int = 4) -> DataF
         normalized_sky("sky").alias("sky"),
         *MEASUREMENTS,
         "label",
+        *[c for c in PLACES if c in labelled_located.columns],
     )
     present = sum(F.col(c).isNotNull().cast("int") for c in MODEL_FIELDS)
     return prepared.withColumn("_kept", present >= min_present)
@@ -109,7 +108,7 @@ def drop_sparse_readings(labelled_located: DataFrame, min_present: int = 4) -> D
     Input: located readings with ``label``.  Output columns: :data:`PREPARED_COLUMNS`
     with the normalized sky.
     """
-    return prepare_readings(labelled_located, min_present).where("_kept").drop("_kept")
+    return prepare_readings(labelled_located, min_present).where("_kept").drop("_kept", *PLACES)
 
 
 def feature_means(kept: DataFrame) -> DataFrame:
@@ -171,13 +170,14 @@ def sky_partials(prepared: DataFrame) -> DataFrame:
     per_measure = []
     for c in MEASUREMENTS:
         per_measure += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"nn_{c}")]
-    return prepared.groupBy("location", "station_id", "obs_date", "sky", "_kept").agg(
+    places = [c for c in PLACES if c in prepared.columns]
+    return prepared.groupBy("location", "station_id", *places, "obs_date", "sky", "_kept").agg(
         F.count(F.lit(1)).alias("n_obs"),
         *per_measure,
         F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("label_sum"),
         F.count("label").alias("nn_label"),
         F.min(_micros(prepared, "obs_ts") * F.lit(ARRIVAL_RANGE) + _micros(prepared, "received_at")).alias("first_times"),
-    )
+    ).drop(*PLACES)
 
 
 def sky_counts_from_partials(per_sky: DataFrame) -> DataFrame:
@@ -199,8 +199,6 @@ def daily_partials(per_sky: DataFrame) -> DataFrame:
         (F.sum("label_sum") / F.sum("n_obs")).alias("label"),
         F.try_divide(F.sum("label_sum"), F.sum("nn_label")).alias("known_label"),
         F.min_by("sky", F.struct(F.floor(F.col("first_times") / F.lit(ARRIVAL_RANGE)), "station_id", "first_times")).alias("first_sky"),
-        F.array_sort(F.collect_set("sky")).alias("skies"),
-        F.sum(F.when(F.col("sky").isNull(), F.col("n_obs")).otherwise(0)).alias("null_sky"),
     )
 
 
@@ -240,16 +238,11 @@ def daily_from_partials(partials: DataFrame, fill: FillValues, keep: Sequence[st
     )
 
 
-def imputed_categories(partials: DataFrame, fill: FillValues) -> DataFrame:
-    """Distinct ``location, obs_date, sky`` combinations seen in imputed readings.
+def imputed_categories(per_sky: DataFrame, fill: FillValues) -> DataFrame:
+    """``location, obs_date, sky`` combinations seen in imputed readings, from :func:`sky_partials`.
 
     A sky value appears when some reading carried it, or, for the mode, when some
     reading had no sky; this feeds :func:`stratocast.operators.features.category_vocabulary`.
     """
-    skies = F.when(
-        F.col("null_sky") > 0,
-        F.array_union(F.col("skies"), F.array(F.lit(fill.sky).cast("string"))),
-    ).otherwise(F.col("skies"))
-    return partials.select(
-        "location", "obs_date", F.explode_outer(F.filter(skies, lambda s: s.isNotNull())).alias("sky")
-    )
+    sky = F.coalesce(F.col("sky"), F.lit(fill.sky).cast("string"))
+    return per_sky.where("_kept").select("location", "obs_date", sky.alias("sky"))

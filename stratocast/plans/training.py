@@ -29,6 +29,7 @@ from stratocast.operators.daily import (
 from stratocast.operators.features import category_vocabulary as _vocabulary
 from stratocast.operators.features import example_entries, example_vectors
 from stratocast.operators.preparation import (
+    PLACES,
     FillValues,
     daily_from_partials,
     daily_partials,
@@ -84,11 +85,11 @@ class TrainingData:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return prepare_readings(_label(self.located))
+        return prepare_readings(_label(self.located, keep_places=True))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return self.prepared.where("_kept").drop("_kept")
+        return self.prepared.where("_kept").drop("_kept", *PLACES)
 
     @cached_property
     def per_sky(self) -> DataFrame:
@@ -105,8 +106,7 @@ class TrainingData:
 
     @cached_property
     def partials(self) -> DataFrame:
-        # A cheap roll-up of the stored per-sky table; not stored again.
-        return daily_partials(self.per_sky)
+        return cut_lineage(daily_partials(self.per_sky))
 
     @cached_property
     def fill(self) -> FillValues:
@@ -118,7 +118,7 @@ class TrainingData:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return cut_lineage(_vocabulary(imputed_categories(self.partials, self.fill)))
+        return cut_lineage(_vocabulary(imputed_categories(self.per_sky, self.fill)))
 
     @cached_property
     def sizes(self) -> dict[str, int]:
@@ -475,7 +475,7 @@ def predict_unseen_days(spark: SparkSession, data_dir: str, first_unseen: str =
     seen_mode = _sky_mode(sky_counts_from_partials(data.per_sky.where(F.col("obs_date") < cutoff)))
     fill = fill_values_from_partials(seen_partials, seen_mode)
     daily = daily_from_partials(data.partials, fill)
-    vocab = cut_lineage(_vocabulary(imputed_categories(seen_partials, fill)))
+    vocab = cut_lineage(_vocabulary(imputed_categories(data.per_sky.where(F.col("obs_date") < cutoff), fill)))
     sizes = {r["feature"]: r["count"] for r in vocab.groupBy("feature").count().collect()}
     width = sum(sizes.values())
     seen = cut_lineage(example_vectors(daily.where(F.col("obs_date") < cutoff), vocab, width))

@@ -54,3 +54,9 @@ def _shuffles(df) -> int:
 
 def test_gaps_shuffle_readings_once(spark, small_dir):
     assert _shuffles(Q.observation_gaps(spark, small_dir)) == 1
+
+
+def test_labelled_readings_are_shuffled_once(spark, small_dir):
+    # The other shuffle is that of the small station directory.
+    assert _shuffles(T.drop_sparse_readings(spark, small_dir)) == 2
+    assert _shuffles(sky_partials(T.TrainingData(spark, small_dir).prepared)) == 2
