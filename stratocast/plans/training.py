@@ -204,6 +204,7 @@ def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept readings with missing sky and measurements filled."""
     data = TrainingData(spark, data_dir)
+    data.prepared = cut_lineage(data.prepared)
     return _impute(data.kept, data.fill)
 
 

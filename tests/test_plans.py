@@ -60,3 +60,7 @@ def test_labelled_readings_are_shuffled_once(spark, small_dir):
     # The other shuffle is that of the small station directory.
     assert _shuffles(T.drop_sparse_readings(spark, small_dir)) == 2
     assert _shuffles(sky_partials(T.TrainingData(spark, small_dir).prepared)) == 2
+
+
+def test_imputing_reads_stored_readings(spark, small_dir):
+    assert _shuffles(T.impute_missing_features(spark, small_dir)) == 0
