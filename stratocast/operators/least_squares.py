@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,9 +105,13 @@ def example_sums(examples: DataFrame, locations: int, width: int) -> Sums:
     single = rows.select("location", "slot", "part", F.inline("e")).groupBy("location", "slot", "part", "i").agg(F.sum("v").alias("v"))
     lists = single.groupBy("location", "slot").agg(F.collect_list(F.struct("part", "i", "v")).alias("e"))
     stored = cut_lineage(lists.select("location", "slot", F.col("e.part").alias("part"), F.col("e.i").alias("idx"), F.col("e.v").alias("total")))
-    pairs = rows.select("part", F.explode("e").alias("a"), "e").select("part", "a", F.explode("e").alias("b"))
+    # Every two slots meet once; the products are the same the other way round.
+    first = rows.select("part", F.posexplode("e").alias("at", "a"), "e")
+    pairs = first.select("part", "a", F.explode(F.slice("e", F.col("at") + 1, F.size("e"))).alias("b"))
     products = pairs.groupBy("part", F.col("a.i").alias("row"), F.col("b.i").alias("column")).agg(F.sum(F.col("a.v") * F.col("b.v")).alias("product"))
-    found = products.toPandas().sort_values(["row", "column", "part"])
+    half = products.toPandas()
+    mirrored = half[half["row"] != half["column"]].rename(columns={"row": "column", "column": "row"})
+    found = pd.concat([half, mirrored]).sort_values(["row", "column", "part"])
     return Sums(stored, shared, locations, *(found[c].to_numpy() for c in ("part", "row", "column", "product")))
 
 
