@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 STAR_RUN = r"\*+"
 # A plain decimal number: optional minus sign, digits, optional fraction.
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-# White space at either end of a text.
-OUTER_SPACE = r"^\s+|\s+$"
+# Characters that count as white space around a text.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -25,7 +25,7 @@ def col(c: str | Column) -> Column:
 
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space of any kind (tabs, CR included)."""
-    return F.regexp_replace(col(c), OUTER_SPACE, "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

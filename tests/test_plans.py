@@ -64,3 +64,15 @@ def test_labelled_readings_are_shuffled_once(spark, small_dir):
 
 def test_imputing_reads_stored_readings(spark, small_dir):
     assert _shuffles(T.impute_missing_features(spark, small_dir)) == 0
+
+
+def test_daily_sums_are_stored(spark, small_dir):
+    assert "Aggregate" not in _plan(T.TrainingData(spark, small_dir).daily)
+
+
+def test_sky_codes_are_trimmed_without_a_pattern(spark):
+    from stratocast.functions import normalized_sky
+
+    codes = spark.createDataFrame([(" \tclr\r\n",), ("b k",), (" ",), (None,)], "sky string").select(normalized_sky("sky").alias("s"))
+    assert [r["s"] for r in codes.collect()] == ["CLR", "B K", None, None]
+    assert "regexp_replace" not in codes._jdf.queryExecution().toString()
