@@ -10,22 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratocast.functions import normalized_sky, utc_date
 from stratocast.operators.readings import MEASUREMENTS
-from stratocast.operators.sequence import CHUNK, next_in_order
+from stratocast.operators.sequence import CHUNK, ROW, next_in_order
 from stratocast.operators.stations import chosen_locations
 from stratocast.operators.sizing import broadcast_if_small
 
 MODEL_FIELDS = ["location", "obs_date", "sky", *MEASUREMENTS, "label"]
-# More microseconds than there are from 1970 to any arrival.
-ARRIVAL_RANGE = Decimal(10**17)
 # Columns beside the station that tell which task has a labelled reading.
 PLACES = ["_year", CHUNK]
+# Columns of prepared readings that only the sums need.
+WORKING = ["_kept", *PLACES, ROW]
 PREPARED_COLUMNS = ["station_id", "location", "obs_ts", "received_at", "obs_date", "sky", *MEASUREMENTS, "label"]
 
 
@@ -85,7 +84,7 @@ def prepare_readings(labelled_located: DataFrame, min_present: int = 4) -> DataF
     """Located, labelled readings with normalized sky and ``_kept``: whether the row
     has at least ``min_present`` of the nine model fields present.
 
-    Columns: :data:`PREPARED_COLUMNS` plus ``_kept`` and those of :data:`PLACES` that the input has.
+    Columns: :data:`PREPARED_COLUMNS` plus ``_kept`` and those of :data:`WORKING` that the input has.
     """
     prepared = labelled_located.select(
         "station_id",
@@ -96,7 +95,7 @@ def prepare_readings(labelled_located: DataFrame, min_present: int = 4) -> DataF
         normalized_sky("sky").alias("sky"),
         *MEASUREMENTS,
         "label",
-        *[c for c in PLACES if c in labelled_located.columns],
+        *[c for c in WORKING if c in labelled_located.columns],
     )
     present = sum(F.col(c).isNotNull().cast("int") for c in MODEL_FIELDS)
     return prepared.withColumn("_kept", present >= min_present)
@@ -108,7 +107,7 @@ def drop_sparse_readings(labelled_located: DataFrame, min_present: int = 4) -> D
     Input: located readings with ``label``.  Output columns: :data:`PREPARED_COLUMNS`
     with the normalized sky.
     """
-    return prepare_readings(labelled_located, min_present).where("_kept").drop("_kept", *PLACES)
+    return prepare_readings(labelled_located, min_present).where("_kept").drop(*WORKING)
 
 
 def feature_means(kept: DataFrame) -> DataFrame:
@@ -149,11 +148,6 @@ def impute_missing_features(kept: DataFrame, fill: FillValues) -> DataFrame:
     return kept.select(*[filled.get(c, F.col(c)).alias(c) for c in PREPARED_COLUMNS])
 
 
-def _micros(frame: DataFrame, column: str) -> F.Column:
-    """Microseconds since 1970 of a time column, as a decimal."""
-    return F.unix_micros(F.col(column).cast("timestamp")).cast("decimal(38,0)")
-
-
 def sky_partials(prepared: DataFrame) -> DataFrame:
     """One pass over prepared readings: sums per location, day, sky and ``_kept``.
 
@@ -162,21 +156,23 @@ def sky_partials(prepared: DataFrame) -> DataFrame:
     means and the vocabulary can all be derived from this small table, and so can
     the sky-cover counts, which include the rows that are later dropped.
 
-    The earliest row of a group is known by one decimal made of its observation and
-    arrival times.  Spark can update decimals in place, so it hashes the readings where a
-    minimum of structs would make it sort them; grouping by station too leaves the
-    station's place in that order to the small result.
+    The earliest row of a group is known by its time and by ``_row``, which orders a
+    station's readings of equal times by arrival.  Spark can update both in place, so it
+    hashes the readings where a minimum of structs would make it sort them; grouping by
+    station too leaves the station's place in that order to the small result.
     """
     per_measure = []
     for c in MEASUREMENTS:
         per_measure += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"nn_{c}")]
     places = [c for c in PLACES if c in prepared.columns]
+    arrived = F.col("received_at").isNotNull()
     return prepared.groupBy("location", "station_id", *places, "obs_date", "sky", "_kept").agg(
         F.count(F.lit(1)).alias("n_obs"),
         *per_measure,
         F.sum(F.coalesce(F.col("label"), F.lit(0.0))).alias("label_sum"),
         F.count("label").alias("nn_label"),
-        F.min(_micros(prepared, "obs_ts") * F.lit(ARRIVAL_RANGE) + _micros(prepared, "received_at")).alias("first_times"),
+        F.min(F.when(arrived, F.col("obs_ts"))).alias("first_ts"),
+        F.min(F.when(arrived, F.col(ROW))).alias("first_row"),
     ).drop(*PLACES)
 
 
@@ -198,7 +194,7 @@ def daily_partials(per_sky: DataFrame) -> DataFrame:
         *rolled,
         (F.sum("label_sum") / F.sum("n_obs")).alias("label"),
         F.try_divide(F.sum("label_sum"), F.sum("nn_label")).alias("known_label"),
-        F.min_by("sky", F.struct(F.floor(F.col("first_times") / F.lit(ARRIVAL_RANGE)), "station_id", "first_times")).alias("first_sky"),
+        F.min_by("sky", F.struct("first_ts", "station_id", "first_row")).alias("first_sky"),
     )
 
 

@@ -29,6 +29,7 @@ CHUNK_ROWS = 500_000
 MAX_CHUNKS = 4096
 
 CHUNK = "_chunk"
+ROW = "_row"
 SPLITS = "_splits"
 PILED = "_piled"
 COPIES = "_copies"
@@ -159,18 +160,19 @@ def next_in_order(
     on the map side, so it never reaches one task.  Of ``c`` copies the first ``c - 1``
     are followed by a copy of themselves, the last by the next row.
 
-    ``keep_chunk`` keeps ``_chunk`` where groups were split. Rows lie together by the group
-    columns and ``_chunk``, so sums by these and further columns need no other shuffle.
+    ``keep_chunk`` keeps ``_chunk`` where groups were split, and adds ``_row``, a number that
+    orders the rows of a group and chunk. Rows lie together by the group columns and
+    ``_chunk``, so sums by these and further columns need no other shuffle.
     """
     cuts = chunk_cuts(df, group_cols, order_cols[0], chunk_rows, sizes_from)
     if cuts is None or cuts.where(PILED).isEmpty():
         following = _next_rows(df, group_cols, order_cols, value_cols, out_cols, cuts)
-        return following if keep_chunk else following.drop(CHUNK)
+        return following if keep_chunk else following.drop(CHUNK, ROW)
     single = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
     following = _next_rows(single, group_cols, order_cols, value_cols, out_cols, cuts)
     expanded = following.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
     last = F.col("_copy") == F.col(COPIES)
-    chunk = [CHUNK] if keep_chunk else []
+    chunk = [CHUNK, ROW] if keep_chunk else []
     return expanded.select(*df.columns, *chunk, *[F.when(last, F.col(o)).otherwise(F.col(v)).alias(o) for v, o in zip(value_cols, out_cols)])
 
 
@@ -182,10 +184,10 @@ def _next_rows(
     out_cols: Sequence[str],
     cuts: DataFrame | None,
 ) -> DataFrame:
-    """:func:`next_in_order` with known cuts, which add ``_chunk``, and without regard to piles of copies."""
+    """:func:`next_in_order` with ``_row`` and known cuts, which add ``_chunk``, without regard to piles of copies."""
     chunked = _chunked(df, group_cols, order_cols[0], cuts)
     w = Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
-    leads = [F.lead(v).over(w).alias(o) for v, o in zip(value_cols, out_cols)]
+    leads = [*[F.lead(v).over(w).alias(o) for v, o in zip(value_cols, out_cols)], F.row_number().over(w).alias(ROW)]
     if cuts is None:
         return chunked.select(*df.columns, *leads)
     inner = chunked.select("*", *leads, F.lead(F.lit(1)).over(w).isNull().alias(LAST))
@@ -207,7 +209,7 @@ def _next_rows(
         .alias(o)
         for v, o in zip(value_cols, out_cols)
     ]
-    return joined.select(*df.columns, CHUNK, *fixed)
+    return joined.select(*df.columns, CHUNK, ROW, *fixed)
 
 
 def order_prefix(value: str | Column, length: int = 2) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratocast.operators.forecasts import clean_location
 from stratocast.operators.ingest import wanted_station_years
 from stratocast.operators.preparation import prepare_readings
+from stratocast.operators.sequence import ROW
 from stratocast.plans.common import output_folder
 from stratocast.plans.ingest import run_ingest
 from stratocast.plans.serving import read_serving_table, write_serving_table
@@ -31,7 +32,13 @@ class ObservationTraining(TrainingData):
     def prepared(self) -> DataFrame:
         # Lines have no arrival time; a station's files by year and their lines order equal times.
         year = F.regexp_extract("file_name", r"-([0-9]{4})\.", 1).cast("bigint")
-        return prepare_readings(self.observations.withColumn("received_at", F.timestamp_micros(year * 10**11 + F.col("line_no"))))
+        line = year * 2**32 + F.col("line_no")
+        arrived = self.observations.withColumns({
+            "received_at": F.timestamp_micros(year * 10**11 + F.col("line_no")),
+            # Lines are timed to the minute, so a day's seconds, the file and the line fit in one number.
+            ROW: F.unix_seconds(F.col("obs_ts").cast("timestamp")) % 86_400 * 2**46 + line,
+        })
+        return prepare_readings(arrived)
 
 
 def ingest_archive(archive: str, wanted: DataFrame, directory: DataFrame, out_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from stratocast.operators.daily import (
 from stratocast.operators.features import category_vocabulary as _vocabulary
 from stratocast.operators.features import example_entries, example_vectors
 from stratocast.operators.preparation import (
-    PLACES,
+    WORKING,
     FillValues,
     daily_from_partials,
     daily_partials,
@@ -79,17 +79,14 @@ class TrainingData:
     def stations(self) -> DataFrame:
         return station_map(self.directory)
 
-    @cached_property
-    def located(self) -> DataFrame:
-        return attach_location(self.readings, self.directory, self.stations)
-
     @cached_property
     def prepared(self) -> DataFrame:
-        return prepare_readings(_label(self.located, keep_places=True))
+        # Locations join where the labelled readings are, so that they aren't shuffled along.
+        return prepare_readings(attach_location(_label(self.readings, keep_places=True), self.directory, self.stations))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return self.prepared.where("_kept").drop("_kept", *PLACES)
+        return self.prepared.where("_kept").drop(*WORKING)
 
     @cached_property
     def per_sky(self) -> DataFrame:

@@ -48,6 +48,15 @@ def test_readings_are_hashed_into_daily_sums(spark, small_dir):
     assert len(sums) == 2 and all("HashAggregate(" in line for line in sums)
 
 
+def test_first_readings_are_found_without_decimals(spark, small_dir):
+    assert "decimal" not in _plan(sky_partials(T.TrainingData(spark, small_dir).prepared))
+
+
+def test_locations_are_not_shuffled_with_readings(spark, small_dir):
+    plan = T.drop_sparse_readings(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Window")
+
+
 def _shuffles(df) -> int:
     return sum("Exchange hashpartitioning" in line for line in _plan(df).splitlines())
 
