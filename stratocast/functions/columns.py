@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Missing values in station text are runs of '*'.
-STAR_RUN = r"\*+"
 # A plain decimal number: optional minus sign, digits, optional fraction.
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 # Characters that count as white space around a text.
@@ -75,7 +73,7 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 
 def without_stars(c: str | Column) -> Column:
     """Delete every '*' (a run of stars marks a missing value)."""
-    return F.regexp_replace(col(c), STAR_RUN, "")
+    return F.replace(col(c), F.lit("*"), F.lit(""))
 
 
 def star_field_to_double(c: str | Column) -> Column:

@@ -39,9 +39,9 @@ OBSERVATION_COLUMNS = [
 
 
 def tokens(line: str | F.Column = "line") -> F.Column:
-    """Fields of a line: ``T*`` becomes a space, then runs of non-white-space."""
+    """Fields of a line: ``T*`` becomes a space, then runs of non-white-space; a blank line has one empty field."""
     src = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(F.regexp_replace(src, r"T\*", " "), F.lit(r"\S+"), 0)
+    return F.split(strip_space(F.replace(src, F.lit("T*"), F.lit(" "))), r"\s+")
 
 
 def _field_time(field: F.Column) -> F.Column:

@@ -89,3 +89,11 @@ def test_landed_text_round_trip(spark, small_dir, tmp_path):
     got = back.sort_values(key).reset_index(drop=True)
     exp = lines.sort_values(key).reset_index(drop=True)
     assert got[key + ["line"]].equals(exp[key + ["line"]].astype(got[key + ["line"]].dtypes))
+
+
+def test_lines_are_split_without_matching_each_field(spark):
+    from stratocast.operators.ingest import tokens
+
+    rows = spark.createDataFrame([(" a  b\tT*c* \r",), ("x",), (None,)], "line string").select(tokens().alias("f"))
+    assert [r["f"] for r in rows.collect()] == [["a", "b", "c*"], ["x"], None]
+    assert "regexp_extract_all" not in rows._jdf.queryExecution().toString()
