@@ -12,10 +12,9 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,7 +39,10 @@ _BYTES_AT_ONCE = 1 << 21
 
 #: Where byte-level BPE always splits: a word takes one space in front of it along.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PART = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: It also splits plain letters from a sign other than an apostrophe, so "end," and "end." share a word.
+_SIGN = "!-&(-/:-@[-`{-~"
+_BLANKS = frozenset(chr(c) for c in range(0x3001) if re.match(f"[{_SPACE}]", chr(c)))
+_PART = re.compile(f" ?[A-Za-z]+(?=[{_SIGN}{_SPACE}])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 _SHARD = (
     "part int, shard int, keys array<bigint>, symbols_of array<int>, ids_of array<int>, n_ids bigint, "
@@ -48,6 +50,14 @@ _SHARD = (
 )
 
 
+class _Numbers(dict[str, int]):
+    """Words numbered in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordTokenizer:
     """Ids of whole texts; a distinct word meets the tokenizer once, as long as it is remembered.
 
@@ -58,6 +68,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         special = sorted((re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(special)})") if special else None
+        (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.forget()
 
     def _parts(self, text: str) -> list[str]:
@@ -67,29 +78,41 @@ class WordTokenizer:
         return [w for i, part in enumerate(self.special.split(text)) for w in ([part] if i % 2 else _PART.findall(part))]
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.ids, self.start, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words together; each is split and merged on its own."""
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        size = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
+        """Encode new words together, as lines of one text: a line end is a token of its own before any word.
+
+        White space and special tokens would join or swallow line ends, so they are encoded as separate words.
+        """
+        odd = np.array([w[-1] in _BLANKS or bool(self.special and self.special.search(w)) for w in words])
+        (lines,) = self.tokenizer.encode_batch_fast(["".join(f"{w}\n" for w, o in zip(words, odd) if not o)], add_special_tokens=False)
+        plain = np.array(lines.ids, np.uint32)
+        rest = self.tokenizer.encode([w for w, o in zip(words, odd) if o], is_pretokenized=True, add_special_tokens=False) if odd.any() else None
+        ends = np.flatnonzero(plain == self.line_end)
+        size = np.zeros(len(words), np.int64)
+        size[~odd] = np.diff(ends, prepend=-1) - 1
+        ids = plain[plain != self.line_end]
+        start = np.zeros(len(words), np.int64)
+        start[~odd] = np.cumsum(size[~odd]) - size[~odd]
+        if rest:
+            size[odd] = np.bincount(np.array(rest.word_ids, np.int64), minlength=int(odd.sum()))
+            start[odd] = len(ids) + np.cumsum(size[odd]) - size[odd]
+            ids = np.concatenate([ids, np.array(rest.ids, np.uint32)])
+        self.start = np.concatenate([self.start, len(self.ids) + start])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
-        self.number.update(zip(words, range(len(self.number), len(self.size))))
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts with the end id after each, how many each text has)."""
         if len(self.number) > KEPT_WORDS:
             self.forget()
         parts = [self._parts(t) for t in texts]
-        every = [*chain.from_iterable(parts)]
-        code, distinct = pd.factorize(np.array(every, object)) if every else (np.zeros(0, np.int64), np.zeros(0, object))
-        new = [w for w in distinct.tolist() if w not in self.number]
-        if new:
-            self._learn(new)
-        word = np.array([self.number[w] for w in distinct.tolist()], np.int64)[code]
+        known = len(self.number)
+        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(parts)), np.int64)
+        if len(self.number) > known:
+            self._learn([*islice(self.number, known, None)])
         size = self.size[word]
         ends = np.cumsum([len(p) for p in parts])
         before = np.concatenate([[0], np.cumsum(size)])

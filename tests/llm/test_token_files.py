@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from stratocast.llm.token_files import compress, document_tokens, expand, read_token_files, rule_lengths, write_token_files
+from stratocast.llm.token_files import WordTokenizer, compress, document_tokens, expand, read_token_files, rule_lengths, write_token_files
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -42,6 +42,15 @@ def test_odd_texts(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_words_that_differ_by_signs_are_encoded_once():
+    with open(MODEL, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    plain = Tokenizer.from_file(MODEL)
+    for text in ("so end, end. end; end! end", "it's 'sx a''s b' (c) d_e `f` 5a,b5 é,ab abé. ab漢. ab\u0301 a'", " x .y ,\t,z\r\n", "a\x00c \x1cb ab½ <|endoftext|>b."):
+        assert tokenizer.encode([text])[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+    assert sum(word.startswith(" end") for word in tokenizer.number) <= 2
+
+
 def test_all_documents(spark, mid_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect()]
     assert sorted(map(tuple, document_tokens(spark, mid_dir).collect())) == expected(rows)
