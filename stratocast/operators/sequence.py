@@ -25,6 +25,10 @@ from stratocast.operators.sizing import cut_lineage
 
 # Rows of one group handled by one window task before the group is split.
 CHUNK_ROWS = 500_000
+# Rows that a window task gets on average, where there are enough to fill many tasks.
+TASK_ROWS = 250_000
+# Below so many tasks the session's settings deal out the rows.
+FEW_TASKS = 16
 # Most chunks a single group is cut into.
 MAX_CHUNKS = 4096
 
@@ -165,11 +169,12 @@ def next_in_order(
     ``_chunk``, so sums by these and further columns need no other shuffle.
     """
     cuts = chunk_cuts(df, group_cols, order_cols[0], chunk_rows, sizes_from)
+    tasks = math.ceil(sizes_from.count() / TASK_ROWS) if sizes_from is not None else 0
     if cuts is None or cuts.where(PILED).isEmpty():
-        following = _next_rows(df, group_cols, order_cols, value_cols, out_cols, cuts)
+        following = _next_rows(df, group_cols, order_cols, value_cols, out_cols, cuts, tasks)
         return following if keep_chunk else following.drop(CHUNK, ROW)
     single = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
-    following = _next_rows(single, group_cols, order_cols, value_cols, out_cols, cuts)
+    following = _next_rows(single, group_cols, order_cols, value_cols, out_cols, cuts, tasks)
     expanded = following.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
     last = F.col("_copy") == F.col(COPIES)
     chunk = [CHUNK, ROW] if keep_chunk else []
@@ -183,9 +188,16 @@ def _next_rows(
     value_cols: Sequence[str],
     out_cols: Sequence[str],
     cuts: DataFrame | None,
+    tasks: int = 0,
 ) -> DataFrame:
-    """:func:`next_in_order` with ``_row`` and known cuts, which add ``_chunk``, without regard to piles of copies."""
+    """:func:`next_in_order` with ``_row`` and known cuts, which add ``_chunk``, without regard to piles of copies.
+
+    From :data:`FEW_TASKS` on, rows are dealt to so many ``tasks``, so that a task's memory
+    doesn't grow with the input.
+    """
     chunked = _chunked(df, group_cols, order_cols[0], cuts)
+    if tasks >= FEW_TASKS:
+        chunked = chunked.repartition(tasks, *group_cols, *([] if cuts is None else [CHUNK]))
     w = Window.partitionBy(*group_cols, CHUNK).orderBy(*order_cols)
     leads = [*[F.lead(v).over(w).alias(o) for v, o in zip(value_cols, out_cols)], F.row_number().over(w).alias(ROW)]
     if cuts is None:

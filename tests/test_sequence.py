@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stratocast.operators import sequence
 from stratocast.operators.sequence import chunk_groups, next_in_order, number_in_order, running_max_before
 
 
@@ -72,3 +73,12 @@ def test_piles_of_copies_are_followed_by_themselves(spark):
     assert "sequence(1, _copies" in got._jdf.queryExecution().toString()
     exp = df.select("*", F.lead("v").over(Window.partitionBy("g").orderBy("t")).alias("next_v"))
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 250)
+    rows = spark.range(10_000).selectExpr("id % 400 AS station", "id AS at", "id * 2 AS temp")
+    found = next_in_order(rows, ["station"], ["at"], ["temp"], ["following"], sizes_from=rows)
+    assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+    assert found.where("following = temp + 800").count() == 9_600
+    assert found.where("following IS NULL").count() == 400
