@@ -9,13 +9,14 @@ length.  A vector has at most eight non-zero entries, so examples are stored as
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratocast.operators.readings import MEASUREMENTS
 from stratocast.operators.sequence import number_in_order
-from stratocast.operators.sizing import BROADCAST_ROW_LIMIT
+from stratocast.operators.sizing import BROADCAST_ROW_LIMIT, cut_lineage
 
 CATEGORICAL = ["location", "obs_date", "sky"]
 FEATURE_ORDER = {"location": 0, "obs_date": 1, "sky": 2}
@@ -33,21 +34,12 @@ def category_vocabulary(imputed: DataFrame) -> DataFrame:
     Values are numbered within their feature in code-point order; ``slot`` adds the
     sizes of the preceding features (location, then day, then sky).
     """
-    values = (
-        imputed.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(f).alias("feature"), _category_value(f).alias("value"))
-                        for f in CATEGORICAL
-                    ]
-                )
-            ).alias("v")
-        )
-        .select("v.feature", "v.value")
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
+    # Each feature reads its own column; the few values found are stored, as numbering reads them several times.
+    found = [
+        imputed.select(f).distinct().select(F.lit(f).alias("feature"), _category_value(f).alias("value"))
+        for f in CATEGORICAL
+    ]
+    values = cut_lineage(reduce(DataFrame.unionByName, found).where(F.col("value").isNotNull()))
     numbered = number_in_order(values, ["feature"], "value", "idx")
     order = F.create_map(*[x for f, i in FEATURE_ORDER.items() for x in (F.lit(f), F.lit(i))])
     sizes = numbered.groupBy("feature").agg(F.count(F.lit(1)).alias("size"))

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stratocast.operators import sequence
+from stratocast.operators.features import category_vocabulary
 from stratocast.operators.sequence import chunk_groups, next_in_order, number_in_order, running_max_before
 
 
@@ -82,3 +83,13 @@ def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
     assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < 2_000
     assert found.where("following = temp + 800").count() == 9_600
     assert found.where("following IS NULL").count() == 400
+
+
+def test_vocabulary_is_numbered_from_stored_values(spark, tmp_path):
+    days = "SELECT * FROM VALUES ('b', DATE'2015-01-02', 'CLR'), ('a', DATE'2015-01-02', NULL), ('b', DATE'2014-12-31', 'CLR') AS t(location, obs_date, sky)"
+    spark.sql(days).write.parquet(str(tmp_path / "days"))
+    found = category_vocabulary(spark.read.parquet(str(tmp_path / "days")))
+    assert not [f for f in found.inputFiles() if str(tmp_path) in f]
+    assert sorted((r.slot, r.feature, r.value, r.idx) for r in found.collect()) == [
+        (0, "location", "a", 0), (1, "location", "b", 1), (2, "obs_date", "2014-12-31", 0), (3, "obs_date", "2015-01-02", 1), (4, "sky", "CLR", 0),
+    ]
