@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from stratocast.llm import token_files
 from stratocast.llm.token_files import WordTokenizer, compress, document_tokens, expand, read_token_files, rule_lengths, write_token_files
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -51,6 +52,38 @@ def test_words_that_differ_by_signs_are_encoded_once():
     assert sum(word.startswith(" end") for word in tokenizer.number) <= 2
 
 
+def test_words_are_cut_at_any_white_space_and_special_token():
+    with open(MODEL, encoding="utf-8") as file:
+        tokenizer = WordTokenizer(file.read())
+    plain, random = Tokenizer.from_file(MODEL), np.random.default_rng(5)
+    # Made up for the test: parts that byte-level BPE splits or joins differently by what stands beside them.
+    parts = [*" \t\n\x0b\x1c\x00\x85\xa0\u2003\u3000ab,.'s5\u00e9\u6f22\u0301\uff11\u00bd", "  ", "'re", "<|endoftext|>", "<|endof", "text|>"]
+    for _ in range(300):
+        texts = ["".join(random.choice(parts, random.integers(0, 14))) for _ in range(6)]
+        assert tokenizer.encode(texts)[0].tolist() == [i for t in texts for i in (*plain.encode(t, add_special_tokens=False).ids, 0)]
+
+
+def test_tasks_of_a_worker_share_encoded_words(spark, tmp_path, monkeypatch):
+    made = spark.sparkContext.accumulator(0)
+
+    class Counted(WordTokenizer):
+        def __init__(self, definition):
+            made.add(1)
+            super().__init__(definition)
+
+    monkeypatch.setattr(token_files, "WordTokenizer", Counted)
+    documents = spark.range(4_000).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    monkeypatch.setattr(token_files, "_BYTES_AT_ONCE", 1 << 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        write_token_files(documents, str(tmp_path / "a"), MODEL)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert 0 < made.value < 64
+
+
 def test_all_documents(spark, mid_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect()]
     assert sorted(map(tuple, document_tokens(spark, mid_dir).collect())) == expected(rows)
